@@ -113,3 +113,53 @@ def gold_rune_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_players_per_patch(spark: SparkSession, folder: str) -> DataFrame:
     return gold.approx_players_per_patch(open_lake(spark, folder).eligible_matches)
+
+
+# --- catalogs --------------------------------------------------------------------
+
+def _lake_attr(name, doc):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(open_lake(spark, folder), name)
+    job.__name__ = name
+    job.__doc__ = doc
+    return job
+
+
+champion_versions = _lake_attr("champion_versions", "One English-preferred champion record per static version.")
+item_versions = _lake_attr("item_versions", "One English-preferred item record per static version.")
+spell_versions = _lake_attr("spell_versions", "One English-preferred summoner spell record per static version.")
+rune_versions = _lake_attr("rune_versions", "Rune styles and runes per static version with tree position.")
+localizations_latest = _lake_attr("localizations_latest", "Latest localized texts per entity, version and locale.")
+catalog_tags = _lake_attr("catalog_tags", "Distinct champion tags per static version.")
+recipe_components = _lake_attr("recipe_components", "Distinct recipe components of each item per version.")
+item_stats = _lake_attr("item_stats", "Distinct item stat values per static version.")
+map_attributes = _lake_attr("map_attributes", "Distinct item availability per map per static version.")
+static_versions = _lake_attr("static_versions", "Static versions retained in the versioned catalogs.")
+version_resolution = _lake_attr("version_resolution", "Game version and platform -> newest same-patch static build.")
+reference_with_placeholders = _lake_attr("reference_with_placeholders",
+                                         "Queue and map names with placeholders for ids seen only in matches.")
+identity_union = _lake_attr("identity_union", "Distinct positive ids of every referenced catalog entity.")
+gold_display_catalog = _lake_attr("gold_display_catalog", "Display identity (key, name, title, tags) per champion.")
+gold_latest_catalog = _lake_attr("gold_latest_catalog", "Rune tree per version and locale from the latest payload.")
+gold_meta = _lake_attr("gold_meta", "Serving metadata: the static catalog version.")
+players_union = _lake_attr("players_union", "Distinct players per source from matches and snapshots.")
+transform_inputs = _lake_attr("transform_inputs", "Lineage row per input with content hash and effective time.")
+quarantine_payload_shape = _lake_attr("quarantine_payload_shape",
+                                      "Malformed or wrongly shaped payloads and inputs without a usable time.")
+quarantine_records = _lake_attr("quarantine_records", "Static and player records failing their typed shape.")
+quality_issues = _lake_attr("quality_issues", "Every quarantine finding of a rebuild.")
+
+
+def _snapshot(name, doc):
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return open_lake(spark, folder).snapshots(name)
+    job.__name__ = name
+    job.__doc__ = doc
+    return job
+
+
+account_snapshots = _snapshot("account_snapshots", "Game name and tag per account observation.")
+summoner_snapshots = _snapshot("summoner_snapshots", "Summoner level, icon and ids per observation.")
+rank_snapshots = _snapshot("rank_snapshots", "Ladder standing per player and queue per observation.")
+mastery_snapshots = _snapshot("mastery_snapshots", "Champion mastery per player and champion per observation.")
+challenge_snapshots = _snapshot("challenge_snapshots", "Challenge progress per player per observation.")

@@ -14,8 +14,9 @@ import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arenastat.plans import gold, silver, staging
+from arenastat.plans import catalog, gold, players, silver, staging
 from arenastat.session import apply_required_conf, materialize
 from arenastat.sources.tables import read_table
 
@@ -105,3 +106,132 @@ class Lake:
     @property
     def event_participants(self) -> DataFrame:
         return silver.event_participants(self.silver("event_links"), self.silver("silver_participants"))
+
+    # --- static catalogs ----------------------------------------------------
+
+    @cached_property
+    def static_records(self) -> DataFrame:
+        return materialize(catalog.static_records(self.payloads), "static-records")
+
+    @property
+    def champion_versions(self) -> DataFrame:
+        return catalog.champion_versions(self.static_records)
+
+    @property
+    def item_versions(self) -> DataFrame:
+        return catalog.item_versions(self.static_records)
+
+    @property
+    def spell_versions(self) -> DataFrame:
+        return catalog.spell_versions(self.static_records)
+
+    @property
+    def rune_versions(self) -> DataFrame:
+        return catalog.rune_versions(self.static_records)
+
+    @property
+    def localizations_latest(self) -> DataFrame:
+        return catalog.localizations_latest(self.static_records)
+
+    @property
+    def catalog_tags(self) -> DataFrame:
+        return catalog.catalog_tags(self.static_records)
+
+    @property
+    def recipe_components(self) -> DataFrame:
+        return catalog.recipe_components(self.static_records)
+
+    @property
+    def item_stats(self) -> DataFrame:
+        return catalog.item_stats(self.static_records)
+
+    @property
+    def map_attributes(self) -> DataFrame:
+        return catalog.map_attributes(self.static_records)
+
+    @property
+    def static_versions(self) -> DataFrame:
+        return catalog.static_versions(self.champion_versions, self.item_versions, self.spell_versions,
+                                       self.rune_versions)
+
+    @property
+    def version_resolution(self) -> DataFrame:
+        return catalog.version_resolution(self.silver("silver_matches"), self.static_versions)
+
+    @property
+    def reference_with_placeholders(self) -> DataFrame:
+        return catalog.reference_with_placeholders(self.payloads, self.silver("silver_matches"))
+
+    @property
+    def identity_union(self) -> DataFrame:
+        s = self.silver
+        items = self.silver("typed_events").filter("family = 'item'")
+        rv = self.rune_versions
+        return catalog.identity_union({
+            "champion": [self.champion_versions.select("champion_id"),
+                         s("silver_participants").select("champion_id"), s("silver_bans").select("champion_id")],
+            "item": [self.item_versions.select("item_id"), s("silver_items_unpivot").select("item_id"),
+                     self.recipe_components.select("component_id"), items.select("item_id"),
+                     items.select("before_id"), items.select("after_id")],
+            "summoner_spell": [self.spell_versions.select("spell_id"), s("silver_spells_unpivot").select("spell_id")],
+            "rune": [rv.filter("entity = 'rune'").select("id"), s("silver_runes").select("rune_id")],
+            "rune_style": [rv.filter("entity = 'rune_style'").select("id"), s("silver_rune_styles").select("style_id")],
+            "stat_shard": [s("silver_shards").select("shard_id")],
+        })
+
+    @property
+    def gold_display_catalog(self) -> DataFrame:
+        ids = self.identity_union.filter("entity = 'champion'").select(F.col("id").alias("champion_id"))
+        return catalog.gold_display_catalog(ids, self.champion_versions, self.localizations_latest,
+                                            self.catalog_tags, self.table("champion_cache"))
+
+    @property
+    def gold_latest_catalog(self) -> DataFrame:
+        return catalog.gold_latest_catalog(self.payloads, self.static_records)
+
+    @property
+    def gold_meta(self) -> DataFrame:
+        return self.table("meta_entries").filter(F.col("key") == "ddragon_version").select("key", "value")
+
+    # --- players --------------------------------------------------------------
+
+    @cached_property
+    def player_records(self) -> DataFrame:
+        return materialize(players.player_records(self.payloads), "player-records")
+
+    def snapshots(self, name: str) -> DataFrame:
+        return getattr(players, name)(self.player_records, self.table("payload_observations"))
+
+    @property
+    def players_union(self) -> DataFrame:
+        parts = [self.silver("silver_participants").select("source", "puuid")]
+        parts += [self.snapshots(n).select("source", "puuid") for n in (
+            "account_snapshots", "summoner_snapshots", "rank_snapshots", "mastery_snapshots", "challenge_snapshots")]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.union(p)
+        return out.filter(F.col("puuid").isNotNull() & (F.col("puuid") != "")).distinct()
+
+    # --- quality ----------------------------------------------------------------
+
+    @property
+    def transform_inputs(self) -> DataFrame:
+        return staging.transform_inputs(self.payloads, self.table("match_docs"), self.table("timeline_docs"))
+
+    @property
+    def quarantine_payload_shape(self) -> DataFrame:
+        return staging.quarantine_payload_shape(self.payloads, self.transform_inputs, players.ROOT_CONTAINER)
+
+    @property
+    def quarantine_records(self) -> DataFrame:
+        return players.quarantine_records(self.static_records, self.player_records)
+
+    @property
+    def quality_issues(self) -> DataFrame:
+        m, t = self.match_documents, self.timeline_documents
+        return (staging.quarantine_documents(m, t)
+                .unionByName(staging.quarantine_matches(m))
+                .unionByName(staging.quarantine_timelines(t))
+                .unionByName(staging.pending_timelines(self.pending_timeline_ids))
+                .unionByName(self.quarantine_payload_shape)
+                .unionByName(self.quarantine_records))
