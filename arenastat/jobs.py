@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arenastat.plans import gold, staging
+from arenastat.plans import gold, serve, staging
 from arenastat.plans.lake import open_lake
 
 
@@ -163,3 +163,119 @@ summoner_snapshots = _snapshot("summoner_snapshots", "Summoner level, icon and i
 rank_snapshots = _snapshot("rank_snapshots", "Ladder standing per player and queue per observation.")
 mastery_snapshots = _snapshot("mastery_snapshots", "Champion mastery per player and champion per observation.")
 challenge_snapshots = _snapshot("challenge_snapshots", "Challenge progress per player per observation.")
+
+
+def gold_source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw keyed match counts per allowed source."""
+    return open_lake(spark, folder).build_gold("gold_source_counts")
+
+
+# --- serving -------------------------------------------------------------------------
+
+def meta_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources with eligible matches; the first is the default cohort."""
+    return serve.meta_sources(open_lake(spark, folder).served("gold_patch_totals"))
+
+
+def meta_patches(spark: SparkSession, folder: str) -> DataFrame:
+    """Patches per source in numeric-aware descending order."""
+    return serve.meta_patches(open_lake(spark, folder).served("gold_patch_totals"))
+
+
+def meta_summary(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """One-row snapshot summary for a cohort (default cohort when omitted)."""
+    lake = open_lake(spark, folder)
+    return serve.meta_summary(lake.served("gold_patch_totals"), lake.served("gold_display_catalog"),
+                              lake.served("gold_source_counts"), lake.served("gold_meta"), source)
+
+
+def champion_table(spark: SparkSession, folder: str, source: str | None = None,
+                   patch: str | None = None) -> DataFrame:
+    """The tier table; every cohort when no cohort is given."""
+    lake = open_lake(spark, folder)
+    return serve.champion_table(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"),
+                                lake.served("gold_champion_bans"), lake.served("gold_display_catalog"),
+                                source, patch)
+
+
+def champion_detail(spark: SparkSession, folder: str, source: str | None = None,
+                    patch: str | None = None) -> DataFrame:
+    """Every champion and role of a cohort with rates and KDA ratio."""
+    lake = open_lake(spark, folder)
+    return serve.champion_detail(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"),
+                                 lake.served("gold_champion_bans"), source, patch)
+
+
+def detail_matchups(spark: SparkSession, folder: str) -> DataFrame:
+    """Opponents met at least three times, with win rates, per group."""
+    return open_lake(spark, folder).detail_matchups
+
+
+def top_builds_popular(spark: SparkSession, folder: str, pool: int = 40, k: int = 5) -> DataFrame:
+    return serve.top_builds_popular(open_lake(spark, folder).served("gold_builds"), pool, k)
+
+
+def top_builds_winrate(spark: SparkSession, folder: str, pool: int = 40, k: int = 5) -> DataFrame:
+    return serve.top_builds_winrate(open_lake(spark, folder).served("gold_builds"), pool, k)
+
+
+def top_spells(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return serve.top_spells(open_lake(spark, folder).served("gold_spell_sets"), k)
+
+
+def top_runes(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return serve.top_runes(open_lake(spark, folder).served("gold_rune_sets"), k)
+
+
+def find_entity(spark: SparkSession, folder: str, q: str = "kalux") -> DataFrame:
+    """The champion whose key or name equals ``q`` ignoring ASCII case."""
+    return serve.find_entity(open_lake(spark, folder).served("gold_display_catalog"), q)
+
+
+def search_entities(spark: SparkSession, folder: str, q: str = "a") -> DataFrame:
+    """The search box: first ten champions whose name or key contains ``q``."""
+    return serve.search_entities(open_lake(spark, folder).served("gold_display_catalog"), q)
+
+
+def catalog_lookup(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
+    """English rune catalog of a static version (default: published one)."""
+    lake = open_lake(spark, folder)
+    return serve.catalog_lookup(lake.served("gold_latest_catalog"), lake.served("gold_meta"), version)
+
+
+def catalog_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """Id -> name/icon lookup of the published rune catalog."""
+    return open_lake(spark, folder).catalog_flatten
+
+
+def resolve_cohort(spark: SparkSession, folder: str, source: str | None = None,
+                   patch: str | None = None) -> DataFrame:
+    return serve.resolve_cohort(open_lake(spark, folder).served("gold_patch_totals"), source, patch)
+
+
+def filter_table(spark: SparkSession, folder: str, role: str = "ALL", q: str = "") -> DataFrame:
+    return serve.filter_table(open_lake(spark, folder).champion_table, role, q)
+
+
+def sort_table_kda(spark: SparkSession, folder: str) -> DataFrame:
+    return serve.sort_table_kda(open_lake(spark, folder).champion_table)
+
+
+def tier_list(spark: SparkSession, folder: str) -> DataFrame:
+    return serve.tier_list(open_lake(spark, folder).champion_table)
+
+
+def role_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return serve.role_counts(open_lake(spark, folder).champion_table)
+
+
+def best_worst_matchups(spark: SparkSession, folder: str, k: int = 6) -> DataFrame:
+    return serve.best_worst_matchups(open_lake(spark, folder).detail_matchups, k)
+
+
+def decorate_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Spell pairs and rune choices of the top tables with display names."""
+    lake = open_lake(spark, folder)
+    return serve.decorate_names(serve.top_spells(lake.served("gold_spell_sets")),
+                                serve.top_runes(lake.served("gold_rune_sets")),
+                                lake.localizations_latest, lake.served("gold_meta"), lake.catalog_flatten)

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.plans import catalog, gold, players, silver, staging
+from arenastat.plans import catalog, gold, players, serve, silver, staging
 from arenastat.session import apply_required_conf, materialize
 from arenastat.sources.tables import read_table
 
@@ -235,3 +235,40 @@ class Lake:
                 .unionByName(staging.pending_timelines(self.pending_timeline_ids))
                 .unionByName(self.quarantine_payload_shape)
                 .unionByName(self.quarantine_records))
+
+    # --- gold tables as served ------------------------------------------------
+
+    GOLD_TABLES = ("gold_patch_totals", "gold_champion_stats", "gold_champion_bans", "gold_matchups",
+                   "gold_builds", "gold_spell_sets", "gold_rune_sets", "gold_display_catalog",
+                   "gold_source_counts", "gold_latest_catalog", "gold_meta")
+
+    def build_gold(self, name: str) -> DataFrame:
+        """Compute one gold table from the current inputs."""
+        if hasattr(gold, name):
+            return getattr(gold, name)(self.eligible_matches)
+        if name == "gold_source_counts":
+            docs = self.table("match_docs").filter(F.col("source").isin(*staging.ALLOWED_SOURCES))
+            return docs.groupBy("source").agg(F.count(F.lit(1)).alias("raw_matches"))
+        return getattr(self, name)
+
+    def served(self, name: str) -> DataFrame:
+        """A gold table as the serving layer reads it: computed once per
+        lake and written to the shared folder."""
+        cache = self.__dict__.setdefault("_served", {})
+        if name not in cache:
+            cache[name] = materialize(self.build_gold(name), name.replace("_", "-"))
+        return cache[name]
+
+    @property
+    def champion_table(self) -> DataFrame:
+        return serve.champion_table(self.served("gold_champion_stats"), self.served("gold_patch_totals"),
+                                    self.served("gold_champion_bans"), self.served("gold_display_catalog"))
+
+    @property
+    def detail_matchups(self) -> DataFrame:
+        return serve.detail_matchups(self.served("gold_matchups"), self.served("gold_display_catalog"))
+
+    @property
+    def catalog_flatten(self) -> DataFrame:
+        return catalog.catalog_flatten(serve.catalog_lookup(self.served("gold_latest_catalog"),
+                                                            self.served("gold_meta")))
