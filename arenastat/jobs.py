@@ -5,9 +5,12 @@ of landing tables — and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from arenastat.plans import gold, serve, staging
+from arenastat.plans import gold, ingest, publish, rebuild, serve, staging, validate
 from arenastat.plans.lake import open_lake
+from arenastat.session import ensure_checkpoint_dir
+from arenastat.sources import landing, ledger
 
 
 # --- staging -----------------------------------------------------------------
@@ -279,3 +282,161 @@ def decorate_names(spark: SparkSession, folder: str) -> DataFrame:
     return serve.decorate_names(serve.top_spells(lake.served("gold_spell_sets")),
                                 serve.top_runes(lake.served("gold_rune_sets")),
                                 lake.localizations_latest, lake.served("gold_meta"), lake.catalog_flatten)
+
+
+# --- landing and ledgers ---------------------------------------------------------------
+
+def land_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Version the incoming response batch against the landed payloads."""
+    lake = open_lake(spark, folder)
+    return landing.land_responses(lake.table("fetched_responses"), lake.table("payloads"))
+
+
+def backfill_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """A legacy observation for each payload that has none."""
+    lake = open_lake(spark, folder)
+    return landing.backfill_observations(lake.table("payloads"), lake.table("payload_observations"))
+
+
+def migrate_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed match table after merging API match payloads by match id."""
+    lake = open_lake(spark, folder)
+    return landing.migrate_insert_ignore(lake.table("match_docs"), lake.table("payloads"))
+
+
+def upsert_champion_cache(spark: SparkSession, folder: str) -> DataFrame:
+    """The champion cache refreshed from the newest English summary."""
+    lake = open_lake(spark, folder)
+    return landing.upsert_champion_cache(lake.table("champion_cache"), lake.table("payloads"))
+
+
+def purge_cohort(spark: SparkSession, folder: str, cohort: str = "demo") -> DataFrame:
+    """The keyed match table without the demo cohort."""
+    return landing.purge_cohort(open_lake(spark, folder).table("match_docs"), cohort)
+
+
+def run_status(spark: SparkSession, folder: str) -> DataFrame:
+    lake = open_lake(spark, folder)
+    return ledger.run_status(lake.table("fetch_runs"), lake.table("fetch_errors"))
+
+
+def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lake = open_lake(spark, folder)
+    return ledger.status_counts(lake.table("match_docs"), lake.table("timeline_docs"), lake.table("payloads"),
+                                lake.table("champion_cache"))
+
+
+def recover_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.recover_runs(open_lake(spark, folder).table("rebuild_runs"))
+
+
+def retention_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return ledger.retention_candidates(open_lake(spark, folder).table("rebuild_runs"))
+
+
+# --- ingest planning ------------------------------------------------------------------------
+
+def incremental_new_ids(spark: SparkSession, folder: str) -> DataFrame:
+    lake = open_lake(spark, folder)
+    return ingest.incremental_new_ids(lake.table("payloads"), lake.table("match_docs"), lake.table("timeline_docs"))
+
+
+def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.dedupe_last_wins(open_lake(spark, folder).table("payloads"))
+
+
+def sample_entities(spark: SparkSession, folder: str, n: int = 50, seed: int = 0) -> DataFrame:
+    return ingest.sample_entities(ingest.dedupe_last_wins(open_lake(spark, folder).table("payloads")), n, seed)
+
+
+def distinct_first_seen_cap(spark: SparkSession, folder: str, max_matches: int = 500) -> DataFrame:
+    return ingest.distinct_first_seen_cap(open_lake(spark, folder).table("payloads"), max_matches)
+
+
+def ingest_run(spark: SparkSession, folder: str, players: int = 50, max_matches: int = 500,
+               seed: int = 0) -> DataFrame:
+    """The ingest plan over captured responses, as (step, n) counts: ladder
+    entries, de-duplicated players, sampled players, capped worklist, ids not
+    yet landed per target, new versions and observations of the response
+    batch, and runs per derived status."""
+    lake = open_lake(spark, folder)
+    payloads = lake.table("payloads")
+    people = ingest.dedupe_last_wins(payloads)
+
+    def count(step: str, df: DataFrame) -> DataFrame:
+        return df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(step).alias("step"), "n")
+
+    landed = landing.land_responses(lake.table("fetched_responses"), payloads)
+    new_ids = ingest.incremental_new_ids(payloads, lake.table("match_docs"), lake.table("timeline_docs"))
+    status = ledger.run_status(lake.table("fetch_runs"), lake.table("fetch_errors"))
+    parts = [
+        count("ladder_entries", ingest.ladder_entries(payloads)),
+        count("players", people),
+        count("sampled_players", ingest.sample_entities(people, players, seed)),
+        count("worklist", ingest.distinct_first_seen_cap(payloads, max_matches)),
+        new_ids.groupBy(F.concat(F.lit("not_landed_"), F.col("target")).alias("step"))
+        .agg(F.count(F.lit(1)).alias("n")),
+        count("new_versions", landed.filter("is_new")),
+        landed.groupBy().agg(F.sum("responses").alias("n")).select(F.lit("observations").alias("step"), "n"),
+        status.groupBy(F.concat(F.lit("runs_"), F.col("derived_status")).alias("step"))
+        .agg(F.count(F.lit(1)).alias("n")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("step", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+
+
+# --- validation, gate, publication, rebuild ---------------------------------------------------
+
+def validate_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.validate_null_keys(open_lake(spark, folder).model)
+
+
+def validate_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.validate_duplicate_keys(open_lake(spark, folder).model)
+
+
+def validate_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.validate_orphans(open_lake(spark, folder).model)
+
+
+def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    lake = open_lake(spark, folder)
+    return validate.reconcile_counts(lake.valid_match_documents, lake.valid_timeline_documents, lake.model,
+                                     lake.eligible_matches)
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a rebuild may publish: any error or pending issue blocks it."""
+    lake = open_lake(spark, folder)
+    checks = (validate.validate_null_keys(lake.model)
+              .unionByName(validate.validate_duplicate_keys(lake.model))
+              .unionByName(validate.validate_orphans(lake.model))
+              .unionByName(validate.reconcile_issues(validate.reconcile_counts(
+                  lake.valid_match_documents, lake.valid_timeline_documents, lake.model, lake.eligible_matches))))
+    return validate.quality_gate(lake.quality_issues, checks)
+
+
+def publish_snapshot(spark: SparkSession, folder: str, out_dir: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
+    """Publish the serving tables when the gate says validated; returns the
+    published tables with row counts (no rows when publication is blocked)."""
+    lake = open_lake(spark, folder)
+    gate = quality_gate(spark, folder).first()
+    if gate["status"] != "validated":
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    root = out_dir or f"{ensure_checkpoint_dir(spark)}/published"
+    return publish.publish_snapshot({n: lake.served(n) for n in lake.GOLD_TABLES}, run_id or rebuild.new_run_id(),
+                                    root)
+
+
+def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild, validate and (when clean) publish; returns the run report."""
+    return rebuild.full_rebuild(spark, folder, out_dir)
+
+
+def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Report of a rebuild: row counts per model, issues by severity, input
+    counts and stage times."""
+    return rebuild.full_rebuild(spark, folder, out_dir)

@@ -272,3 +272,24 @@ class Lake:
     def catalog_flatten(self) -> DataFrame:
         return catalog.catalog_flatten(serve.catalog_lookup(self.served("gold_latest_catalog"),
                                                             self.served("gold_meta")))
+
+    # --- models by name (validation, rebuild) ----------------------------------
+
+    SILVER_MODELS = ("silver_matches", "silver_teams", "silver_participants", "silver_items_unpivot",
+                     "silver_spells_unpivot", "silver_rune_styles", "silver_runes", "silver_shards", "silver_bans",
+                     "silver_objectives", "timeline_frames", "participant_frames", "timeline_events",
+                     "typed_events", "event_links")
+    SNAPSHOTS = ("account_snapshots", "summoner_snapshots", "rank_snapshots", "mastery_snapshots",
+                 "challenge_snapshots")
+
+    def model(self, name: str) -> DataFrame:
+        """Any keyed model of the rebuild by name."""
+        if name in self.SILVER_MODELS:
+            return self.silver(name)
+        if name in self.SNAPSHOTS:
+            return self.snapshots(name)
+        if name == "eligible_participants":
+            return gold.eligible_participants(self.eligible_matches)
+        if name in self.GOLD_TABLES:
+            return self.served(name)
+        return getattr(self, name)

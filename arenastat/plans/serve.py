@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from arenastat.functions.rounding import ASCII_LOWER, ASCII_UPPER, ascii_lower, pct, r1, r2, rnd
 from arenastat.functions.text import version_key
 from arenastat.operators.ranking import rank_within, top_n_per_group
+from arenastat.operators.rows import one_row
 
 GROUP = ["source", "patch", "champion_id", "role"]
 SOURCES = ("riot", "demo")
@@ -36,32 +37,26 @@ def meta_patches(patch_totals: DataFrame) -> DataFrame:
                          (F.col("rank") == 1).alias("is_latest"))
 
 
-def _one_row(spark) -> DataFrame:
-    return spark.range(1).select(F.lit(1).alias("_k"))
-
-
-def _keyed(df: DataFrame) -> DataFrame:
-    """Attach the constant join key of one-row summaries."""
-    return df.withColumn("_k", F.lit(1))
+def _chosen_source(patch_totals: DataFrame, source: str | None) -> DataFrame:
+    """One row: the requested source, or the default cohort (NULL if none)."""
+    if source is not None:
+        return patch_totals.sparkSession.range(1).select(F.lit(source).alias("source"))
+    return meta_sources(patch_totals).filter("rank = 1").groupBy().agg(F.max("source").alias("source"))
 
 
 def meta_summary(patch_totals: DataFrame, display: DataFrame, source_counts: DataFrame, meta: DataFrame,
                  source: str | None = None) -> DataFrame:
-    spark = patch_totals.sparkSession
-    if source is None:
-        chosen = meta_sources(patch_totals).filter("rank = 1").select("source")
-    else:
-        chosen = spark.range(1).select(F.lit(source).alias("source"))
-    base = _one_row(spark).join(chosen.withColumn("_k", F.lit(1)), "_k", "left")
-    totals = patch_totals.groupBy("source").agg(F.sum("matches").alias("total_matches"))
-    latest = meta_patches(patch_totals).filter("is_latest").select("source", F.col("patch").alias("latest_patch"))
+    chosen = _chosen_source(patch_totals, source)
+    totals = patch_totals.join(chosen, "source", "left_semi").groupBy().agg(
+        F.sum("matches").alias("total_matches"))
+    latest = meta_patches(patch_totals).filter("is_latest").join(chosen, "source", "left_semi") \
+        .groupBy().agg(F.max("patch").alias("latest_patch"))
     counts = source_counts.groupBy().agg(
         F.sum(F.when(F.col("source") == "riot", F.col("raw_matches"))).alias("raw_riot"),
         F.sum(F.when(F.col("source") == "demo", F.col("raw_matches"))).alias("raw_demo"))
     champs = display.groupBy().agg(F.count(F.lit(1)).alias("champion_count"))
     version = meta.groupBy().agg(F.max("value").alias("ddragon_version"))
-    out = base.join(totals, "source", "left").join(latest, "source", "left") \
-        .join(_keyed(counts), "_k", "left").join(_keyed(champs), "_k", "left").join(_keyed(version), "_k", "left")
+    out = one_row(chosen, totals, latest, counts, champs, version)
     return out.select(
         "source", F.coalesce("total_matches", F.lit(0)).cast("bigint").alias("total_matches"), "latest_patch",
         F.coalesce("champion_count", F.lit(0)).cast("bigint").alias("champion_count"),
@@ -195,13 +190,12 @@ def search_entities(display: DataFrame, q: str, limit: int = 10) -> DataFrame:
 def catalog_lookup(latest_catalog: DataFrame, meta: DataFrame, version: str | None = None) -> DataFrame:
     spark = latest_catalog.sparkSession
     if version:
-        chosen = spark.range(1).select(F.lit(version).alias("version"), F.lit(1).alias("_k"))
+        chosen = spark.range(1).select(F.lit(version).alias("version"))
     else:
-        chosen = _one_row(spark).join(
-            meta.groupBy().agg(F.max("value").alias("version")).withColumn("_k", F.lit(1)), "_k", "left")
-    en = latest_catalog.filter(F.col("locale") == "en_US").select("version", "styles")
-    return chosen.join(en, "version", "left").select(
-        "version", F.coalesce(F.col("styles"), F.lit("[]")).alias("styles"))
+        chosen = meta.groupBy().agg(F.max("value").alias("version"))
+    en = latest_catalog.filter(F.col("locale") == "en_US").join(chosen, "version", "left_semi") \
+        .groupBy().agg(F.max("styles").alias("styles"))
+    return one_row(chosen, en).select("version", F.coalesce(F.col("styles"), F.lit("[]")).alias("styles"))
 
 
 def resolve_cohort(patch_totals: DataFrame, source: str | None = None, patch: str | None = None) -> DataFrame:
@@ -209,20 +203,17 @@ def resolve_cohort(patch_totals: DataFrame, source: str | None = None, patch: st
     if source is not None and source not in SOURCES:
         return spark.range(1).select(F.lit(None).cast("string").alias("source"),
                                      F.lit(None).cast("string").alias("patch"), F.lit("invalid").alias("status"))
-    if source is None:
-        chosen = _one_row(spark).join(
-            meta_sources(patch_totals).filter("rank = 1").select("source").withColumn("_k", F.lit(1)), "_k", "left")
-    else:
-        chosen = spark.range(1).select(F.lit(source).alias("source"), F.lit(1).alias("_k"))
+    chosen = _chosen_source(patch_totals, source)
     if patch:
         resolved = chosen.withColumn("patch", F.lit(patch))
     else:
-        latest = meta_patches(patch_totals).filter("is_latest").select("source", "patch")
-        resolved = chosen.join(latest, "source", "left")
-    have = patch_totals.filter(F.col("matches") > 0).select("source", "patch", F.lit(True).alias("_has"))
-    out = resolved.join(have, ["source", "patch"], "left")
-    return out.select("source", "patch",
-                      F.when(F.col("_has"), "ok").otherwise("empty").alias("status"))
+        latest = meta_patches(patch_totals).filter("is_latest").join(chosen, "source", "left_semi") \
+            .groupBy().agg(F.max("patch").alias("patch"))
+        resolved = one_row(chosen, latest)
+    has = patch_totals.filter(F.col("matches") > 0).join(resolved, ["source", "patch"], "left_semi") \
+        .groupBy().agg((F.count(F.lit(1)) > 0).alias("_has"))
+    return one_row(resolved, has).select(
+        "source", "patch", F.when(F.col("_has"), "ok").otherwise("empty").alias("status"))
 
 
 def filter_table(table: DataFrame, role: str = "ALL", q: str = "") -> DataFrame:
