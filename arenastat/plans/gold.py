@@ -184,3 +184,25 @@ def approx_players_per_patch(em: DataFrame, rsd: float = 0.02) -> DataFrame:
     rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != ""))
     return rows.groupBy("source", "patch").agg(
         F.approx_count_distinct(puuid, rsd).cast("double").alias("players"))
+
+
+def gold_source_counts(match_docs: DataFrame) -> DataFrame:
+    """Raw keyed match counts per allowed source, valid or not."""
+    docs = match_docs.filter(F.col("source").isin("riot", "demo"))
+    return docs.groupBy("source").agg(F.count(F.lit(1)).alias("raw_matches"))
+
+
+def gold_meta(meta_entries: DataFrame) -> DataFrame:
+    """The static catalog version setting, carried to the serving snapshot."""
+    return meta_entries.filter(F.col("key") == "ddragon_version").select("key", "value")
+
+
+# Expected results in DuckDB SQL over the landing tables (used by the tests).
+GOLD_SOURCE_COUNTS_SQL = """
+SELECT source, count(*)::BIGINT AS raw_matches FROM match_docs
+WHERE source IN ('riot', 'demo') GROUP BY source
+"""
+
+GOLD_META_SQL = """
+SELECT key, value FROM meta_entries WHERE key = 'ddragon_version'
+"""

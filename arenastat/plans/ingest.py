@@ -97,3 +97,22 @@ def sample_entities(population: DataFrame, n: int = 50, seed: int = 0) -> DataFr
     seeded 64-bit hashes, a distributed top-k (no global sort)."""
     return population.select("puuid").distinct() \
         .orderBy(F.xxhash64(F.lit(seed), F.col("puuid")), F.col("puuid")).limit(n)
+
+
+# Expected result in DuckDB SQL over the landing tables (used by the tests).
+INCREMENTAL_NEW_IDS_SQL = """
+WITH listed AS (
+    SELECT DISTINCT e.value ->> '$' AS match_id
+    FROM payloads p,
+         json_each(CASE WHEN json_valid(p.response_json) AND json_type(p.response_json) = 'ARRAY'
+                        THEN p.response_json ELSE '[]' END) e
+    WHERE p.dataset = 'match-v5.match-ids' AND e.type = 'VARCHAR'
+)
+SELECT match_id, 'match' AS target FROM listed
+WHERE match_id NOT IN (SELECT match_id FROM match_docs)
+  AND match_id NOT IN (SELECT natural_key FROM payloads WHERE dataset = 'match-v5.match')
+UNION ALL
+SELECT match_id, 'timeline' FROM listed
+WHERE match_id NOT IN (SELECT match_id FROM timeline_docs)
+  AND match_id NOT IN (SELECT natural_key FROM payloads WHERE dataset = 'match-v5.timeline')
+"""

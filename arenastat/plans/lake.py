@@ -191,7 +191,7 @@ class Lake:
 
     @property
     def gold_meta(self) -> DataFrame:
-        return self.table("meta_entries").filter(F.col("key") == "ddragon_version").select("key", "value")
+        return gold.gold_meta(self.table("meta_entries"))
 
     # --- players --------------------------------------------------------------
 
@@ -244,11 +244,12 @@ class Lake:
 
     def build_gold(self, name: str) -> DataFrame:
         """Compute one gold table from the current inputs."""
+        if name == "gold_source_counts":
+            return gold.gold_source_counts(self.table("match_docs"))
+        if name == "gold_meta":
+            return gold.gold_meta(self.table("meta_entries"))
         if hasattr(gold, name):
             return getattr(gold, name)(self.eligible_matches)
-        if name == "gold_source_counts":
-            docs = self.table("match_docs").filter(F.col("source").isin(*staging.ALLOWED_SOURCES))
-            return docs.groupBy("source").agg(F.count(F.lit(1)).alias("raw_matches"))
         return getattr(self, name)
 
     def served(self, name: str) -> DataFrame:

@@ -151,3 +151,37 @@ def write_purge(match_docs: DataFrame, out_dir: str, cohort: str = "demo") -> in
     kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "match_docs"))
     removed = match_docs.filter(F.col("source").eqNullSafe(F.lit(cohort))).count()
     return removed
+
+
+# Expected results in DuckDB SQL over the landing tables (used by the tests).
+LAND_RESPONSES_SQL = """
+SELECT b.source, b.dataset, b.routing_value, b.natural_key, b.content_sha256,
+       p.payload_id IS NULL AS is_new, b.responses, p.payload_id AS existing_payload_id
+FROM (SELECT source, dataset, routing_value, natural_key, sha256(response_json) AS content_sha256,
+             count(*)::BIGINT AS responses
+      FROM fetched_responses GROUP BY ALL) b
+LEFT JOIN payloads p
+       ON p.source = b.source AND p.dataset = b.dataset AND p.routing_value = b.routing_value
+      AND p.natural_key = b.natural_key AND p.content_sha256 = b.content_sha256
+"""
+
+BACKFILL_OBSERVATIONS_SQL = """
+SELECT p.payload_id, p.fetch_run_id, p.fetched_at AS observed_at, 'legacy' AS origin
+FROM payloads p
+WHERE NOT EXISTS (SELECT 1 FROM payload_observations o WHERE o.payload_id = p.payload_id)
+"""
+
+MIGRATE_INSERT_IGNORE_SQL = """
+SELECT match_id, json, source, fetched_at FROM match_docs
+UNION ALL
+SELECT natural_key, response_json, 'riot', fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY natural_key ORDER BY payload_id DESC) AS rn
+    FROM payloads
+    WHERE dataset = 'match-v5.match' AND source = 'riot-api'
+      AND natural_key NOT IN (SELECT match_id FROM match_docs)
+) WHERE rn = 1
+"""
+
+PURGE_COHORT_SQL = """
+SELECT match_id, json, source, fetched_at FROM match_docs WHERE source IS DISTINCT FROM 'demo'
+"""
