@@ -440,3 +440,35 @@ def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Report of a rebuild: row counts per model, issues by severity, input
     counts and stage times."""
     return rebuild.full_rebuild(spark, folder, out_dir)
+
+
+# --- streaming ------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+    base = f"{ensure_checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the response table as a stream; the final versioning result."""
+    from arenastat.streaming import landing as stream
+    out, ckpt = _stream_dirs(spark, "landing")
+    stream.start_landing_stream(spark, folder, out, ckpt).awaitTermination()
+    return stream.landing_result(spark, folder, out)
+
+
+def stream_cohort_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort counters maintained from match documents read as streams."""
+    from arenastat.streaming import cohort
+    out, ckpt = _stream_dirs(spark, "cohort")
+    cohort.start_cohort_stream(spark, folder, out, ckpt).awaitTermination()
+    return cohort.cohort_counts(spark, out)
+
+
+def stream_pending_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Timelines released once their valid match exists, from streams."""
+    from arenastat.streaming import pending
+    out, ckpt = _stream_dirs(spark, "pending")
+    pending.start_pending_stream(spark, folder, out, ckpt).awaitTermination()
+    return pending.released_timelines(spark, out)

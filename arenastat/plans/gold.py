@@ -24,7 +24,7 @@ EXCLUDED_BUILD_ITEMS = (3340, 3363, 3364, 2003, 2031, 2033, 2055, 2138, 2139, 21
 GROUP = ["source", "patch", "champion_id", "role"]
 
 
-def _duration_seconds(info: Column) -> Column:
+def duration_seconds(info: Column) -> Column:
     d = info["gameDuration"].cast("double")
     return F.when(info["gameEndTimestamp"].isNotNull(), d).otherwise(d / F.lit(1000.0))
 
@@ -50,7 +50,7 @@ def eligible_matches(valid: DataFrame) -> DataFrame:
         lambda q: q["role"].isNotNull() & (q["champion_id"] > 0),
     )
     return valid.filter(
-        (info["queueId"] == RANKED_SOLO_QUEUE) & (_duration_seconds(info) >= MIN_DURATION_SECONDS)
+        (info["queueId"] == RANKED_SOLO_QUEUE) & (duration_seconds(info) >= MIN_DURATION_SECONDS)
     ).select(
         "source", "match_id", "doc",
         F.regexp_extract(info["gameVersion"], r"^(\d+\.\d+)", 1).alias("patch"),
