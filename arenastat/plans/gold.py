@@ -176,10 +176,14 @@ def gold_rune_sets(em: DataFrame) -> DataFrame:
     return _counts(rows, ["keystone", "sub_style"])
 
 
-def approx_players_per_patch(em: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per cohort and patch
-    (relative standard deviation ``rsd``; sketches merge map-side, so no
-    puuid set is ever collected)."""
+def approx_players_per_patch(em: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of distinct players per cohort and patch.
+
+    ``rsd`` is the relative standard deviation: 0.5 % (2^16 registers, a
+    fixed buffer of about 48 KB per group) keeps every estimate well inside
+    a 5 % error bound, and small groups fall in the sketch's near-exact
+    linear-counting range.  Sketches merge map-side, so no puuid set is
+    ever collected."""
     puuid = F.col("player.puuid")
     rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != ""))
     return rows.groupBy("source", "patch").agg(

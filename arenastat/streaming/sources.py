@@ -1,8 +1,9 @@
 """File streams over landing tables.
 
-A table is either one Parquet file ``<folder>/<name>.parquet`` or a folder
-``<folder>/<name>/`` of Parquet files that grows as batches land; both are
-read as a file-source stream with the table's own schema.
+A table is ``<folder>/<name>.parquet``: either one Parquet file or a
+folder of Parquet files that grows as batches land.  Both are read as a
+file-source stream with the table's own schema; a folder is streamed file
+by file, a single file through a glob filter on its parent folder.
 """
 
 from __future__ import annotations
@@ -15,20 +16,15 @@ from arenastat.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    as_dir = os.path.join(folder, name)
-    if os.path.isdir(as_dir):
-        schema = spark.read.parquet(as_dir).schema
-        reader = spark.readStream.schema(schema).format("parquet")
-        path = as_dir
-    else:
-        schema = spark.read.parquet(table_path(folder, name)).schema
-        reader = spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", f"{name}.parquet")
-        path = folder
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    if os.path.isdir(path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
 
 
 def static_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    as_dir = os.path.join(folder, name)
-    return spark.read.parquet(as_dir if os.path.isdir(as_dir) else table_path(folder, name))
+    return spark.read.parquet(table_path(folder, name))
