@@ -46,37 +46,37 @@ class Lake:
 
     # --- payload views ----------------------------------------------------
 
-    @cached_property
-    def payload_latest_observation(self) -> DataFrame:
-        return staging.payload_latest_observation(self.table("payloads"), self.table("payload_observations"))
-
     @property
     def payloads(self) -> DataFrame:
         """Payload rows with input_id, effective observed_at, locale, version."""
-        return staging.payload_view(self.table("payloads"), self.payload_latest_observation)
+        return staging.payload_view(self.table("payloads"), self.table("payload_observations"))
+
+    @property
+    def payload_latest_observation(self) -> DataFrame:
+        return staging.payload_latest_observation(self.payloads)
 
     # --- current documents ------------------------------------------------
 
-    def _candidates(self, kind: str) -> DataFrame:
-        keyed = self.table("match_docs" if kind == "match" else "timeline_docs")
-        dataset = "match-v5.match" if kind == "match" else "match-v5.timeline"
-        return staging.candidates(keyed, self.payloads, kind, dataset)
+    KINDS = {"match": ("match_docs", "match-v5.match"), "timeline": ("timeline_docs", "match-v5.timeline")}
+
+    def _current(self, kind: str) -> DataFrame:
+        keyed, dataset = self.KINDS[kind]
+        return staging.current_documents(self.table(keyed), self.payloads, kind, dataset)
 
     @property
     def canonical_candidates(self) -> DataFrame:
-        both = self._candidates("match").unionByName(self._candidates("timeline")).drop("body")
-        return staging.winners(both)
+        parts = [staging.candidates(self.table(k), self.payloads, kind, d, with_body=False)
+                 for kind, (k, d) in self.KINDS.items()]
+        return staging.winners(parts[0].unionByName(parts[1]))
 
     @cached_property
     def match_documents(self) -> DataFrame:
         """Current match documents, typed and checked, written once."""
-        current = staging.winners(self._candidates("match"))
-        return materialize(staging.parse_matches(current), "match-documents")
+        return materialize(staging.parse_matches(self._current("match")), "match-documents")
 
     @cached_property
     def timeline_documents(self) -> DataFrame:
-        current = staging.winners(self._candidates("timeline"))
-        return materialize(staging.parse_timelines(current), "timeline-documents")
+        return materialize(staging.parse_timelines(self._current("timeline")), "timeline-documents")
 
     @property
     def valid_match_documents(self) -> DataFrame:

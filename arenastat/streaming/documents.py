@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.functions.text import part
-from arenastat.functions.times import parse_utc
 from arenastat.plans import gold, staging
 from arenastat.streaming.sources import static_table, table_stream
 
@@ -25,14 +23,10 @@ CONTRIBUTION = ("array<struct<patch:string,champion_id:bigint,role:string,won:bo
 
 def candidate_stream(spark: SparkSession, folder: str, kind: str, max_files_per_trigger: int | None = None) -> DataFrame:
     table, dataset = DATASETS[kind]
-    observations = static_table(spark, folder, "payload_observations").groupBy("payload_id").agg(
-        F.max(parse_utc("observed_at")).alias("_last_seen"))
-    payloads = table_stream(spark, folder, "payloads", max_files_per_trigger) \
-        .filter((F.col("dataset") == dataset) & (F.col("source") == "riot-api")) \
-        .join(observations, "payload_id", "left") \
-        .withColumn("input_id", F.concat(F.lit("payload:"), F.col("payload_id").cast("string"))) \
-        .withColumn("observed_at", F.coalesce("_last_seen", parse_utc("fetched_at"))) \
-        .withColumn("locale", part(F.col("natural_key"), 2))
+    payloads = staging.payload_view(
+        table_stream(spark, folder, "payloads", max_files_per_trigger)
+        .filter((F.col("dataset") == dataset) & (F.col("source") == "riot-api")),
+        static_table(spark, folder, "payload_observations"))
     keyed = table_stream(spark, folder, table, max_files_per_trigger)
     return staging.candidates(keyed, payloads, kind, dataset)
 
