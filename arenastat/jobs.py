@@ -390,31 +390,36 @@ def ingest_run(spark: SparkSession, folder: str, players: int = 50, max_matches:
 # --- validation, gate, publication, rebuild ---------------------------------------------------
 
 def validate_null_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.validate_null_keys(open_lake(spark, folder).model)
+    """Models with rows whose key has a NULL column."""
+    return validate.validate_null_keys(open_lake(spark, folder).stored)
 
 
 def validate_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.validate_duplicate_keys(open_lake(spark, folder).model)
+    """Models with key values held by more than one row."""
+    return validate.validate_duplicate_keys(open_lake(spark, folder).stored)
 
 
 def validate_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    return validate.validate_orphans(open_lake(spark, folder).model)
+    """Child rows whose composite reference has no parent row."""
+    return validate.validate_orphans(open_lake(spark, folder).stored)
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exploded rows against array lengths, gold totals against inputs."""
     lake = open_lake(spark, folder)
-    return validate.reconcile_counts(lake.valid_match_documents, lake.valid_timeline_documents, lake.model,
+    return validate.reconcile_counts(lake.valid_match_documents, lake.valid_timeline_documents, lake.stored,
                                      lake.eligible_matches)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a rebuild may publish: any error or pending issue blocks it."""
     lake = open_lake(spark, folder)
-    checks = (validate.validate_null_keys(lake.model)
-              .unionByName(validate.validate_duplicate_keys(lake.model))
-              .unionByName(validate.validate_orphans(lake.model))
+    keys = validate.key_checks(lake.stored)
+    checks = (validate.validate_null_keys(lake.stored, keys)
+              .unionByName(validate.validate_duplicate_keys(lake.stored, keys))
+              .unionByName(validate.validate_orphans(lake.stored))
               .unionByName(validate.reconcile_issues(validate.reconcile_counts(
-                  lake.valid_match_documents, lake.valid_timeline_documents, lake.model, lake.eligible_matches))))
+                  lake.valid_match_documents, lake.valid_timeline_documents, lake.stored, lake.eligible_matches))))
     return validate.quality_gate(lake.quality_issues, checks)
 
 

@@ -294,3 +294,14 @@ class Lake:
         if name in self.GOLD_TABLES:
             return self.served(name)
         return getattr(self, name)
+
+    def stored(self, name: str) -> DataFrame:
+        """A model written once to the shared folder and read back; checks
+        that read a model several times then scan a small columnar table."""
+        cache = self.__dict__.setdefault("_stored", {})
+        if name not in cache:
+            if name in self.GOLD_TABLES:
+                cache[name] = self.served(name)
+            else:
+                cache[name] = materialize(self.model(name), name.replace("_", "-"))
+        return cache[name]

@@ -87,7 +87,8 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, r
     issues = spark.read.parquet(f"{run_dir}/quality_issues")
     reconciled = validate.reconcile_counts(lake.valid_match_documents, lake.valid_timeline_documents, model,
                                            lake.eligible_matches)
-    checks = validate.validate_null_keys(model).unionByName(validate.validate_duplicate_keys(model)) \
+    keys = validate.key_checks(model)
+    checks = validate.validate_null_keys(model, keys).unionByName(validate.validate_duplicate_keys(model, keys)) \
         .unionByName(validate.validate_orphans(model)).unionByName(validate.reconcile_issues(reconciled))
     gate = validate.quality_gate(issues, checks).first()
     stages["validation"] = time.time() - t

@@ -89,8 +89,9 @@ LOCALIZATION_PARENTS = {
 }
 
 
-def _issue(df: DataFrame, model: str, rule: str) -> DataFrame:
-    return df.select(F.lit("error").alias("severity"), F.lit(model).alias("model"), F.lit(rule).alias("rule"),
+def _issue(df: DataFrame, rule: str, model: str | None = None) -> DataFrame:
+    model_col = F.lit(model) if model is not None else F.col("model")
+    return df.select(F.lit("error").alias("severity"), model_col.alias("model"), F.lit(rule).alias("rule"),
                      F.col("n").cast("bigint").alias("n"))
 
 
@@ -101,23 +102,30 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def validate_null_keys(models: Callable[[str], DataFrame]) -> DataFrame:
+def key_checks(models: Callable[[str], DataFrame]) -> DataFrame:
+    """Per model, in one aggregation: rows with a null key column and key
+    values held by more than one row (NULLs compare equal when grouping)."""
     parts = []
     for name, key in MODEL_KEYS.items():
         any_null = F.lit(False)
         for k in key:
             any_null = any_null | F.col(k).isNull()
-        n = models(name).agg(F.count_if(any_null).alias("n"))
-        parts.append(_issue(n, name, "null_key"))
-    return _union(parts).filter(F.col("n") > 0)
+        per_key = models(name).groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), F.max(any_null).alias("_null"))
+        parts.append(per_key.agg(
+            F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).alias("null_rows"),
+            F.count_if(F.col("_rows") > 1).alias("dup_keys"),
+        ).select(F.lit(name).alias("model"), "null_rows", "dup_keys"))
+    return _union(parts)
 
 
-def validate_duplicate_keys(models: Callable[[str], DataFrame]) -> DataFrame:
-    parts = []
-    for name, key in MODEL_KEYS.items():
-        dup = models(name).groupBy(*key).count().filter(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_issue(dup, name, "duplicate_key"))
-    return _union(parts).filter(F.col("n") > 0)
+def validate_null_keys(models: Callable[[str], DataFrame], checks: DataFrame | None = None) -> DataFrame:
+    checks = checks if checks is not None else key_checks(models)
+    return _issue(checks.filter(F.col("null_rows") > 0).withColumn("n", F.col("null_rows")), "null_key")
+
+
+def validate_duplicate_keys(models: Callable[[str], DataFrame], checks: DataFrame | None = None) -> DataFrame:
+    checks = checks if checks is not None else key_checks(models)
+    return _issue(checks.filter(F.col("dup_keys") > 0).withColumn("n", F.col("dup_keys")), "duplicate_key")
 
 
 def _orphans(child: DataFrame, ccols, parent: DataFrame, pcols) -> DataFrame:
@@ -132,7 +140,7 @@ def validate_orphans(models: Callable[[str], DataFrame]) -> DataFrame:
     parts = []
     for child, ccols, parent, pcols, where in REFERENCES:
         pdf = models(parent) if where is None else models(parent).filter(where)
-        parts.append(_issue(_orphans(models(child), ccols, pdf, pcols), f"{child} -> {parent}", "orphan"))
+        parts.append(_issue(_orphans(models(child), ccols, pdf, pcols), "orphan", f"{child} -> {parent}"))
     loc = models("localizations_latest")
     for entity, (parent, id_col) in LOCALIZATION_PARENTS.items():
         pdf = models(parent)
@@ -140,7 +148,7 @@ def validate_orphans(models: Callable[[str], DataFrame]) -> DataFrame:
             pdf = pdf.filter(F.col("entity") == entity)
         child = loc.filter(F.col("entity") == entity)
         parts.append(_issue(_orphans(child, ("static_version", "id"), pdf, ("static_version", id_col)),
-                            f"localizations_latest -> {parent}", "orphan"))
+                            "orphan", f"localizations_latest -> {parent}"))
     merged = _union(parts).groupBy("severity", "model", "rule").agg(F.sum("n").alias("n"))
     return merged.filter(F.col("n") > 0).select("severity", "model", "rule", F.col("n").cast("bigint").alias("n"))
 
