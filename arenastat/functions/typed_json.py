@@ -152,14 +152,35 @@ def frame_ok(parsed: Column) -> Column:
     )
 
 
+def read_typed(raw: Column, shape) -> Column:
+    """Parse ``raw`` once with the typed shape: Spark's compiled JSON reader
+    converts leaves directly and sets the corrupt column on any mismatch."""
+    schema = T.StructType([
+        T.StructField("d", T.ArrayType(typed_schema(shape))),
+        T.StructField("z", T.LongType()),
+        T.StructField("_corrupt", T.StringType()),
+    ])
+    wrapped = F.concat(F.lit('{"d":['), raw, F.lit('],"z":0}'))
+    return F.from_json(wrapped, schema, JSON_OPTIONS)
+
+
 def strict_parse(raw: Column, shape) -> Column:
     """``struct<doc: typed shape, valid: boolean>`` for one JSON body.
 
-    Use it in a projection whose result is materialised: the body is read
-    once per row and every later stage reads the typed ``doc``.
+    Fast path: the typed reader accepts exactly the documents whose values
+    already have their kind (integers as JSON integers, booleans as
+    true/false, ...), which is the common case.  Only a body it rejects is
+    read again with text leaves and checked leaf by leaf, which accepts
+    integers written as text, rounds non-integral numbers and maps
+    true/false to 1/0 while still rejecting everything else.
+
+    Use it in a projection whose result is materialised: later stages read
+    the typed ``doc`` instead of parsing again.
     """
-    parsed = read_text_leaves(raw, shape)
-    return typed_record(parsed, shape)
+    fast = read_typed(raw, shape)
+    fast_doc = F.try_element_at(fast["d"], F.lit(1))
+    slow = typed_record(read_text_leaves(raw, shape), shape)
+    return F.when(frame_ok(fast), F.struct(fast_doc.alias("doc"), F.lit(True).alias("valid"))).otherwise(slow)
 
 
 def typed_record(parsed: Column, shape) -> Column:

@@ -61,14 +61,25 @@ def static_records(payloads: DataFrame) -> DataFrame:
     for name, (datasets, _) in OBJECT_RECORDS.items():
         entity = entity.when(F.col("dataset").isin(*datasets), name)
     records = members.unionByName(elements).withColumn("entity", entity)
-    typed_cols = []
-    for name, shape in ENTITY_SHAPES.items():
-        parsed = F.when(F.col("entity") == name, strict_parse(F.col("record"), shape))
-        typed_cols.append(parsed.alias(f"_{name}"))
-    out = records.select("entity", *PAYLOAD_COLS, "record_key", *typed_cols)
-    valid = F.coalesce(*[F.col(f"_{n}.valid") for n in ENTITY_SHAPES], F.lit(False))
-    return out.select("entity", *PAYLOAD_COLS, "record_key", valid.alias("valid"),
-                      *[F.col(f"_{n}.doc").alias(n) for n in ENTITY_SHAPES])
+    return typed_by_kind(records, "entity", ENTITY_SHAPES, PAYLOAD_COLS + ["record_key"])
+
+
+def typed_by_kind(records: DataFrame, kind_col: str, kinds: dict, keep: list[str]) -> DataFrame:
+    """Type each record with the shape of its kind.
+
+    One branch per kind (filter, then parse with that kind's shape only),
+    unioned: every body is parsed exactly once, and each branch's generated
+    code stays small.  The result has one typed column per kind, NULL on
+    the rows of other kinds."""
+    base = records.select(kind_col, *keep, "record")
+    names = [c for c in base.columns if c not in (kind_col, "record")]
+    out = None
+    for name, shape in kinds.items():
+        parsed = base.filter(F.col(kind_col) == name).select(
+            kind_col, *names, strict_parse(F.col("record"), shape).alias("_p"))
+        branch = parsed.select(kind_col, *names, F.col("_p.valid").alias("valid"), F.col("_p.doc").alias(name))
+        out = branch if out is None else out.unionByName(branch, allowMissingColumns=True)
+    return out.select(kind_col, *names, "valid", *kinds.keys())
 
 
 def _valid(records: DataFrame, entity: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from arenastat.functions import shapes
 from arenastat.functions.text import blank_to_null, part
 from arenastat.functions.times import parse_utc
-from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok, strict_parse, text_elements
+from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok, text_elements
+from arenastat.plans.catalog import typed_by_kind
 
 ACCOUNT = "account-v1.account"
 SUMMONER = "summoner-v4.summoner"
@@ -67,12 +68,8 @@ def player_records(payloads: DataFrame) -> DataFrame:
         *PAYLOAD_COLS, F.lit("rank").alias("kind"), F.posexplode("b.entries").alias("position", "record"),
         F.col("b.queue").alias("page_queue"), F.col("b.tier").alias("page_tier"))
     records = whole.unionByName(masteries).unionByName(challenges).unionByName(pages).unionByName(apex)
-    typed = [F.when(F.col("kind") == k, strict_parse(F.col("record"), s)).alias(f"_{k}") for k, s in RECORD_SHAPES.items()]
-    out = records.select("kind", *PAYLOAD_COLS, F.col("position").cast("int").alias("position"),
-                         "page_queue", "page_tier", *typed)
-    valid = F.coalesce(*[F.col(f"_{k}.valid") for k in RECORD_SHAPES], F.lit(False))
-    return out.select("kind", *PAYLOAD_COLS, "position", "page_queue", "page_tier", valid.alias("valid"),
-                      *[F.col(f"_{k}.doc").alias(k) for k in RECORD_SHAPES])
+    return typed_by_kind(records, "kind", RECORD_SHAPES,
+                         PAYLOAD_COLS + [F.col("position").cast("int").alias("position"), "page_queue", "page_tier"])
 
 
 def _observed(records: DataFrame, observations: DataFrame) -> DataFrame:
