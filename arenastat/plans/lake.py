@@ -78,6 +78,19 @@ class Lake:
     def timeline_documents(self) -> DataFrame:
         return materialize(staging.parse_timelines(self._current("timeline")), "timeline-documents")
 
+    STAGED = ("match_documents", "timeline_documents", "static_records", "player_records")
+
+    def stage(self) -> "Lake":
+        """Write the four staged tables (typed match and timeline documents,
+        static and player records).  They are independent, so their jobs
+        are submitted concurrently and share the cluster's cores."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(self.STAGED)) as pool:
+            for done in [pool.submit(getattr, self, name) for name in self.STAGED]:
+                done.result()
+        return self
+
     @property
     def valid_match_documents(self) -> DataFrame:
         return staging.valid_matches(self.match_documents)

@@ -57,7 +57,7 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, r
     stages["input_capture"] = time.time() - t
 
     t = time.time()
-    _ = lake.match_documents, lake.timeline_documents, lake.static_records, lake.player_records
+    lake.stage()
     stages["load_and_parse"] = time.time() - t
 
     t = time.time()
