@@ -276,6 +276,13 @@ def best_worst_matchups(spark: SparkSession, folder: str, k: int = 6) -> DataFra
     return serve.best_worst_matchups(open_lake(spark, folder).detail_matchups, k)
 
 
+def cohort_patch_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Games and win rate per champion and role on each cohort's latest
+    patch against the previous one."""
+    lake = open_lake(spark, folder)
+    return serve.cohort_patch_trend(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"))
+
+
 def decorate_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spell pairs and rune choices of the top tables with display names."""
     lake = open_lake(spark, folder)

@@ -290,3 +290,32 @@ def decorate_names(spells: DataFrame, runes: DataFrame, localizations: DataFrame
         F.coalesce("n2", F.col("sub_style").cast("string")).alias("name_2"),
         F.lit(None).cast("string").alias("label"))
     return sp.unionByName(rn)
+
+
+def cohort_patch_trend(stats: DataFrame, patch_totals: DataFrame) -> DataFrame:
+    """Per source, champion and role: games and win rate on the cohort's
+    latest patch against the previous patch (numeric order) and the win-rate
+    change in points.  One conditional aggregation over the two patches —
+    no self-join; groups absent from the latest patch are not listed."""
+    recent = meta_patches(patch_totals).filter(F.col("rank") <= 2).select("source", "patch", "rank")
+    rows = stats.join(recent, ["source", "patch"], "inner")
+
+    def on(rank: int, col: str) -> Column:
+        return F.sum(F.when(F.col("rank") == rank, F.col(col)))
+
+    def patch_of(rank: int) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col("patch")))
+
+    agg = rows.groupBy("source", "champion_id", "role").agg(
+        patch_of(1).alias("latest_patch"), patch_of(2).alias("previous_patch"),
+        on(1, "games").alias("games"), on(1, "wins").alias("wins"),
+        on(2, "games").alias("previous_games"), on(2, "wins").alias("previous_wins"))
+    prev_patch = recent.filter("rank = 2").select("source", F.col("patch").alias("_prev"))
+    out = agg.filter(F.col("games").isNotNull()).join(prev_patch, "source", "left")
+    win_rate = pct(F.col("wins") / F.col("games"))
+    prev_rate = pct(F.col("previous_wins") / F.col("previous_games"))
+    return out.select(
+        "source", "latest_patch", F.col("_prev").alias("previous_patch"), "champion_id", "role",
+        F.col("games").cast("bigint").alias("games"), win_rate.alias("win_rate"),
+        F.col("previous_games").cast("bigint").alias("previous_games"), prev_rate.alias("previous_win_rate"),
+        (F.round(win_rate - prev_rate, 1)).alias("win_rate_change"))

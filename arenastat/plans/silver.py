@@ -269,6 +269,6 @@ def event_links(timelines: DataFrame) -> DataFrame:
 
 
 def event_participants(links: DataFrame, participants: DataFrame) -> DataFrame:
-    known = participants.select("source", "match_id", "participant_id").distinct()
+    known = participants.select("source", "match_id", "participant_id")
     return links.join(known, ["source", "match_id", "participant_id"], "left_semi").distinct() \
         .select(*E_KEY, "participant_id", "relationship")

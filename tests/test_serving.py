@@ -95,3 +95,15 @@ def test_tier_badges(spark):
     got = [(r.tier, r.band, r["rank"]) for r in serve.tier_list(table).orderBy("rank").collect()]
     assert [g[0] for g in got] == ["S+", "S", "A", "B", "C", "D"]
     assert [g[1] for g in got] == ["high", "high", "mid", "mid", "low", "low"]
+
+
+def test_cohort_patch_trend(gold):
+    totals, stats, _, _ = gold
+    rows = {(r.source, r.champion_id, r.role): r for r in serve.cohort_patch_trend(stats, totals).collect()}
+    # riot: latest 16.10, previous 16.9 (numeric order); champion 3 only on the latest patch.
+    r = rows[("riot", 3, "JUNGLE")]
+    assert (r.latest_patch, r.previous_patch, r.games, r.win_rate) == ("16.10", "16.9", 10, 50.0)
+    assert r.previous_games is None and r.win_rate_change is None
+    assert ("riot", 103, "MIDDLE") not in rows  # only on the previous patch
+    d = rows[("demo", 3, "JUNGLE")]
+    assert (d.latest_patch, d.previous_patch, d.win_rate) == ("16.10", None, 40.0)
