@@ -17,6 +17,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenastat.sources.files import exists, read_text, write_text_atomic
+
 SCHEMA_VERSION = 1
 RUN_ID = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -47,37 +49,6 @@ class PublicationError(RuntimeError):
     """The snapshot was refused; the previous one stays current."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def _write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{datetime.now(timezone.utc).strftime('%Y%m%d%H%M%S%f')}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise PublicationError(f"could not switch manifest {path}")
-
-
 def _key_violations(df: DataFrame, key: tuple[str, ...]) -> tuple[int, int]:
     any_null = F.lit(False)
     for k in key:
@@ -99,8 +70,7 @@ def publish_snapshot(tables: dict[str, DataFrame], run_id: str, root: str,
     if not run_id or not RUN_ID.fullmatch(run_id):
         raise PublicationError(f"invalid run id: {run_id!r}")
     snapshot = f"{root.rstrip('/')}/snapshots/{run_id}"
-    fs, p, _ = _fs(spark, snapshot)
-    if fs.exists(p):
+    if exists(spark, snapshot):
         raise PublicationError(f"snapshot already exists: {run_id}")
     aggregated_at = aggregated_at or datetime.now(timezone.utc).isoformat()
     prepared = {}
@@ -119,13 +89,16 @@ def publish_snapshot(tables: dict[str, DataFrame], run_id: str, root: str,
         df.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
         counts[name] = spark.read.parquet(f"{snapshot}/{name}").count()
     manifest_path = f"{root.rstrip('/')}/current.json"
-    previous = _read_text(spark, manifest_path)
+    previous = read_text(spark, manifest_path)
     manifest = {
         "schema_version": SCHEMA_VERSION, "run_id": run_id, "path": snapshot, "aggregated_at": aggregated_at,
         "tables": {name: {"columns": list(SERVING_TABLES[name][1]), "rows": counts[name]} for name in SERVING_TABLES},
         "previous": json.loads(previous)["run_id"] if previous else None,
     }
-    _write_text_atomic(spark, manifest_path, json.dumps(manifest, indent=1))
+    try:
+        write_text_atomic(spark, manifest_path, json.dumps(manifest, indent=1))
+    except OSError as exc:
+        raise PublicationError(str(exc)) from exc
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
@@ -133,7 +106,7 @@ def read_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | None
     """The current snapshot's tables, after checking the manifest's table
     set, column lists, run id and schema version; None when absent or
     inconsistent (callers keep serving the last good snapshot)."""
-    text = _read_text(spark, f"{root.rstrip('/')}/current.json")
+    text = read_text(spark, f"{root.rstrip('/')}/current.json")
     if text is None:
         return None
     manifest = json.loads(text)

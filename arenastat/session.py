@@ -83,23 +83,27 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (needed by the Pandas
-    stateful operators): zip it once into the shared checkpoint folder and
-    register it with ``addPyFile``, as ``--py-files`` would."""
+    stateful operators): zip it in memory, write the zip to the shared
+    checkpoint folder and register it with ``addPyFile``, as ``--py-files``
+    would."""
+    import io
     import zipfile
 
+    from arenastat.sources.files import write_bytes
+
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)
-    target = os.path.join(ensure_checkpoint_dir(spark), f"arenastat-{uuid.uuid4().hex}.zip")
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for f in files:
                 if f.endswith(".py"):
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
+    target = f"{ensure_checkpoint_dir(spark).rstrip('/')}/arenastat-{uuid.uuid4().hex}.zip"
+    write_bytes(spark, target, buffer.getvalue())
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)

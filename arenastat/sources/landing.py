@@ -11,6 +11,7 @@ out two different ids for the same version.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from arenastat.functions.times import parse_utc
 from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok
 from arenastat.operators.ranking import latest_per_key
 from arenastat.session import materialize
+from arenastat.sources.files import exists, list_names, write_text_atomic
 
 VERSION_KEY = ["source", "dataset", "routing_value", "natural_key", "content_sha256"]
 
@@ -68,16 +70,37 @@ def batch_observations(responses: DataFrame, all_payloads: DataFrame, observatio
         .select("observation_id", "payload_id", "fetch_run_id", "observed_at", "origin")
 
 
+def _commit(spark, out_dir: str, batch: str, summary: dict) -> None:
+    """Write the commit marker of a batch last: readers only see batches
+    whose marker exists, so the tables of one batch appear together."""
+    write_text_atomic(spark, os.path.join(out_dir, "_commits", f"{batch}.json"), json.dumps(summary))
+
+
+def committed(spark, out_dir: str, table: str):
+    """The committed batches of ``table`` under ``out_dir`` (or None)."""
+    batches = [f[:-5] for f in list_names(spark, os.path.join(out_dir, "_commits")) if f.endswith(".json")]
+    paths = [os.path.join(out_dir, table, f"batch={b}") for b in batches]
+    paths = [p for p in paths if exists(spark, p)]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def write_landing(responses: DataFrame, payloads: DataFrame, observations: DataFrame, out_dir: str) -> dict:
-    """Land a batch into ``out_dir``: new payload versions and the batch's
-    observations are appended as new files next to each other; the
-    ``_committed`` marker written last makes the pair visible together."""
+    """Land a batch into ``out_dir``: its new payload versions and its
+    observations are written as one batch of both tables, made visible
+    together by the batch's commit marker (see ``committed``)."""
+    import uuid
+
+    spark = responses.sparkSession
+    batch = uuid.uuid4().hex
     versions = materialize(new_payload_versions(responses, payloads), "landed-versions")
     all_payloads = payloads.select(*VERSION_KEY, "payload_id").unionByName(versions.select(*VERSION_KEY, "payload_id"))
     obs = batch_observations(responses, all_payloads, observations)
-    versions.write.mode("append").parquet(os.path.join(out_dir, "payloads"))
-    obs.write.mode("append").parquet(os.path.join(out_dir, "payload_observations"))
-    return {"new_versions": versions.count(), "observations": obs.count()}
+    versions.write.mode("errorifexists").parquet(os.path.join(out_dir, "payloads", f"batch={batch}"))
+    obs.write.mode("errorifexists").parquet(os.path.join(out_dir, "payload_observations", f"batch={batch}"))
+    summary = {"batch": batch, "new_versions": versions.count(),
+               "observations": spark.read.parquet(os.path.join(out_dir, "payload_observations", f"batch={batch}")).count()}
+    _commit(spark, out_dir, batch, summary)
+    return summary
 
 
 def backfill_observations(payloads: DataFrame, observations: DataFrame) -> DataFrame:
@@ -146,11 +169,52 @@ def purge_cohort(match_docs: DataFrame, cohort: str = "demo") -> DataFrame:
 
 
 def write_purge(match_docs: DataFrame, out_dir: str, cohort: str = "demo") -> int:
-    """Rewrite the keyed match table without ``cohort``; return rows removed."""
+    """Rewrite the keyed match table without ``cohort`` into ``out_dir``;
+    return the number of rows removed."""
     kept = purge_cohort(match_docs, cohort)
-    kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "match_docs"))
-    removed = match_docs.filter(F.col("source").eqNullSafe(F.lit(cohort))).count()
-    return removed
+    kept.write.mode("errorifexists").parquet(os.path.join(out_dir, "match_docs.parquet"))
+    return match_docs.filter(F.col("source").eqNullSafe(F.lit(cohort))).count()
+
+
+def write_migration(match_docs: DataFrame, payloads: DataFrame, out_dir: str) -> int:
+    """Write the merged keyed match table; return the number of rows added.
+    Existing rows are copied unchanged."""
+    merged = migrate_insert_ignore(match_docs, payloads)
+    merged.write.mode("errorifexists").parquet(os.path.join(out_dir, "match_docs.parquet"))
+    return merged.count() - match_docs.count()
+
+
+def write_backfill(payloads: DataFrame, observations: DataFrame, out_dir: str) -> int:
+    """Append legacy observations (fresh ids) for payloads without any, as a
+    committed batch of the observation ledger; return the rows added.  A
+    rerun over the ledger including earlier batches adds nothing."""
+    import uuid
+
+    spark = payloads.sparkSession
+    earlier = committed(spark, out_dir, "payload_observations")
+    ledger = observations if earlier is None else observations.unionByName(earlier.select(*observations.columns))
+    batch = uuid.uuid4().hex
+    rows = backfill_with_ids(payloads, ledger)
+    path = os.path.join(out_dir, "payload_observations", f"batch={batch}")
+    rows.write.mode("errorifexists").parquet(path)
+    added = spark.read.parquet(path).count()
+    _commit(spark, out_dir, batch, {"batch": batch, "legacy_observations": added})
+    return added
+
+
+def write_champion_cache(cache: DataFrame, payloads: DataFrame, meta: DataFrame, out_dir: str) -> str | None:
+    """Write the refreshed champion cache and the settings with
+    ``ddragon_version`` set to the chosen summary's version; return it."""
+    chosen = champion_summary_choice(payloads).select("routing_value").first()
+    version = chosen["routing_value"] if chosen else None
+    upsert_champion_cache(cache, payloads).write.mode("errorifexists") \
+        .parquet(os.path.join(out_dir, "champion_cache.parquet"))
+    settings = meta
+    if version is not None:
+        setting = meta.sparkSession.createDataFrame([("ddragon_version", version)], "key string, value string")
+        settings = meta.filter(F.col("key") != "ddragon_version").unionByName(setting)
+    settings.write.mode("errorifexists").parquet(os.path.join(out_dir, "meta_entries.parquet"))
+    return version
 
 
 # Expected results in DuckDB SQL over the landing tables (used by the tests).

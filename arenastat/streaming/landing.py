@@ -15,12 +15,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenastat.sources.files import exists
 from arenastat.sources.landing import VERSION_KEY, with_content_hash
 from arenastat.streaming.sources import static_table, table_stream
 
 
 def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    if not os.path.isdir(path):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     done = spark.read.parquet(path)
     return done.filter(F.col("batch_id") < batch_id).drop("batch_id")

@@ -8,10 +8,10 @@ by file, a single file through a glob filter on its parent folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from arenastat.sources.files import exists, path_is_file
+
 from arenastat.sources.tables import table_path
 
 
@@ -21,7 +21,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if exists(spark, path) and not path_is_file(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").load(folder)
 

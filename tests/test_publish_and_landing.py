@@ -67,3 +67,47 @@ def test_backfill_is_idempotent(spark, small):
     after = obs.unionByName(added.select(*obs.columns))
     assert landing.backfill_observations(payloads, after).count() == 0
     assert after.select("observation_id").distinct().count() == after.count()
+
+
+def test_landing_batches_commit_together(spark, small):
+    lake = open_lake(spark, small)
+    responses, payloads, obs = lake.table("fetched_responses"), lake.table("payloads"), lake.table("payload_observations")
+    out = tempfile.mkdtemp(prefix="arenastat-land-")
+    landing.write_landing(responses, payloads, obs, out)
+    landed = landing.committed(spark, out, "payloads")
+    again = landing.write_landing(responses, payloads.unionByName(landed.select(*payloads.columns)), obs, out)
+    assert again["new_versions"] == 0
+    assert landing.committed(spark, out, "payload_observations").count() == 2 * responses.count()
+
+
+def test_backfill_writer_is_idempotent(spark, small):
+    lake = open_lake(spark, small)
+    out = tempfile.mkdtemp(prefix="arenastat-backfill-")
+    first = landing.write_backfill(lake.table("payloads"), lake.table("payload_observations"), out)
+    assert first == landing.backfill_observations(lake.table("payloads"), lake.table("payload_observations")).count()
+    assert landing.write_backfill(lake.table("payloads"), lake.table("payload_observations"), out) == 0
+
+
+def test_cache_writer_sets_version(spark, small):
+    lake = open_lake(spark, small)
+    out = tempfile.mkdtemp(prefix="arenastat-cache-")
+    version = landing.write_champion_cache(lake.table("champion_cache"), lake.table("payloads"),
+                                           lake.table("meta_entries"), out)
+    meta = {r.key: r.value for r in spark.read.parquet(os.path.join(out, "meta_entries.parquet")).collect()}
+    assert version is not None and meta["ddragon_version"] == version
+    cache = spark.read.parquet(os.path.join(out, "champion_cache.parquet"))
+    assert cache.select("champion_id").distinct().count() == cache.count()
+
+
+def test_purge_and_migration_writers(spark, small):
+    lake = open_lake(spark, small)
+    docs = lake.table("match_docs")
+    out = tempfile.mkdtemp(prefix="arenastat-purge-")
+    removed = landing.write_purge(docs, out)
+    kept = spark.read.parquet(os.path.join(out, "match_docs.parquet"))
+    assert removed + kept.count() == docs.count() and kept.filter("source = 'demo'").count() == 0
+    out2 = tempfile.mkdtemp(prefix="arenastat-migrate-")
+    added = landing.write_migration(docs, lake.table("payloads"), out2)
+    merged = spark.read.parquet(os.path.join(out2, "match_docs.parquet"))
+    assert merged.count() == docs.count() + added
+    assert merged.join(docs, ["match_id", "json", "source", "fetched_at"], "left_semi").count() == docs.count()
