@@ -31,3 +31,10 @@ def parse_utc(col: Column | str) -> Column:
 def utc_now_text() -> Column:
     """The current instant as ISO-8601 UTC text with an explicit offset."""
     return F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+
+
+# The same parsing in DuckDB SQL (``{t}`` is the text column), used by the
+# SQL statements that state expected results in the tests.
+SQL_PARSE_UTC = """(CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})?')
+    THEN try_cast(regexp_replace(CASE WHEN regexp_matches({t}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {t} ELSE {t} || '+00:00' END,
+                                 'Z$', '+00:00') AS TIMESTAMPTZ) END)"""

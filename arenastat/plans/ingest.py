@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.times import parse_utc
+from arenastat.functions.times import SQL_PARSE_UTC, parse_utc
 from arenastat.functions.typed_json import text_elements, text_members
 from arenastat.operators.ranking import rank_within
 
@@ -116,3 +116,47 @@ SELECT match_id, 'timeline' FROM listed
 WHERE match_id NOT IN (SELECT match_id FROM timeline_docs)
   AND match_id NOT IN (SELECT natural_key FROM payloads WHERE dataset = 'match-v5.timeline')
 """
+
+DEDUPE_LAST_WINS_SQL = f"""
+WITH entries AS (
+    SELECT p.payload_id, {SQL_PARSE_UTC.format(t="p.fetched_at")} AS t, e.key::INTEGER AS entry_index, e.value AS v
+    FROM payloads p,
+         json_each(CASE
+             WHEN NOT json_valid(p.response_json) THEN '[]'
+             WHEN p.dataset = 'league-v4.apex-league' AND json_type(p.response_json) = 'OBJECT'
+                  AND json_type(p.response_json, '$.entries') = 'ARRAY' THEN json_extract(p.response_json, '$.entries')
+             WHEN p.dataset IN ('league-v4.entries', 'league-exp-v4.entries')
+                  AND json_type(p.response_json) = 'ARRAY' THEN p.response_json
+             ELSE '[]' END) e
+    WHERE p.dataset IN ('league-v4.entries', 'league-exp-v4.entries', 'league-v4.apex-league')
+      AND e.type = 'OBJECT'
+), keyed AS (
+    SELECT *, v ->> 'puuid' AS puuid,
+           row_number() OVER (PARTITION BY v ->> 'puuid'
+                              ORDER BY t DESC NULLS LAST, payload_id DESC, entry_index DESC) AS rn
+    FROM entries WHERE coalesce(v ->> 'puuid', '') <> ''
+)
+SELECT puuid, payload_id, entry_index,
+       CASE WHEN json_type(v, '$.leaguePoints') IN ('BIGINT', 'UBIGINT') THEN (v ->> 'leaguePoints')::BIGINT
+            WHEN json_type(v, '$.leaguePoints') = 'DOUBLE'
+                 AND (v ->> 'leaguePoints')::DOUBLE = floor((v ->> 'leaguePoints')::DOUBLE)
+            THEN (v ->> 'leaguePoints')::DOUBLE::BIGINT END AS league_points
+FROM keyed WHERE rn = 1
+"""
+
+DISTINCT_FIRST_SEEN_CAP_SQL = f"""
+WITH listed AS (
+    SELECT p.payload_id, {SQL_PARSE_UTC.format(t="p.fetched_at")} AS t, e.key::INTEGER AS pos, e.value ->> '$' AS match_id
+    FROM payloads p,
+         json_each(CASE WHEN json_valid(p.response_json) AND json_type(p.response_json) = 'ARRAY'
+                        THEN p.response_json ELSE '[]' END) e
+    WHERE p.dataset = 'match-v5.match-ids' AND e.type = 'VARCHAR'
+), first_seen AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY t ASC NULLS LAST, payload_id, pos) AS rn
+    FROM listed
+)
+SELECT match_id, first_seen_rank FROM (
+    SELECT match_id, row_number() OVER (ORDER BY t ASC NULLS LAST, payload_id, pos)::INTEGER AS first_seen_rank
+    FROM first_seen WHERE rn = 1
+) WHERE first_seen_rank <= 500
+"""

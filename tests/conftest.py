@@ -33,3 +33,8 @@ def small(data_dir) -> str:
 @pytest.fixture(scope="session")
 def medium(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large(data_dir) -> str:
+    return os.path.join(data_dir, "sf0.1")
