@@ -250,10 +250,11 @@ def reference_with_placeholders(payloads: DataFrame, matches: DataFrame) -> Data
             .filter(F.col("r").isNotNull()) \
             .select(F.lit(entity).alias("entity"), F.col("r")[id_field].try_cast("bigint").alias("id"),
                     F.col("r")[name_field].alias("name"), "observed_at", "input_id")
-        seen = matches.select(F.lit(entity).alias("entity"), F.col(match_col).alias("id"),
-                              F.lit(None).cast("string").alias("name"),
-                              F.lit(None).cast("timestamp").alias("observed_at"),
-                              F.lit(None).cast("string").alias("input_id"))
+        # Ids seen in matches, de-duplicated map-side first: a queue played
+        # in a third of all matches still yields one placeholder row.
+        seen = matches.select(F.col(match_col).alias("id")).distinct().select(
+            F.lit(entity).alias("entity"), "id", F.lit(None).cast("string").alias("name"),
+            F.lit(None).cast("timestamp").alias("observed_at"), F.lit(None).cast("string").alias("input_id"))
         part = published.unionByName(seen)
         out = part if out is None else out.unionByName(part)
     out = out.filter(F.col("id").isNotNull())

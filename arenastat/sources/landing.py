@@ -17,7 +17,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arenastat.functions.text import part
 from arenastat.functions.times import parse_utc
 from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok
 from arenastat.operators.ranking import latest_per_key
