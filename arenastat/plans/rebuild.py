@@ -37,6 +37,30 @@ def _run_row(spark: SparkSession, run_id: str, started: str, completed: str | No
         "report_json string, error string")
 
 
+def _write_all(spark: SparkSession, tables: dict[str, DataFrame], folder: str, workers: int = 8) -> dict:
+    """Write independent tables concurrently (each is its own Spark job) and
+    return them read back from the written files."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for done in [pool.submit(write, n) for n in tables]:
+            done.result()
+    return {n: spark.read.parquet(f"{folder}/{n}") for n in tables}
+
+
+def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of many tables in one job (a union of global counts)."""
+    parts = [df.groupBy().agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("model"), "n")
+             for name, df in tables.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["model"]: r["n"] for r in union.collect()}
+
+
 def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Rebuild everything from ``folder`` into ``out_dir``; publish when
     the gate says validated.  Returns the report as (section, name, value)."""
@@ -61,19 +85,12 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, r
     stages["load_and_parse"] = time.time() - t
 
     t = time.time()
-    written: dict[str, DataFrame] = {}
-    for name in validate.MODEL_KEYS:
-        if name.startswith("gold_"):
-            continue
-        df = lake.model(name)
-        df.write.mode("errorifexists").parquet(f"{run_dir}/silver/{name}")
-        written[name] = spark.read.parquet(f"{run_dir}/silver/{name}")
+    silver = [n for n in validate.MODEL_KEYS if not n.startswith("gold_")]
+    written: dict[str, DataFrame] = _write_all(spark, {n: lake.model(n) for n in silver}, f"{run_dir}/silver")
     stages["silver"] = time.time() - t
 
     t = time.time()
-    for name in lake.GOLD_TABLES:
-        lake.served(name).write.mode("errorifexists").parquet(f"{run_dir}/gold/{name}")
-        written[name] = spark.read.parquet(f"{run_dir}/gold/{name}")
+    written.update(_write_all(spark, {n: lake.served(n) for n in lake.GOLD_TABLES}, f"{run_dir}/gold"))
     written["eligible_participants"] = lake.model("eligible_participants")
     stages["gold"] = time.time() - t
 
@@ -104,7 +121,7 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, r
             status, error = "failed", str(exc)
     stages["publication"] = time.time() - t
 
-    counts = {n: written[n].count() for n in written}
+    counts = _row_counts(written)
     inputs_by_table = {r["source_table"]: r["n"] for r in
                        spark.read.parquet(f"{run_dir}/transform_inputs").groupBy("source_table")
                        .agg(F.count(F.lit(1)).alias("n")).collect()}
