@@ -179,7 +179,8 @@ def search_entities(display: DataFrame, q: str, limit: int = 10) -> DataFrame:
     term = (q or "").strip()
     if not term:
         return display.limit(0).select(F.lit(0).cast("int").alias("rank"), "champion_id", "key", "name", "title", "tags")
-    pattern = ("%" + term + "%").translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
+    # '%' and '_' stay wildcards; a backslash is matched literally.
+    pattern = ("%" + term.replace("\\", "\\\\") + "%").translate(str.maketrans(ASCII_UPPER, ASCII_LOWER))
     hits = display.filter(ascii_lower(F.col("name")).like(pattern) | ascii_lower(F.col("key")).like(pattern))
     top = hits.orderBy(F.col("name").asc_nulls_last(), F.col("champion_id").asc()).limit(limit)
     ranked = rank_within(top.withColumn("_all", F.lit(1)), ["_all"],
