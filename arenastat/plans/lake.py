@@ -208,9 +208,15 @@ class Lake:
 
     # --- players --------------------------------------------------------------
 
+    @property
+    def payload_bodies(self) -> DataFrame:
+        """Payload rows with input_id, without observation times (no join)."""
+        return self.table("payloads").withColumn(
+            "input_id", F.concat(F.lit("payload:"), F.col("payload_id").cast("string")))
+
     @cached_property
     def player_records(self) -> DataFrame:
-        return materialize(players.player_records(self.payloads), "player-records")
+        return materialize(players.player_records(self.payload_bodies), "player-records")
 
     def snapshots(self, name: str) -> DataFrame:
         return getattr(players, name)(self.player_records, self.table("payload_observations"))
@@ -233,7 +239,7 @@ class Lake:
 
     @property
     def quarantine_payload_shape(self) -> DataFrame:
-        return staging.quarantine_payload_shape(self.payloads, self.transform_inputs, players.ROOT_CONTAINER)
+        return staging.quarantine_payload_shape(self.payload_bodies, self.transform_inputs, players.ROOT_CONTAINER)
 
     @property
     def quarantine_records(self) -> DataFrame:

@@ -31,11 +31,21 @@ def with_content_hash(responses: DataFrame) -> DataFrame:
     return responses.withColumn("content_sha256", F.sha2(F.col("response_json"), 256))
 
 
+def landed_matches(payloads: DataFrame, batch_keys: DataFrame) -> DataFrame:
+    """Landed payload rows whose version key occurs in ``batch_keys``.
+
+    A semi join with the (small) batch on the right: the landed table is
+    scanned with its key columns only and probed against the batch keys,
+    which adaptive execution broadcasts when they are small, so the landed
+    table is never shuffled to version a batch."""
+    return payloads.select(*VERSION_KEY, "payload_id").join(batch_keys.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+
+
 def land_responses(responses: DataFrame, payloads: DataFrame) -> DataFrame:
     """One row per distinct version key of the batch: whether it is new,
     how many batch rows carry it, and the landed payload id if not new."""
     batch = with_content_hash(responses).groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("responses"))
-    landed = payloads.select(*VERSION_KEY, F.col("payload_id").alias("existing_payload_id"))
+    landed = landed_matches(payloads, batch).withColumnRenamed("payload_id", "existing_payload_id")
     return batch.join(landed, VERSION_KEY, "left").select(
         *VERSION_KEY, F.col("existing_payload_id").isNull().alias("is_new"), "responses", "existing_payload_id")
 
@@ -51,7 +61,8 @@ def new_payload_versions(responses: DataFrame, payloads: DataFrame) -> DataFrame
     """New versions of the batch, each once, with the first batch row's
     request fields, ready to append to the payload table."""
     hashed = with_content_hash(responses)
-    fresh = hashed.join(payloads.select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    keys = hashed.select(*VERSION_KEY).distinct()
+    fresh = hashed.join(landed_matches(payloads, keys).select(*VERSION_KEY), VERSION_KEY, "left_anti")
     first = latest_per_key(fresh, VERSION_KEY, [parse_utc("fetched_at").asc_nulls_last(), F.col("request_url").asc(),
                                                 F.col("request_params").asc(), F.col("fetch_run_id").asc_nulls_last()])
     rows = first.select("fetch_run_id", *VERSION_KEY[:4], "request_url", "request_params", "response_json",
@@ -62,7 +73,7 @@ def new_payload_versions(responses: DataFrame, payloads: DataFrame) -> DataFrame
 def batch_observations(responses: DataFrame, all_payloads: DataFrame, observations: DataFrame) -> DataFrame:
     """One fetch observation per batch row (repeats included)."""
     hashed = with_content_hash(responses).select(*VERSION_KEY, "fetch_run_id", "fetched_at")
-    ids = all_payloads.select(*VERSION_KEY, "payload_id")
+    ids = landed_matches(all_payloads, hashed.select(*VERSION_KEY).distinct())
     obs = hashed.join(ids, VERSION_KEY, "inner").select(
         "payload_id", "fetch_run_id", F.col("fetched_at").alias("observed_at"), F.lit("fetch").alias("origin"))
     return _next_ids(obs, observations.select(F.col("observation_id").alias("m")), "observation_id") \

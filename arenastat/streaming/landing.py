@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.sources.files import exists
-from arenastat.sources.landing import VERSION_KEY, with_content_hash
+from arenastat.sources.landing import VERSION_KEY, landed_matches, with_content_hash
 from arenastat.streaming.sources import static_table, table_stream
 
 
@@ -35,12 +35,13 @@ def land_batch(batch: DataFrame, batch_id: int, payloads: DataFrame, out_dir: st
     known = payloads.select(*VERSION_KEY, "payload_id").unionByName(earlier.select(*VERSION_KEY, "payload_id"))
     counts = hashed.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("responses"))
     counts.write.mode("overwrite").parquet(os.path.join(out_dir, "responses", f"batch_id={batch_id}"))
-    fresh = counts.select(*VERSION_KEY).join(known.select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    fresh = counts.select(*VERSION_KEY).join(landed_matches(known, counts).select(*VERSION_KEY), VERSION_KEY,
+                                             "left_anti")
     base = known.agg(F.max("payload_id")).first()[0] or 0
     versions = fresh.withColumn("payload_id", F.lit(int(base) + 1) + F.monotonically_increasing_id())
     vpath = os.path.join(out_dir, "versions", f"batch_id={batch_id}")
     versions.write.mode("overwrite").parquet(vpath)
-    ids = known.unionByName(spark.read.parquet(vpath).select(*VERSION_KEY, "payload_id"))
+    ids = landed_matches(known.unionByName(spark.read.parquet(vpath).select(*VERSION_KEY, "payload_id")), counts)
     obs = hashed.join(ids, VERSION_KEY, "inner").select(
         "payload_id", "fetch_run_id", F.col("fetched_at").alias("observed_at"), F.lit("fetch").alias("origin"))
     obs.write.mode("overwrite").parquet(os.path.join(out_dir, "observations", f"batch_id={batch_id}"))
