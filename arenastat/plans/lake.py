@@ -17,13 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.plans import catalog, gold, players, serve, silver, staging
-from arenastat.session import apply_required_conf, materialize
+from arenastat.session import apply_required_conf, materialize, release_materialized
 from arenastat.sources.tables import read_table
 
 _LAKES: dict[tuple[str, str], "Lake"] = {}
 _LOCK = threading.Lock()
 
 
+def close_lakes(spark: SparkSession) -> int:
+    """Forget this application's lakes and delete the intermediate tables
+    they wrote; returns the number of tables removed."""
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        for key in [k for k in _LAKES if k[0] == app]:
+            del _LAKES[key]
+    return release_materialized(spark)
+
+
 def open_lake(spark: SparkSession, folder: str) -> "Lake":
     """The lake of ``folder`` for this session (built once, then reused)."""
     key = (spark.sparkContext.applicationId, folder)

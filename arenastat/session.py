@@ -63,6 +63,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+_WRITTEN: dict[str, list[str]] = {}
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and
     read it back.
@@ -75,9 +78,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     base = ensure_checkpoint_dir(spark)
     path = os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    _WRITTEN.setdefault(spark.sparkContext.applicationId, []).append(path)
     return spark.read.parquet(path)
 
 
+def release_materialized(spark: SparkSession) -> int:
+    """Delete the intermediate tables ``materialize`` wrote in this
+    application (and nothing else); return how many were removed."""
+    from arenastat.sources.files import delete_tree
+
+    paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
+    for path in paths:
+        delete_tree(spark, path)
+    return len(paths)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -67,3 +67,10 @@ def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
         out.write(bytearray(data))
     finally:
         out.close()
+
+
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote itself in the same run."""
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

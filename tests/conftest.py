@@ -10,6 +10,7 @@ import os
 
 import pytest
 
+from arenastat.plans.lake import close_lakes
 from arenastat.session import local_session
 
 
@@ -17,6 +18,7 @@ from arenastat.session import local_session
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app_name="arenastat-tests")
     yield session
+    close_lakes(session)
     session.stop()
 
 

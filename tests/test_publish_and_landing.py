@@ -111,3 +111,16 @@ def test_purge_and_migration_writers(spark, small):
     merged = spark.read.parquet(os.path.join(out2, "match_docs.parquet"))
     assert merged.count() == docs.count() + added
     assert merged.join(docs, ["match_id", "json", "source", "fetched_at"], "left_semi").count() == docs.count()
+
+
+def test_release_removes_only_own_tables(spark, small):
+    from arenastat.plans.lake import close_lakes
+    from arenastat.session import materialize
+
+    keep = tempfile.mkdtemp(prefix="arenastat-keep-")
+    df = materialize(spark.range(3), "probe")
+    path = df.inputFiles()[0].split("/part-")[0].replace("file:", "")
+    assert os.path.isdir(path)
+    close_lakes(spark)
+    assert not os.path.exists(path) and os.path.isdir(keep)
+    assert open_lake(spark, small).gold_meta.count() == 1  # lakes reopen on demand
