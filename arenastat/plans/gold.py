@@ -92,7 +92,8 @@ def gold_champion_stats(em: DataFrame) -> DataFrame:
     p = F.col("player")
 
     def total(c: Column) -> Column:
-        return F.sum(F.coalesce(c, F.lit(0))).cast("bigint")
+        # try_sum: a counter overflowing 64 bits reads NULL instead of failing the job.
+        return F.try_sum(F.coalesce(c, F.lit(0)).cast("bigint"))
 
     return eligible_players(em).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("games"),
@@ -102,7 +103,8 @@ def gold_champion_stats(em: DataFrame) -> DataFrame:
         total(p["assists"]).alias("assists"),
         total(p["goldEarned"]).alias("gold"),
         total(p["totalDamageDealtToChampions"]).alias("damage"),
-        total(F.coalesce(p["totalMinionsKilled"], F.lit(0)) + F.coalesce(p["neutralMinionsKilled"], F.lit(0))).alias("cs"),
+        total(F.try_add(F.coalesce(p["totalMinionsKilled"], F.lit(0)), F.coalesce(p["neutralMinionsKilled"], F.lit(0))))
+        .alias("cs"),
     )
 
 

@@ -116,7 +116,7 @@ def champion_detail(stats: DataFrame, patch_totals: DataFrame, bans: DataFrame,
         rate(F.coalesce(F.col("_bans"), F.lit(0))).alias("ban_rate"),
         r1(_per_game("kills")).alias("kills"), r1(_per_game("deaths")).alias("deaths"),
         r1(_per_game("assists")).alias("assists"),
-        r2((F.col("kills") + F.col("assists")) / F.greatest(F.lit(1), F.col("deaths"))).alias("kda_ratio"),
+        r2(F.try_add(F.col("kills"), F.col("assists")) / F.greatest(F.lit(1), F.col("deaths"))).alias("kda_ratio"),
         rnd(_per_game("gold")).cast("bigint").alias("avg_gold"),
         rnd(_per_game("damage")).cast("bigint").alias("avg_damage"),
         r1(_per_game("cs")).alias("avg_cs"),

@@ -9,7 +9,7 @@ not times, address frames, events, styles and selections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 M_KEY = ["source", "match_id"]
@@ -18,6 +18,15 @@ P_KEY = ["source", "match_id", "participant_id"]
 CANONICAL_ROLES = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")
 
 
+# Epoch milliseconds beyond this magnitude (about the year 5000) are not
+# times; they read as NULL instead of overflowing the timestamp conversion.
+MAX_EPOCH_MS = 10**14
+
+
+def epoch_ms(col: Column) -> Column:
+    return F.when(F.abs(col) < F.lit(MAX_EPOCH_MS), F.timestamp_millis(col))
+
+
 def silver_matches(valid: DataFrame) -> DataFrame:
     info = F.col("doc.info")
     duration = info["gameDuration"]
@@ -32,8 +41,8 @@ def silver_matches(valid: DataFrame) -> DataFrame:
         duration.alias("duration_source"),
         info["endOfGameResult"].alias("end_of_game_result"),
         F.regexp_extract(info["gameVersion"], r"^(\d+\.\d+)", 1).alias("patch"),
-        F.timestamp_millis(info["gameStartTimestamp"]).alias("started_at"),
-        F.timestamp_millis(info["gameEndTimestamp"]).alias("ended_at"),
+        epoch_ms(info["gameStartTimestamp"]).alias("started_at"),
+        epoch_ms(info["gameEndTimestamp"]).alias("ended_at"),
         F.when(info["gameEndTimestamp"].isNotNull(), duration.cast("double"))
         .otherwise(duration.cast("double") / F.lit(1000.0)).alias("duration_seconds"),
     )

@@ -52,7 +52,7 @@ def _fold(batch: DataFrame, batch_id: int, out_dir: str) -> None:
                           F.col("c.role").alias("role")).agg(
         F.sum("sign").cast("bigint").alias("games"),
         F.sum(F.col("sign") * F.col("c.won").cast("int")).cast("bigint").alias("wins"),
-        *[F.sum(F.col("sign") * F.col(f"c.{m}")).cast("bigint").alias(m) for m in MEASURES])
+        *[F.try_sum(F.try_multiply(F.col("sign").cast("bigint"), F.col(f"c.{m}"))).alias(m) for m in MEASURES])
     deltas.write.mode("overwrite").parquet(os.path.join(out_dir, "deltas", f"batch_id={batch_id}"))
 
 
@@ -71,5 +71,5 @@ def cohort_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     deltas = spark.read.parquet(os.path.join(out_dir, "deltas"))
     totals = deltas.groupBy(*COHORT).agg(
         F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins"),
-        *[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+        *[F.try_sum(m).alias(m) for m in MEASURES])
     return totals.filter(F.col("games") != 0)

@@ -47,7 +47,7 @@ def _contribution(q, patch):
         patch.alias("patch"), q["champion_id"].alias("champion_id"), q["role"].alias("role"), q["won"].alias("won"),
         measure("kills").alias("kills"), measure("deaths").alias("deaths"), measure("assists").alias("assists"),
         measure("goldEarned").alias("gold"), measure("totalDamageDealtToChampions").alias("damage"),
-        (measure("totalMinionsKilled") + measure("neutralMinionsKilled")).alias("cs"))
+        F.try_add(measure("totalMinionsKilled"), measure("neutralMinionsKilled")).alias("cs"))
 
 
 def typed_match_arrivals(cands: DataFrame) -> DataFrame:
