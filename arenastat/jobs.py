@@ -230,8 +230,9 @@ def top_runes(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     return serve.top_runes(open_lake(spark, folder).served("gold_rune_sets"), k)
 
 
-def find_entity(spark: SparkSession, folder: str, q: str = "kalux") -> DataFrame:
-    """The champion whose key or name equals ``q`` ignoring ASCII case."""
+def find_entity(spark: SparkSession, folder: str, q: str | None = None) -> DataFrame:
+    """The champion whose key or name equals ``q`` ignoring ASCII case
+    (default: the lowest-id champion's key, upper-cased)."""
     return serve.find_entity(open_lake(spark, folder).served("gold_display_catalog"), q)
 
 

@@ -166,8 +166,15 @@ def top_runes(rune_sets: DataFrame, k: int = 3) -> DataFrame:
                       pct(F.col("wins") / F.col("games")).alias("win_rate"))
 
 
-def find_entity(display: DataFrame, q: str) -> DataFrame:
-    """The champion whose key or name equals ``q`` ignoring ASCII case."""
+def find_entity(display: DataFrame, q: str | None = None) -> DataFrame:
+    """The champion whose key or name equals ``q`` ignoring ASCII case (the
+    lowest id wins).  Without ``q``, the lowest-id champion's key in ASCII
+    upper case is looked up (one value is read for it)."""
+    if q is None:
+        first = display.orderBy("champion_id").select("key").first()
+        if first is None:
+            return display.limit(0)
+        q = (first["key"] or "").translate(str.maketrans(ASCII_LOWER, ASCII_UPPER))
     needle = ascii_lower(F.lit(q))
     hits = display.filter((ascii_lower(F.col("key")) == needle) | (ascii_lower(F.col("name")) == needle))
     return hits.orderBy("champion_id").limit(1)

@@ -86,6 +86,7 @@ def test_search_and_find(spark):
     assert serve.search_entities(display, "NAME0_").count() == 10
     assert serve.find_entity(display, "nAmE03").first().champion_id == 3
     assert serve.find_entity(display, "k11").first().champion_id == 11
+    assert serve.find_entity(display).first().champion_id == 0  # default: "K0" looked up as typed
 
 
 def test_tier_badges(spark):
