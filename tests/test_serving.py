@@ -108,3 +108,16 @@ def test_cohort_patch_trend(gold):
     assert ("riot", 103, "MIDDLE") not in rows  # only on the previous patch
     d = rows[("demo", 3, "JUNGLE")]
     assert (d.latest_patch, d.previous_patch, d.win_rate) == ("16.10", None, 40.0)
+
+
+def test_matchups_hide_low_samples_and_best_worst_overlap(spark):
+    rows = [("riot", "16.9", 1, "TOP", 2, 5, 3), ("riot", "16.9", 1, "TOP", 3, 2, 1),
+            ("riot", "16.9", 1, "TOP", 4, 4, 1)]
+    matchups = spark.createDataFrame(rows, "source string, patch string, champion_id bigint, role string, "
+                                           "opponent_id bigint, games bigint, wins bigint")
+    display = spark.createDataFrame([(i, f"K{i}", f"N{i}", "", "[]") for i in (1, 2, 3, 4)],
+                                    "champion_id bigint, key string, name string, title string, tags string")
+    detail = serve.detail_matchups(matchups, display)
+    assert {r.opponent_id for r in detail.collect()} == {2, 4}  # 2 games: hidden
+    sides = {(r.side, r.position): r.opponent_id for r in serve.best_worst_matchups(detail).collect()}
+    assert sides == {("best", 1): 2, ("best", 2): 4, ("worst", 1): 4, ("worst", 2): 2}
