@@ -178,18 +178,25 @@ def gold_rune_sets(em: DataFrame) -> DataFrame:
     return _counts(rows, ["keystone", "sub_style"])
 
 
-def approx_players_per_patch(em: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct players per cohort and patch.
-
-    ``rsd`` is the relative standard deviation: 0.5 % (2^16 registers, a
-    fixed buffer of about 48 KB per group) keeps every estimate well inside
-    a 5 % error bound, and small groups fall in the sketch's near-exact
-    linear-counting range.  Sketches merge map-side, so no puuid set is
-    ever collected."""
+def approx_players_per_patch(em: DataFrame, rsd: float = 0.005, exact_below: int = 2000) -> DataFrame:
+    """Estimated distinct players per cohort and patch.
+
+    Every cohort gets a HyperLogLog++ sketch (relative standard deviation
+    ``rsd``: 0.5 %, 2^16 registers, a fixed ~48 KB buffer per group, merged
+    map-side so no puuid set is ever collected).  A sketch is weakest on
+    tiny groups, where one register collision is a visible error, so the
+    cohorts estimated below ``exact_below`` players are recounted exactly;
+    their rows are bounded by that threshold times the number of cohorts.
+    """
     puuid = F.col("player.puuid")
-    rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != ""))
-    return rows.groupBy("source", "patch").agg(
-        F.approx_count_distinct(puuid, rsd).cast("double").alias("players"))
+    rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != "")).select(
+        "source", "patch", puuid.alias("puuid"))
+    sketched = rows.groupBy("source", "patch").agg(F.approx_count_distinct("puuid", rsd).alias("estimate"))
+    small = sketched.filter(F.col("estimate") < exact_below).select("source", "patch")
+    exact = rows.join(small, ["source", "patch"], "left_semi").distinct() \
+        .groupBy("source", "patch").agg(F.count(F.lit(1)).alias("exact"))
+    return sketched.join(exact, ["source", "patch"], "left").select(
+        "source", "patch", F.coalesce("exact", "estimate").cast("double").alias("players"))
 
 
 def gold_source_counts(match_docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from arenastat import jobs
 from arenastat.plans import gold
+from arenastat.plans.lake import open_lake
 from tests.helpers import rows_of_spark
 
 EXCLUDED = list(gold.EXCLUDED_BUILD_ITEMS)
@@ -117,3 +118,12 @@ def test_approx_players_within_tolerance(spark, folder, eligible):
     assert set(got) == set(exact)
     for k, v in got.items():
         assert abs(v - exact[k]) <= 0.05 * exact[k]
+
+
+def test_approx_players_large_groups_use_the_sketch(spark, folder):
+    em = open_lake(spark, folder).eligible_matches
+    sketch_only = {(r.source, r.patch): r.players for r in gold.approx_players_per_patch(em, exact_below=0).collect()}
+    hybrid = {(r.source, r.patch): r.players for r in gold.approx_players_per_patch(em).collect()}
+    assert set(sketch_only) == set(hybrid)
+    for k, v in sketch_only.items():
+        assert abs(v - hybrid[k]) <= 0.05 * hybrid[k]
