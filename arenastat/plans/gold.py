@@ -178,15 +178,16 @@ def gold_rune_sets(em: DataFrame) -> DataFrame:
     return _counts(rows, ["keystone", "sub_style"])
 
 
-def approx_players_per_patch(em: DataFrame, rsd: float = 0.005, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct players per cohort and patch.
+def approx_players_per_patch(em: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+    """Estimated distinct players per cohort and patch, within 5 %.
 
     Every cohort gets a HyperLogLog++ sketch (relative standard deviation
-    ``rsd``: 0.5 %, 2^16 registers, a fixed ~48 KB buffer per group, merged
-    map-side so no puuid set is ever collected).  A sketch is weakest on
-    tiny groups, where one register collision is a visible error, so the
-    cohorts estimated below ``exact_below`` players are recounted exactly;
-    their rows are bounded by that threshold times the number of cohorts.
+    ``rsd`` = 1 %, 2^14 registers, a fixed ~12 KB buffer per group, merged
+    map-side so no puuid set is ever collected); 5 % is then five standard
+    deviations.  A sketch is weakest on tiny groups, where one register
+    collision is a visible error, so the cohorts estimated below
+    ``exact_below`` players are recounted exactly; their rows are bounded by
+    that threshold times the number of cohorts.
     """
     puuid = F.col("player.puuid")
     rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != "")).select(
