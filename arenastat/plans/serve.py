@@ -224,6 +224,18 @@ def resolve_cohort(patch_totals: DataFrame, source: str | None = None, patch: st
         "source", "patch", F.when(F.col("_has"), "ok").otherwise("empty").alias("status"))
 
 
+def switch_cohort(patch_totals: DataFrame, source: str, current_patch: str | None) -> DataFrame:
+    """Cohort after switching to ``source``: the current patch is kept when
+    the new source has matches for it, otherwise the source's latest patch
+    is taken (one row: source, patch, status)."""
+    if current_patch:
+        has = patch_totals.filter((F.col("source") == source) & (F.col("patch") == current_patch)
+                                  & (F.col("matches") > 0)).count() > 0
+        if has:
+            return resolve_cohort(patch_totals, source, current_patch)
+    return resolve_cohort(patch_totals, source, None)
+
+
 def filter_table(table: DataFrame, role: str = "ALL", q: str = "") -> DataFrame:
     rows = table if role == "ALL" else table.filter(F.col("role") == role)
     term = (q or "").strip()

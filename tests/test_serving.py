@@ -65,6 +65,14 @@ def test_meta_and_resolve(spark, gold):
     assert (r.source, r.patch, r.status) == (None, None, "invalid")
 
 
+def test_switch_cohort_keeps_patch_when_present(gold):
+    totals = gold[0]
+    kept = serve.switch_cohort(totals, "riot", "16.9").first()
+    assert (kept.source, kept.patch, kept.status) == ("riot", "16.9", "ok")
+    moved = serve.switch_cohort(totals, "demo", "16.9").first()
+    assert (moved.source, moved.patch, moved.status) == ("demo", "16.10", "ok")
+
+
 def test_top_builds_pool_and_winrate(spark):
     rows = [("riot", "16.9", 1, "TOP", f"[{1000 + i}]", 100 - i, (100 - i) // 2) for i in range(40)]
     rows.append(("riot", "16.9", 1, "TOP", "[9999]", 50, 50))  # 41st most popular, 100% wins
