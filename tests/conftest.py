@@ -18,8 +18,9 @@ from arenastat.session import local_session
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app_name="arenastat-tests")
     yield session
-    close_lakes(session)
-    session.stop()
+    if session.sparkContext._jsc is not None:
+        close_lakes(session)
+        session.stop()
 
 
 @pytest.fixture(scope="session")
