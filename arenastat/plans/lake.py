@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.plans import catalog, gold, players, serve, silver, staging
-from arenastat.session import apply_required_conf, materialize, release_materialized
+from arenastat.session import apply_required_conf, materialize, materialize_bucketed, release_materialized
 from arenastat.sources.tables import read_table
 
 _LAKES: dict[tuple[str, str], "Lake"] = {}
@@ -79,14 +79,21 @@ class Lake:
                  for kind, (k, d) in self.KINDS.items()]
         return staging.winners(parts[0].unionByName(parts[1]))
 
+    # Match and timeline documents are bucketed the same way by match, so
+    # every join between them (pending timelines, valid timelines, event
+    # participants) runs without a shuffle.
+    DOC_KEYS = ["source", "match_id"]
+
     @cached_property
     def match_documents(self) -> DataFrame:
         """Current match documents, typed and checked, written once."""
-        return materialize(staging.parse_matches(self._current("match")), "match-documents")
+        return materialize_bucketed(staging.parse_matches(self._current("match")), "match-documents",
+                                    self.DOC_KEYS)
 
     @cached_property
     def timeline_documents(self) -> DataFrame:
-        return materialize(staging.parse_timelines(self._current("timeline")), "timeline-documents")
+        return materialize_bucketed(staging.parse_timelines(self._current("timeline")), "timeline-documents",
+                                    self.DOC_KEYS)
 
     STAGED = ("match_documents", "timeline_documents", "static_records", "player_records")
 
@@ -111,7 +118,7 @@ class Lake:
 
     @property
     def valid_timeline_documents(self) -> DataFrame:
-        return staging.valid_timelines(self.timeline_documents, self.pending_timeline_ids)
+        return staging.valid_timelines(self.timeline_documents, self.valid_match_documents)
 
     @property
     def eligible_matches(self) -> DataFrame:
@@ -128,7 +135,7 @@ class Lake:
 
     @property
     def event_participants(self) -> DataFrame:
-        return silver.event_participants(self.silver("event_links"), self.silver("silver_participants"))
+        return silver.event_participants(self.valid_timeline_documents, self.valid_match_documents)
 
     # --- static catalogs ----------------------------------------------------
 

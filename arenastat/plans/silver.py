@@ -260,24 +260,43 @@ def typed_events(timelines: DataFrame) -> DataFrame:
     )
 
 
-def event_links(timelines: DataFrame) -> DataFrame:
-    """Actor, killer, victim and each assistant of every event, in one pass
-    over the events (one explode instead of four scans)."""
-    e = F.col("event")
+LINK_TYPE = "array<struct<participant_id:bigint,relationship:string>>"
+
 
+def _links(e: Column) -> Column:
+    """Actor, killer, victim and each assistant of an event, as an array."""
     def link(col, rel):
         return F.struct(col.alias("participant_id"), F.lit(rel).alias("relationship"))
 
-    links = F.concat(
+    return F.concat(
         F.array(link(e["participantId"], "actor"), link(e["killerId"], "killer"), link(e["victimId"], "victim")),
         F.coalesce(F.transform(e["assistingParticipantIds"], lambda a: link(a, "assistant")),
-                   F.array().cast("array<struct<participant_id:bigint,relationship:string>>")),
+                   F.array().cast(LINK_TYPE)),
     )
-    return events_exploded(timelines).select(*E_KEY, F.explode(links).alias("l")) \
+
+
+def event_links(timelines: DataFrame) -> DataFrame:
+    """Actor, killer, victim and each assistant of every event, in one pass
+    over the events (one explode instead of four scans)."""
+    return events_exploded(timelines).select(*E_KEY, F.explode(_links(F.col("event"))).alias("l")) \
         .select(*E_KEY, "l.participant_id", "l.relationship")
 
 
-def event_participants(links: DataFrame, participants: DataFrame) -> DataFrame:
-    known = participants.select("source", "match_id", "participant_id")
-    return links.join(known, ["source", "match_id", "participant_id"], "left_semi").distinct() \
-        .select(*E_KEY, "participant_id", "relationship")
+def event_participants(timelines: DataFrame, matches: DataFrame) -> DataFrame:
+    """Distinct links between events and real participants of the match.
+
+    Each valid timeline is joined to its valid match's participant ids on
+    the match key (both tables are bucketed by it, so no shuffle); links are
+    then filtered and de-duplicated within their own event, row-locally."""
+    ids = matches.select("source", "match_id",
+                         F.transform("doc.info.participants", lambda p: p["participantId"]).alias("_pids"))
+    docs = timelines.join(ids, ["source", "match_id"], "inner")
+    events = docs.select("source", "match_id", "_pids", F.posexplode("doc.info.frames").alias("frame_index", "frame")) \
+        .select("source", "match_id", "_pids", F.col("frame_index").cast("int").alias("frame_index"),
+                F.posexplode("frame.events").alias("event_index", "event"))
+    real = F.array_distinct(F.filter(_links(F.col("event")),
+                                     lambda l: F.coalesce(F.array_contains(F.col("_pids"), l["participant_id"]),
+                                                          F.lit(False))))
+    return events.select("source", "match_id", "frame_index", F.col("event_index").cast("int").alias("event_index"),
+                         F.explode(real).alias("l")) \
+        .select(*E_KEY, "l.participant_id", "l.relationship")

@@ -82,11 +82,40 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+_TABLES: dict[str, list[str]] = {}
+
+
+def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Write ``df`` once as a Parquet table bucketed and sorted by ``keys``
+    under the shared checkpoint folder, and read it back as a table.
+
+    Two tables bucketed the same way on the same keys join on those keys
+    without a shuffle (and filters and projections keep the bucketing), so
+    documents that are always joined by match can be co-located once here.
+    The bucket count defaults to ``spark.sql.shuffle.partitions``; each
+    bucket is written by one task, one file per bucket.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = ensure_checkpoint_dir(spark)
+    token = uuid.uuid4().hex
+    path = os.path.join(base, "tables", f"{name}-{token}")
+    table = f"arenastat_{name.replace('-', '_')}_{token}"
+    df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys) \
+        .option("path", path).format("parquet").saveAsTable(table)
+    app = spark.sparkContext.applicationId
+    _WRITTEN.setdefault(app, []).append(path)
+    _TABLES.setdefault(app, []).append(table)
+    return spark.table(table)
+
+
 def release_materialized(spark: SparkSession) -> int:
     """Delete the intermediate tables ``materialize`` wrote in this
     application (and nothing else); return how many were removed."""
     from arenastat.sources.files import delete_tree
 
+    for table in _TABLES.pop(spark.sparkContext.applicationId, []):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
     paths = _WRITTEN.pop(spark.sparkContext.applicationId, [])
     for path in paths:
         delete_tree(spark, path)

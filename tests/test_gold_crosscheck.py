@@ -127,3 +127,11 @@ def test_approx_players_large_groups_use_the_sketch(spark, folder):
     assert set(sketch_only) == set(hybrid)
     for k, v in sketch_only.items():
         assert abs(v - hybrid[k]) <= 0.05 * hybrid[k]
+
+
+def test_event_participants_match_join_formulation(spark, folder):
+    links = jobs.event_links(spark, folder)
+    known = jobs.silver_participants(spark, folder).select("source", "match_id", "participant_id")
+    want = links.join(known, ["source", "match_id", "participant_id"], "left_semi").distinct()
+    got = jobs.event_participants(spark, folder)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
