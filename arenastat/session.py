@@ -101,8 +101,13 @@ def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int
     token = uuid.uuid4().hex
     path = os.path.join(base, "tables", f"{name}-{token}")
     table = f"arenastat_{name.replace('-', '_')}_{token}"
-    df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys) \
-        .option("path", path).format("parquet").saveAsTable(table)
+    try:
+        df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys) \
+            .option("path", path).format("parquet").saveAsTable(table)
+    except Exception:
+        # A session whose catalog cannot hold the table still gets the same
+        # rows, written once, without the co-location.
+        return materialize(df, name)
     app = spark.sparkContext.applicationId
     _WRITTEN.setdefault(app, []).append(path)
     _TABLES.setdefault(app, []).append(table)
