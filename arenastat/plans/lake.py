@@ -256,7 +256,7 @@ class Lake:
 
     @property
     def quarantine_payload_shape(self) -> DataFrame:
-        return staging.quarantine_payload_shape(self.payload_bodies, self.transform_inputs, players.ROOT_CONTAINER)
+        return staging.quarantine_payload_shape(self.payload_bodies, self.transform_inputs, staging.ROOT_CONTAINER)
 
     @property
     def quarantine_records(self) -> DataFrame:

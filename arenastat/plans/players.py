@@ -150,11 +150,3 @@ def quarantine_records(static: DataFrame, players: DataFrame) -> DataFrame:
     no_identity = rows(rank_records(players).filter(~F.col("attributable")), "$[*].puuid", "missing_player_identity",
                        "Cannot attribute rank record without PUUID")
     return bad_static.unionByName(bad_player).unionByName(no_identity)
-
-
-ROOT_CONTAINER = {
-    "data_object": ("ddragon.champion-summary", "ddragon.champion-detail", "ddragon.items", "ddragon.summoner-spells"),
-    "array": ("ddragon.runes", "league-v4.entries", "league-exp-v4.entries", "champion-mastery-v4.masteries",
-              "riot-static.queues", "riot-static.maps"),
-    "object": ("account-v1.account", "summoner-v4.summoner", "league-v4.apex-league", "lol-challenges-v1.player-data"),
-}
