@@ -127,6 +127,20 @@ def release_materialized(spark: SparkSession) -> int:
     return len(paths)
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed stream state grows with the number of keys (one entry per
+    match); keep it in RocksDB on local disk instead of the JVM heap unless
+    the session already names a state store provider.  It applies to new
+    checkpoints; an existing checkpoint keeps the provider it started with."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(key, default) == default:
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
 _SHIPPED: set[str] = set()
 
 

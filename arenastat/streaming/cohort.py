@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arenastat.streaming.documents import CONTRIBUTION, candidate_stream, typed_match_arrivals
-from arenastat.session import ship_package
+from arenastat.session import prefer_rocksdb_state, ship_package
 from arenastat.streaming.state import best_of, clean
 
 STATE = "observed_us long, priority int, payload_id long, input_id string, contrib string"
@@ -59,6 +59,7 @@ def _fold(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_cohort_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None):
     ship_package(spark)
+    prefer_rocksdb_state(spark)
     arrivals = typed_match_arrivals(candidate_stream(spark, folder, "match", max_files_per_trigger))
     changes = arrivals.groupBy("source", "match_id").applyInPandasWithState(
         _update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)

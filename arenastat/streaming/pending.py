@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from arenastat.streaming.documents import candidate_stream, typed_match_arrivals, typed_timeline_arrivals
-from arenastat.session import ship_package
+from arenastat.session import prefer_rocksdb_state, ship_package
 from arenastat.streaming.state import best_of, clean
 
 STATE = ("m_observed_us long, m_priority int, m_payload_id long, m_input_id string, m_ok boolean, "
@@ -58,6 +58,7 @@ def _log(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 def start_pending_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None):
     ship_package(spark)
+    prefer_rocksdb_state(spark)
     matches = typed_match_arrivals(candidate_stream(spark, folder, "match", max_files_per_trigger)) \
         .drop("contrib").withColumn("kind", F.lit("match"))
     timelines = typed_timeline_arrivals(candidate_stream(spark, folder, "timeline", max_files_per_trigger)) \
