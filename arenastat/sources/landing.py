@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.functions.times import parse_utc
-from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok
 from arenastat.operators.ranking import latest_per_key
 from arenastat.session import materialize
 from arenastat.sources.files import exists, list_names, write_text_atomic
@@ -153,20 +152,27 @@ def champion_summary_choice(payloads: DataFrame) -> DataFrame:
 
 
 def upsert_champion_cache(cache: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Replace cache rows by champion id from the newest English summary."""
-    from pyspark.sql import types as T
-    rec = T.StructType([T.StructField("key", T.StringType()), T.StructField("name", T.StringType()),
-                        T.StructField("title", T.StringType()), T.StructField("tags", T.ArrayType(T.StringType()))])
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(T.StructType([T.StructField("data", T.MapType(T.StringType(), rec))]))),
-        T.StructField("z", T.LongType()), T.StructField("_corrupt", T.StringType())])
+    """Replace cache rows by champion id from the newest English summary.
+
+    Only the chosen payload is read.  Its ``$.data`` must be an object (else
+    the cache is returned unchanged); each record whose ``key`` field is
+    integer text gives a row, with ``tags`` kept as the record's own JSON
+    list text (source order; ``[]`` when it is not a list)."""
+    from arenastat.plans.catalog import data_members
+
     chosen = champion_summary_choice(payloads)
-    parsed = F.from_json(F.concat(F.lit('{"d":['), F.col("response_json"), F.lit('],"z":0}')), schema, JSON_OPTIONS)
-    data = F.when(frame_ok(parsed), F.try_element_at(parsed["d"], F.lit(1))["data"])
-    fresh = chosen.select(F.explode(data).alias("data_key", "r")).filter(F.col("r.key").rlike(r"^-?[0-9]+$")) \
-        .select(F.col("r.key").try_cast("bigint").alias("champion_id"), F.col("data_key").alias("key"),
-                F.col("r.name").alias("name"), F.coalesce(F.col("r.title"), F.lit("")).alias("title"),
-                F.to_json(F.coalesce(F.col("r.tags"), F.array().cast("array<string>"))).alias("tags")) \
+    records = chosen.select(F.explode(data_members(F.col("response_json"))).alias("data_key", "record"))
+
+    def field(name: str):
+        return F.get_json_object(F.col("record"), f"$.{name}")
+
+    fresh = records.select(field("key").alias("_key"), "data_key", field("name").alias("name"),
+                           field("title").alias("title"), field("tags").alias("tags")) \
+        .filter(F.col("_key").rlike(r"^-?[0-9]+$")) \
+        .select(F.col("_key").try_cast("bigint").alias("champion_id"), F.col("data_key").alias("key"), "name",
+                F.coalesce(F.col("title"), F.lit("")).alias("title"),
+                F.when(F.from_json(F.col("tags"), "array<string>").isNotNull(), F.col("tags"))
+                .otherwise(F.lit("[]")).alias("tags")) \
         .filter(F.col("champion_id").isNotNull())
     fresh = latest_per_key(fresh, ["champion_id"], [F.col("key").asc()])
     kept = cache.join(fresh.select("champion_id"), "champion_id", "left_anti")

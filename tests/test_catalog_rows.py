@@ -27,7 +27,8 @@ def style(sid: int, runes: list[int]) -> dict:
 def static(pid, dataset, version, locale, body, fetched="2026-01-10T00:00:00Z"):
     return {"payload_id": pid, "fetch_run_id": None, "source": "ddragon", "dataset": dataset,
             "routing_value": version, "natural_key": f"{version}:{locale}", "request_url": "u",
-            "request_params": "{}", "response_json": json.dumps(body), "content_sha256": "x", "fetched_at": fetched}
+            "request_params": "{}", "response_json": body if isinstance(body, str) else json.dumps(body),
+            "content_sha256": "x", "fetched_at": fetched}
 
 
 def obs(oid, pid, at):
@@ -95,3 +96,37 @@ def test_search_escapes_backslash(spark, folder):
     display = jobs.gold_display_catalog(spark, folder)
     assert serve.search_entities(display, "a\\").count() == 0
     assert serve.search_entities(display, "H_I").count() == 1
+
+
+def _cache_folder(small, newest_body):
+    summary = "ddragon.champion-summary"
+    rows = {
+        "payloads": [
+            static(1, summary, "16.9.1", "en_US", {"data": {"Old": champ("Old", 1, "Old", ["Tank"])}}),
+            static(2, summary, "16.10.1", "en_US", newest_body),
+            static(3, summary, "16.10.1", "fr_FR", {"data": {"Fr": champ("Fr", 9, "Fr", [])}}),
+        ],
+        "champion_cache": [
+            {"champion_id": 1, "key": "Cached1", "name": "C1", "title": "", "tags": "[]"},
+            {"champion_id": 2, "key": "Cached2", "name": "C2", "title": "t", "tags": "[\"Mage\"]"},
+        ],
+    }
+    return write_folder(tempfile.mkdtemp(prefix="arenastat-cache-"), small, rows)
+
+
+def test_cache_upsert_from_newest_english_summary(spark, small):
+    body = {"data": {"Two": {"id": "Two", "key": "2", "name": "Two", "tags": ["Fighter", "Mage"]},
+                     "Odd": {"id": "Odd", "key": "3", "name": "Odd", "tags": "Mage"},
+                     "NoKey": {"id": "NoKey", "key": "x", "name": "NoKey"}}}
+    folder = _cache_folder(small, body)
+    cache = {r.champion_id: r for r in jobs.upsert_champion_cache(spark, folder).collect()}
+    assert set(cache) == {1, 2, 3}  # 16.10.1 beats 16.9.1 numerically; "x" is not an id
+    assert (cache[2].key, cache[2].title, json.loads(cache[2].tags)) == ("Two", "", ["Fighter", "Mage"])
+    assert cache[1].key == "Cached1"  # not in the chosen summary: unchanged
+    assert json.loads(cache[3].tags) == []  # not a list
+
+
+def test_cache_unchanged_when_newest_does_not_parse(spark, small):
+    folder = _cache_folder(small, "not json")
+    cache = {r.champion_id: r.key for r in jobs.upsert_champion_cache(spark, folder).collect()}
+    assert cache == {1: "Cached1", 2: "Cached2"}
