@@ -64,13 +64,23 @@ def typed_schema(shape) -> T.DataType:
     return _LEAF_TYPES[shape]
 
 
+# Non-integral numbers are rounded through a double; beyond this magnitude a
+# double no longer tells 2^63 apart from the largest long, so such values
+# fail instead of saturating.
+_LONG_LIMIT = 9.2e18
+
+
 def to_long(s: Column) -> Column:
-    """Text of a JSON integer leaf -> BIGINT, NULL when it does not fit."""
+    """Text of a JSON integer leaf -> BIGINT, NULL when it does not fit.
+
+    Integer text casts exactly (overflow gives NULL); ``true``/``false`` give
+    1/0; other numbers round half to even."""
+    d = s.try_cast("double")
     return F.coalesce(
         s.try_cast("bigint"),
         F.when(s == "true", F.lit(1).cast("bigint")).when(s == "false", F.lit(0).cast("bigint")),
-        F.when(s.rlike(r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"),
-               F.bround(s.try_cast("double"), 0).try_cast("bigint")),
+        F.when(s.rlike(r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$") & (F.abs(d) < F.lit(_LONG_LIMIT)),
+               F.bround(d, 0).try_cast("bigint")),
     )
 
 

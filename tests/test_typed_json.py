@@ -31,6 +31,10 @@ CASES = [
     ('{"id":[1]}', False, None),
     ('{"id":{"a":1}}', False, None),
     ('{"id":99999999999999999999}', False, None),
+    ('{"id":9223372036854775807}', True, 9223372036854775807),
+    ('{"id":9223372036854775808}', False, None),
+    ('{"id":"9223372036854775808"}', False, None),
+    ('{"id":-9223372036854775808}', True, -9223372036854775808),
     ('{"items":"wrong"}', False, None),
     ('{"items":{"id":1}}', False, None),
     ('{"items":[{"id":"wrong"}]}', False, None),
