@@ -145,10 +145,8 @@ def champion_summary_choice(payloads: DataFrame) -> DataFrame:
     """The newest English champion summary payload (at most one row)."""
     cands = payloads.filter((F.col("dataset") == "ddragon.champion-summary") & (F.col("source") == "ddragon")
                             & F.col("natural_key").endswith(":en_US"))
-    cands = cands.withColumn("_grp", F.lit(1))
-    return latest_per_key(cands, ["_grp"], [_version_parts(F.col("routing_value")).desc(),
-                                            parse_utc("fetched_at").desc_nulls_last(), F.col("payload_id").desc()]) \
-        .drop("_grp")
+    return cands.orderBy(_version_parts(F.col("routing_value")).desc(), parse_utc("fetched_at").desc_nulls_last(),
+                         F.col("payload_id").desc()).limit(1)
 
 
 def upsert_champion_cache(cache: DataFrame, payloads: DataFrame) -> DataFrame:
