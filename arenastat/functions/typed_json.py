@@ -16,9 +16,10 @@ document invalid.  Everything is row-local: no UDF and no shuffle.
 Leaf rules.  Integers take JSON integers, numbers (rounded half to even),
 ``true``/``false`` (1/0) and text holding an integer; values beyond signed
 64 bits fail.  Booleans take ``true``/``false``.  Doubles take numbers.
-Strings take any scalar (a nested value is kept as its JSON text).  Because
-leaves are read as text, quoted numbers and quoted booleans are accepted
-like bare ones.
+Strings take any scalar (a nested value is kept as its JSON text).  Text
+leaves cannot tell a quoted value from a bare one, so documents on this
+path are also read as VARIANT to reject text where only numbers or booleans
+belong.
 """
 
 from __future__ import annotations
@@ -140,6 +141,35 @@ def misfit(c: Column, shape) -> Column:
     return c.isNotNull() & typed(c, shape).isNull()
 
 
+_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+
+
+def quoted_misfit(v: Column, shape) -> Column:
+    """TRUE when a leaf arrives as a JSON string its kind does not accept:
+    integer fields take only integer text, boolean and double fields take no
+    text at all.  ``v`` is the body as VARIANT, which keeps the JSON kind of
+    every value (text-leaf parsing cannot tell ``"7"`` from ``7``)."""
+    if _only_text(shape):
+        return F.lit(False)
+    if isinstance(shape, Obj):
+        parts = [quoted_misfit(F.try_variant_get(v, f"$.{k}", "variant"), sub)
+                 for k, sub in shape.items() if not _only_text(sub)]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out | p
+        return out
+    if isinstance(shape, Arr):
+        return F.coalesce(F.exists(F.try_variant_get(v, "$", "array<variant>"),
+                                   lambda x: quoted_misfit(x, shape.item)), F.lit(False))
+    if isinstance(shape, Map):
+        return F.coalesce(F.exists(F.map_values(F.try_variant_get(v, "$", "map<string,variant>")),
+                                   lambda x: quoted_misfit(x, shape.value)), F.lit(False))
+    is_text = F.schema_of_variant(v) == "STRING"
+    if shape == LONG:
+        return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT), F.lit(False))
+    return F.coalesce(is_text, F.lit(False))
+
+
 def read_text_leaves(raw: Column, shape) -> Column:
     """Parse ``raw`` once into ``struct<d: array<text shape>, z, _corrupt>``."""
     schema = T.StructType([
@@ -189,14 +219,16 @@ def strict_parse(raw: Column, shape) -> Column:
     """
     fast = read_typed(raw, shape)
     fast_doc = F.try_element_at(fast["d"], F.lit(1))
-    slow = typed_record(read_text_leaves(raw, shape), shape)
+    slow = typed_record(read_text_leaves(raw, shape), shape, quoted_misfit(F.try_parse_json(raw), shape))
     return F.when(frame_ok(fast), F.struct(fast_doc.alias("doc"), F.lit(True).alias("valid"))).otherwise(slow)
 
 
-def typed_record(parsed: Column, shape) -> Column:
+def typed_record(parsed: Column, shape, extra_misfit: Column | None = None) -> Column:
     """Second half of ``strict_parse`` over an already parsed column."""
     body = F.try_element_at(parsed["d"], F.lit(1))
     valid = frame_ok(parsed) & ~misfit(body, shape)
+    if extra_misfit is not None:
+        valid = valid & ~extra_misfit
     return F.struct(F.when(valid, typed(body, shape)).alias("doc"), valid.alias("valid"))
 
 

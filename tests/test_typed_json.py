@@ -35,6 +35,14 @@ CASES = [
     ('{"id":9223372036854775808}', False, None),
     ('{"id":"9223372036854775808"}', False, None),
     ('{"id":-9223372036854775808}', True, -9223372036854775808),
+    ('{"id":"1.7"}', False, None),
+    ('{"id":"true"}', False, None),
+    ('{"id":"+7"}', True, 7),
+    ('{"ok":"true"}', False, None),
+    ('{"x":"1.5"}', False, None),
+    ('{"items":[{"id":"2"},{"id":"2.5"}]}', False, None),
+    ('{"m":{"a":{"k":"5"}}}', True, None),
+    ('{"m":{"a":{"k":"5.5"}}}', False, None),
     ('{"items":"wrong"}', False, None),
     ('{"items":{"id":1}}', False, None),
     ('{"items":[{"id":"wrong"}]}', False, None),
