@@ -84,3 +84,37 @@ def test_stream_landing_matches_batch(spark, medium, staged):
     assert versions.select("payload_id").distinct().count() == versions.count()
     obs = spark.read.parquet(os.path.join(out, "observations"))
     assert obs.count() == spark.read.parquet(os.path.join(medium, "fetched_responses.parquet")).count()
+
+
+def test_stream_retracts_superseded_match_version(spark, small):
+    """A match first landed as a keyed row, then re-fetched with a changed
+    body that is observed later: the counters keep only the new version.
+    Documents are made up for the test."""
+    import pyarrow as pa
+
+    from tests.landing_builder import match, write_folder
+
+    root = write_folder(tempfile.mkdtemp(prefix="arenastat-retract-"), small, {})
+    schema_of = {n: pq.read_schema(os.path.join(small, f"{n}.parquet")) for n in ("match_docs", "payloads")}
+    for name in ("match_docs", "payloads", "timeline_docs"):
+        os.remove(os.path.join(root, f"{name}.parquet"))
+        os.makedirs(os.path.join(root, f"{name}.parquet"))
+    pq.write_table(pq.read_schema(os.path.join(small, "timeline_docs.parquet")).empty_table(),
+                   os.path.join(root, "timeline_docs.parquet", "part-0.parquet"))
+    old = pa.Table.from_pylist([{"match_id": "EUW1_1", "json": match("EUW1_1", list(range(1, 11))), "source": "riot",
+                                 "fetched_at": "2026-03-01T10:00:00Z"}], schema=schema_of["match_docs"])
+    pq.write_table(old, os.path.join(root, "match_docs.parquet", "part-0.parquet"))
+    pq.write_table(schema_of["payloads"].empty_table(), os.path.join(root, "payloads.parquet", "part-0.parquet"))
+    out, ckpt = os.path.join(root, "_out"), os.path.join(root, "_ckpt")
+    cohort.start_cohort_stream(spark, root, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    first = {r.champion_id for r in cohort.cohort_counts(spark, out).collect()}
+    assert first == set(range(1, 11))
+    new = pa.Table.from_pylist([{
+        "payload_id": 7, "fetch_run_id": None, "source": "riot-api", "dataset": "match-v5.match",
+        "routing_value": "europe", "natural_key": "EUW1_1", "request_url": "u", "request_params": "{}",
+        "response_json": match("EUW1_1", [11] + list(range(2, 11))), "content_sha256": "x",
+        "fetched_at": "2026-03-02T10:00:00Z"}], schema=schema_of["payloads"])
+    pq.write_table(new, os.path.join(root, "payloads.parquet", "part-1.parquet"))
+    cohort.start_cohort_stream(spark, root, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    after = {r.champion_id: r.games for r in cohort.cohort_counts(spark, out).collect()}
+    assert set(after) == {11} | set(range(2, 11)) and sum(after.values()) == 10
