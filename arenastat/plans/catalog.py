@@ -263,15 +263,50 @@ def reference_with_placeholders(payloads: DataFrame, matches: DataFrame) -> Data
     return top.select("entity", "id", "name")
 
 
-def identity_union(parts: dict[str, list[Column | DataFrame]]) -> DataFrame:
-    """Distinct positive ids per entity from single-column DataFrames."""
-    out = None
-    for entity, frames in parts.items():
-        for df in frames:
-            col = df.columns[0]
-            piece = df.select(F.lit(entity).alias("entity"), F.col(col).cast("bigint").alias("id"))
-            out = piece if out is None else out.union(piece)
-    return out.filter(F.col("id") > 0).distinct()
+def _ids(entity: str, ids: Column) -> Column:
+    return F.transform(ids, lambda i: F.struct(F.lit(entity).alias("entity"), i.cast("bigint").alias("id")))
+
+
+def identity_union(records: DataFrame, matches: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Distinct positive ids of every referenced catalog entity.
+
+    Each staged table is read once: the ids a document or record refers to
+    are gathered into one array per row with higher-order functions, then
+    exploded once and de-duplicated (combined map-side before the shuffle).
+    """
+    ps = F.col("doc.info.participants")
+
+    def per_player(fn) -> Column:
+        return F.flatten(F.transform(ps, fn))
+
+    match_ids = F.concat(
+        _ids("champion", F.transform(ps, lambda p: p["championId"])),
+        _ids("champion", F.flatten(F.transform("doc.info.teams", lambda t: F.transform(t["bans"], lambda b: b["championId"])))),
+        _ids("item", per_player(lambda p: F.array(*[p[f"item{i}"] for i in range(7)]))),
+        _ids("summoner_spell", per_player(lambda p: F.array(p["summoner1Id"], p["summoner2Id"]))),
+        _ids("rune", per_player(lambda p: F.flatten(F.transform(p["perks"]["styles"],
+                                                                 lambda st: F.transform(st["selections"], lambda x: x["perk"]))))),
+        _ids("rune_style", per_player(lambda p: F.transform(p["perks"]["styles"], lambda st: st["style"]))),
+        _ids("stat_shard", per_player(lambda p: F.array(*[p["perks"]["statPerks"][k] for k in ("offense", "flex", "defense")]))),
+    )
+    item_events = F.flatten(F.transform("doc.info.frames", lambda fr: F.flatten(F.transform(
+        F.filter(fr["events"], lambda e: e["type"].isin("ITEM_PURCHASED", "ITEM_SOLD", "ITEM_UNDO", "ITEM_DESTROYED")),
+        lambda e: F.array(e["itemId"], e["beforeId"], e["afterId"])))))
+    record_ids = F.concat(
+        F.when(F.col("entity") == "champion", _ids("champion", F.array(F.col("champion.key").try_cast("bigint")))),
+        F.when(F.col("entity") == "item", F.concat(
+            _ids("item", F.array(F.col("record_key").try_cast("bigint"))),
+            _ids("item", F.coalesce(F.transform("item.from", lambda c: c.try_cast("bigint")), F.array().cast("array<bigint>"))))),
+        F.when(F.col("entity") == "spell", _ids("summoner_spell", F.array(F.col("spell.key").try_cast("bigint")))),
+        F.when(F.col("entity") == "rune_style", F.concat(
+            _ids("rune_style", F.array(F.col("rune_style.id"))),
+            _ids("rune", F.coalesce(F.flatten(F.transform("rune_style.slots", lambda sl: F.transform(sl["runes"], lambda r: r["id"]))),
+                                    F.array().cast("array<bigint>"))))),
+    )
+    found = (matches.select(F.explode(match_ids).alias("e"))
+             .unionByName(timelines.select(F.explode(_ids("item", item_events)).alias("e")))
+             .unionByName(records.filter("valid").select(F.explode(record_ids).alias("e"))))
+    return found.select("e.entity", "e.id").filter(F.col("id") > 0).distinct()
 
 
 def gold_display_catalog(champion_ids: DataFrame, versions: DataFrame, localizations: DataFrame,

@@ -194,20 +194,7 @@ class Lake:
 
     @property
     def identity_union(self) -> DataFrame:
-        s = self.silver
-        items = self.silver("typed_events").filter("family = 'item'")
-        rv = self.rune_versions
-        return catalog.identity_union({
-            "champion": [self.champion_versions.select("champion_id"),
-                         s("silver_participants").select("champion_id"), s("silver_bans").select("champion_id")],
-            "item": [self.item_versions.select("item_id"), s("silver_items_unpivot").select("item_id"),
-                     self.recipe_components.select("component_id"), items.select("item_id"),
-                     items.select("before_id"), items.select("after_id")],
-            "summoner_spell": [self.spell_versions.select("spell_id"), s("silver_spells_unpivot").select("spell_id")],
-            "rune": [rv.filter("entity = 'rune'").select("id"), s("silver_runes").select("rune_id")],
-            "rune_style": [rv.filter("entity = 'rune_style'").select("id"), s("silver_rune_styles").select("style_id")],
-            "stat_shard": [s("silver_shards").select("shard_id")],
-        })
+        return catalog.identity_union(self.static_records, self.valid_match_documents, self.valid_timeline_documents)
 
     @property
     def gold_display_catalog(self) -> DataFrame:

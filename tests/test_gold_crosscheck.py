@@ -135,3 +135,30 @@ def test_event_participants_match_join_formulation(spark, folder):
     want = links.join(known, ["source", "match_id", "participant_id"], "left_semi").distinct()
     got = jobs.event_participants(spark, folder)
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+
+
+def test_identity_union_matches_per_table_union(spark, folder):
+    """Single-pass ids against the union of the id columns of each table."""
+    def s(name):
+        return getattr(jobs, name)(spark, folder)
+
+    items = s("typed_events").filter("family = 'item'")
+    rv = s("rune_versions")
+    parts = {
+        "champion": [s("champion_versions").select("champion_id"), s("silver_participants").select("champion_id"),
+                     s("silver_bans").select("champion_id")],
+        "item": [s("item_versions").select("item_id"), s("silver_items_unpivot").select("item_id"),
+                 s("recipe_components").select("component_id"), items.select("item_id"), items.select("before_id"),
+                 items.select("after_id")],
+        "summoner_spell": [s("spell_versions").select("spell_id"), s("silver_spells_unpivot").select("spell_id")],
+        "rune": [rv.filter("entity = 'rune'").select("id"), s("silver_runes").select("rune_id")],
+        "rune_style": [rv.filter("entity = 'rune_style'").select("id"), s("silver_rune_styles").select("style_id")],
+        "stat_shard": [s("silver_shards").select("shard_id")],
+    }
+    want = None
+    for entity, frames in parts.items():
+        for df in frames:
+            piece = df.select(F.lit(entity).alias("entity"), F.col(df.columns[0]).cast("bigint").alias("id"))
+            want = piece if want is None else want.union(piece)
+    want = want.filter("id > 0").distinct()
+    assert rows_of_spark(jobs.identity_union(spark, folder)) == rows_of_spark(want)
