@@ -263,8 +263,22 @@ def reference_with_placeholders(payloads: DataFrame, matches: DataFrame) -> Data
     return top.select("entity", "id", "name")
 
 
+_NO_IDS = "array<bigint>"
+
+
+def _safe(ids: Column) -> Column:
+    """An id array, empty instead of NULL (``concat`` and ``flatten`` turn
+    a single NULL input into a NULL result)."""
+    return F.coalesce(ids, F.array().cast(_NO_IDS))
+
+
 def _ids(entity: str, ids: Column) -> Column:
-    return F.transform(ids, lambda i: F.struct(F.lit(entity).alias("entity"), i.cast("bigint").alias("id")))
+    return F.transform(_safe(ids), lambda i: F.struct(F.lit(entity).alias("entity"), i.cast("bigint").alias("id")))
+
+
+def _each(arr: Column, fn) -> Column:
+    """Concatenate ``fn(element)`` over an array (NULLs as empty)."""
+    return _safe(F.flatten(F.transform(F.coalesce(arr, F.array()), lambda x: _safe(fn(x)))))
 
 
 def identity_union(records: DataFrame, matches: DataFrame, timelines: DataFrame) -> DataFrame:
@@ -276,32 +290,32 @@ def identity_union(records: DataFrame, matches: DataFrame, timelines: DataFrame)
     """
     ps = F.col("doc.info.participants")
 
-    def per_player(fn) -> Column:
-        return F.flatten(F.transform(ps, fn))
+    def styles(p):
+        return p["perks"]["styles"]
 
     match_ids = F.concat(
         _ids("champion", F.transform(ps, lambda p: p["championId"])),
-        _ids("champion", F.flatten(F.transform("doc.info.teams", lambda t: F.transform(t["bans"], lambda b: b["championId"])))),
-        _ids("item", per_player(lambda p: F.array(*[p[f"item{i}"] for i in range(7)]))),
-        _ids("summoner_spell", per_player(lambda p: F.array(p["summoner1Id"], p["summoner2Id"]))),
-        _ids("rune", per_player(lambda p: F.flatten(F.transform(p["perks"]["styles"],
-                                                                 lambda st: F.transform(st["selections"], lambda x: x["perk"]))))),
-        _ids("rune_style", per_player(lambda p: F.transform(p["perks"]["styles"], lambda st: st["style"]))),
-        _ids("stat_shard", per_player(lambda p: F.array(*[p["perks"]["statPerks"][k] for k in ("offense", "flex", "defense")]))),
+        _ids("champion", _each(F.col("doc.info.teams"), lambda t: F.transform(t["bans"], lambda b: b["championId"]))),
+        _ids("item", _each(ps, lambda p: F.array(*[p[f"item{i}"] for i in range(7)]))),
+        _ids("summoner_spell", _each(ps, lambda p: F.array(p["summoner1Id"], p["summoner2Id"]))),
+        _ids("rune", _each(ps, lambda p: _each(styles(p), lambda st: F.transform(st["selections"], lambda x: x["perk"])))),
+        _ids("rune_style", _each(ps, lambda p: F.transform(styles(p), lambda st: st["style"]))),
+        _ids("stat_shard", _each(ps, lambda p: F.array(*[p["perks"]["statPerks"][k] for k in ("offense", "flex", "defense")]))),
     )
-    item_events = F.flatten(F.transform("doc.info.frames", lambda fr: F.flatten(F.transform(
-        F.filter(fr["events"], lambda e: e["type"].isin("ITEM_PURCHASED", "ITEM_SOLD", "ITEM_UNDO", "ITEM_DESTROYED")),
-        lambda e: F.array(e["itemId"], e["beforeId"], e["afterId"])))))
-    record_ids = F.concat(
-        F.when(F.col("entity") == "champion", _ids("champion", F.array(F.col("champion.key").try_cast("bigint")))),
-        F.when(F.col("entity") == "item", F.concat(
+    item_types = ("ITEM_PURCHASED", "ITEM_SOLD", "ITEM_UNDO", "ITEM_DESTROYED")
+    item_events = _each(F.col("doc.info.frames"), lambda fr: _each(
+        F.filter(fr["events"], lambda e: e["type"].isin(*item_types)),
+        lambda e: F.array(e["itemId"], e["beforeId"], e["afterId"])))
+    entity = F.col("entity")
+    record_ids = (
+        F.when(entity == "champion", _ids("champion", F.array(F.col("champion.key").try_cast("bigint"))))
+        .when(entity == "item", F.concat(
             _ids("item", F.array(F.col("record_key").try_cast("bigint"))),
-            _ids("item", F.coalesce(F.transform("item.from", lambda c: c.try_cast("bigint")), F.array().cast("array<bigint>"))))),
-        F.when(F.col("entity") == "spell", _ids("summoner_spell", F.array(F.col("spell.key").try_cast("bigint")))),
-        F.when(F.col("entity") == "rune_style", F.concat(
+            _ids("item", F.transform("item.from", lambda c: c.try_cast("bigint")))))
+        .when(entity == "spell", _ids("summoner_spell", F.array(F.col("spell.key").try_cast("bigint"))))
+        .when(entity == "rune_style", F.concat(
             _ids("rune_style", F.array(F.col("rune_style.id"))),
-            _ids("rune", F.coalesce(F.flatten(F.transform("rune_style.slots", lambda sl: F.transform(sl["runes"], lambda r: r["id"]))),
-                                    F.array().cast("array<bigint>"))))),
+            _ids("rune", _each(F.col("rune_style.slots"), lambda sl: F.transform(sl["runes"], lambda r: r["id"])))))
     )
     found = (matches.select(F.explode(match_ids).alias("e"))
              .unionByName(timelines.select(F.explode(_ids("item", item_events)).alias("e")))

@@ -67,6 +67,11 @@ def test_english_record_preferred(spark, folder):
     assert ("16.9.1", 7) not in rows  # the record with text stats fails its shape
 
 
+def test_identity_union_from_records_alone(spark, folder):
+    ids = {(r.entity, r.id) for r in jobs.identity_union(spark, folder).collect()}
+    assert ids == {("champion", 103), ("rune_style", 8000), ("rune_style", 8100), ("rune", 8005), ("rune", 8126)}
+
+
 def test_invalid_record_quarantined(spark, folder):
     issues = {(r.input_id, r.rule) for r in jobs.quarantine_records(spark, folder).collect()}
     assert ("payload:4", "invalid_static_record") in issues

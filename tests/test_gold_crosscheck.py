@@ -137,8 +137,11 @@ def test_event_participants_match_join_formulation(spark, folder):
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
 
 
-def test_identity_union_matches_per_table_union(spark, folder):
+@pytest.mark.parametrize("which", ["medium", "large"])
+def test_identity_union_matches_per_table_union(spark, request, which):
     """Single-pass ids against the union of the id columns of each table."""
+    folder = request.getfixturevalue(which)
+
     def s(name):
         return getattr(jobs, name)(spark, folder)
 
