@@ -227,13 +227,8 @@ class Lake:
 
     @property
     def players_union(self) -> DataFrame:
-        parts = [self.silver("silver_participants").select("source", "puuid")]
-        parts += [self.snapshots(n).select("source", "puuid") for n in (
-            "account_snapshots", "summoner_snapshots", "rank_snapshots", "mastery_snapshots", "challenge_snapshots")]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.union(p)
-        return out.filter(F.col("puuid").isNotNull() & (F.col("puuid") != "")).distinct()
+        return players.players_union(self.player_records, self.table("payload_observations"),
+                                     self.valid_match_documents)
 
     # --- quality ----------------------------------------------------------------
 

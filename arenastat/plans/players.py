@@ -150,3 +150,25 @@ def quarantine_records(static: DataFrame, players: DataFrame) -> DataFrame:
     no_identity = rows(rank_records(players).filter(~F.col("attributable")), "$[*].puuid", "missing_player_identity",
                        "Cannot attribute rank record without PUUID")
     return bad_static.unionByName(bad_player).unionByName(no_identity)
+
+
+def players_union(records: DataFrame, observations: DataFrame, matches: DataFrame) -> DataFrame:
+    """Distinct (source, puuid) over match participants and every player
+    snapshot, without building the snapshots: a record counts when its
+    payload has at least one observation (a semi join on payload ids, so
+    rows are never multiplied by observations)."""
+    puuid = (F.when(F.col("kind") == "account", _puuid_or_key(F.col("account.puuid")))
+             .when(F.col("kind") == "summoner", _puuid_or_key(F.col("summoner.puuid")))
+             .when(F.col("kind") == "mastery", _puuid_or_key(F.col("mastery.puuid")))
+             .when(F.col("kind") == "challenge", F.col("natural_key"))
+             .when(F.col("kind") == "rank", F.col("rank.puuid")))
+    usable = records.filter(F.col("valid") & (F.col("kind") != "rank")).select(
+        "kind", "payload_id", "natural_key", "account", "summoner", "mastery") \
+        .unionByName(rank_records(records).filter("attributable").select("kind", "payload_id", "natural_key", "rank"),
+                     allowMissingColumns=True)
+    seen = usable.join(observations.select("payload_id"), "payload_id", "left_semi") \
+        .select(F.lit("riot").alias("source"), puuid.alias("puuid"))
+    from_matches = matches.select("source", F.explode(F.transform("doc.info.participants", lambda p: p["puuid"]))
+                                  .alias("puuid"))
+    both = seen.unionByName(from_matches)
+    return both.filter(F.col("puuid").isNotNull() & (F.col("puuid") != "")).distinct()

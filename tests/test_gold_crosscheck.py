@@ -165,3 +165,16 @@ def test_identity_union_matches_per_table_union(spark, request, which):
             want = piece if want is None else want.union(piece)
     want = want.filter("id > 0").distinct()
     assert rows_of_spark(jobs.identity_union(spark, folder)) == rows_of_spark(want)
+
+
+@pytest.mark.parametrize("which", ["medium", "large"])
+def test_players_union_matches_snapshot_union(spark, request, which):
+    folder = request.getfixturevalue(which)
+    parts = [jobs.silver_participants(spark, folder).select("source", "puuid")]
+    parts += [getattr(jobs, n)(spark, folder).select("source", "puuid") for n in (
+        "account_snapshots", "summoner_snapshots", "rank_snapshots", "mastery_snapshots", "challenge_snapshots")]
+    want = parts[0]
+    for p in parts[1:]:
+        want = want.union(p)
+    want = want.filter("puuid IS NOT NULL AND puuid <> ''").distinct()
+    assert rows_of_spark(jobs.players_union(spark, folder)) == rows_of_spark(want)
