@@ -47,20 +47,25 @@ PAYLOAD_COLS = ["payload_id", "input_id", "dataset", "static_version", "locale",
 
 def static_records(payloads: DataFrame) -> DataFrame:
     """Every static record, typed: (entity, payload columns, record_key,
-    valid, one typed column per entity).  Materialise the result."""
+    valid, one typed column per entity).  Materialise the result.
+
+    Each entity reads only its own datasets with a literal entity label, so
+    the per-entity typing branches prune to exactly one source each."""
     base = payloads.select(
         "payload_id", "input_id", "dataset", F.col("version").alias("static_version"), "locale", "observed_at",
         "response_json")
-    object_datasets = [d for ds, _ in OBJECT_RECORDS.values() for d in ds]
-    members = base.filter(F.col("dataset").isin(*object_datasets)).select(
-        *PAYLOAD_COLS, F.explode(data_members(F.col("response_json"))).alias("record_key", "record"))
-    elements = base.filter(F.col("dataset") == STYLE_DATASET).select(
-        *PAYLOAD_COLS, F.posexplode(text_elements(F.col("response_json"))).alias("_pos", "record")) \
-        .select(*PAYLOAD_COLS, F.col("_pos").cast("string").alias("record_key"), "record")
-    entity = F.when(F.col("dataset") == STYLE_DATASET, "rune_style")
+    parts = []
     for name, (datasets, _) in OBJECT_RECORDS.items():
-        entity = entity.when(F.col("dataset").isin(*datasets), name)
-    records = members.unionByName(elements).withColumn("entity", entity)
+        parts.append(base.filter(F.col("dataset").isin(*datasets)).select(
+            F.lit(name).alias("entity"), *PAYLOAD_COLS,
+            F.explode(data_members(F.col("response_json"))).alias("record_key", "record")))
+    parts.append(base.filter(F.col("dataset") == STYLE_DATASET).select(
+        F.lit("rune_style").alias("entity"), *PAYLOAD_COLS,
+        F.posexplode(text_elements(F.col("response_json"))).alias("_pos", "record"))
+        .select("entity", *PAYLOAD_COLS, F.col("_pos").cast("string").alias("record_key"), "record"))
+    records = parts[0]
+    for part in parts[1:]:
+        records = records.unionByName(part)
     return typed_by_kind(records, "entity", ENTITY_SHAPES, PAYLOAD_COLS + ["record_key"])
 
 
