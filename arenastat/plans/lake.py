@@ -83,17 +83,31 @@ class Lake:
     # every join between them (pending timelines, valid timelines, event
     # participants) runs without a shuffle.
     DOC_KEYS = ["source", "match_id"]
+    #: Landed input bytes per document bucket (one task reads one bucket).
+    BYTES_PER_BUCKET = 256 * 1024 * 1024
+
+    @cached_property
+    def document_buckets(self) -> int:
+        """One bucket count for both document tables, growing with the landed
+        document bytes and never below the shuffle partitions."""
+        from arenastat.sources.files import total_bytes
+        from arenastat.sources.tables import table_path
+
+        landed = total_bytes(self.spark, [table_path(self.folder, n)
+                                          for n in ("match_docs", "timeline_docs", "payloads")])
+        floor = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(floor, -(-landed // self.BYTES_PER_BUCKET))
 
     @cached_property
     def match_documents(self) -> DataFrame:
         """Current match documents, typed and checked, written once."""
         return materialize_bucketed(staging.parse_matches(self._current("match")), "match-documents",
-                                    self.DOC_KEYS)
+                                    self.DOC_KEYS, self.document_buckets)
 
     @cached_property
     def timeline_documents(self) -> DataFrame:
         return materialize_bucketed(staging.parse_timelines(self._current("timeline")), "timeline-documents",
-                                    self.DOC_KEYS)
+                                    self.DOC_KEYS, self.document_buckets)
 
     STAGED = ("match_documents", "timeline_documents", "static_records", "player_records")
 

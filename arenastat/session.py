@@ -93,7 +93,8 @@ def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int
     without a shuffle (and filters and projections keep the bucketing), so
     documents that are always joined by match can be co-located once here.
     The bucket count defaults to ``spark.sql.shuffle.partitions``; each
-    bucket is written by one task, one file per bucket.
+    bucket is written by one task, one file per bucket.  Tables meant to
+    join must use the same count.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +103,7 @@ def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int
     path = os.path.join(base, "tables", f"{name}-{token}")
     table = f"arenastat_{name.replace('-', '_')}_{token}"
     try:
-        df.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*keys) \
+        df.repartition(n, *keys).write.bucketBy(n, *keys) \
             .option("path", path).format("parquet").saveAsTable(table)
     except Exception:
         # A session whose catalog cannot hold the table still gets the same

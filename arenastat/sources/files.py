@@ -74,3 +74,13 @@ def delete_tree(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files under ``paths`` (missing paths count 0)."""
+    total = 0
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
