@@ -129,3 +129,30 @@ def test_matchups_hide_low_samples_and_best_worst_overlap(spark):
     assert {r.opponent_id for r in detail.collect()} == {2, 4}  # 2 games: hidden
     sides = {(r.side, r.position): r.opponent_id for r in serve.best_worst_matchups(detail).collect()}
     assert sides == {("best", 1): 2, ("best", 2): 4, ("worst", 1): 4, ("worst", 2): 2}
+
+
+def test_decorate_names_fall_back_to_ids(spark):
+    group = ("riot", "16.9", 1, "TOP")
+    spells = spark.createDataFrame([(*group, 1, "[4,12]", 10, 50.0)],
+                                   "source string, patch string, champion_id bigint, role string, rank int, "
+                                   "spells string, games bigint, win_rate double")
+    runes = spark.createDataFrame([(*group, 1, 8005, 8100, 10, 50.0)],
+                                  "source string, patch string, champion_id bigint, role string, rank int, "
+                                  "keystone bigint, sub_style bigint, games bigint, win_rate double")
+    loc = spark.createDataFrame([("spell", "16.9.1", 4, "en_US", "Flash"), ("spell", "16.8.1", 12, "en_US", "Old"),
+                                 ("spell", "16.9.1", 12, "fr_FR", "Téléport")],
+                                "entity string, static_version string, id bigint, locale string, name string")
+    meta = spark.createDataFrame([("ddragon_version", "16.9.1")], "key string, value string")
+    flat = spark.createDataFrame([("rune", 8005, "Conqueror", "i")], "kind string, id bigint, name string, icon string")
+    rows = {r.kind: r for r in serve.decorate_names(spells, runes, loc, meta, flat).collect()}
+    assert (rows["spells"].name_1, rows["spells"].name_2, rows["spells"].label) == ("Flash", "12", "Flash + 12")
+    assert (rows["runes"].name_1, rows["runes"].name_2, rows["runes"].label) == ("Conqueror", "8100", None)
+
+
+def test_tier_ties_keep_server_order(spark):
+    rows = [("riot", "16.9", 1, "TOP", "Beta", 20, 50.0), ("riot", "16.9", 2, "TOP", "Alpha", 10, 50.0),
+            ("riot", "16.9", 3, "MIDDLE", "Alpha", 30, 50.0)]
+    table = spark.createDataFrame(rows, "source string, patch string, champion_id bigint, role string, name string, "
+                                        "games bigint, win_rate double")
+    order = [r.champion_id for r in serve.tier_list(table).orderBy("rank").collect()]
+    assert order == [3, 2, 1]  # equal rates: name, then games descending
