@@ -51,29 +51,29 @@ def pending_timelines(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- silver --------------------------------------------------------------------
 
-def _silver(name):
+def _silver(name, doc):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return open_lake(spark, folder).silver(name)
     job.__name__ = name
-    job.__doc__ = f"The ``{name}`` table over valid current documents."
+    job.__doc__ = doc
     return job
 
 
-silver_matches = _silver("silver_matches")
-silver_teams = _silver("silver_teams")
-silver_participants = _silver("silver_participants")
-silver_items_unpivot = _silver("silver_items_unpivot")
-silver_spells_unpivot = _silver("silver_spells_unpivot")
-silver_rune_styles = _silver("silver_rune_styles")
-silver_runes = _silver("silver_runes")
-silver_shards = _silver("silver_shards")
-silver_bans = _silver("silver_bans")
-silver_objectives = _silver("silver_objectives")
-timeline_frames = _silver("timeline_frames")
-participant_frames = _silver("participant_frames")
-timeline_events = _silver("timeline_events")
-typed_events = _silver("typed_events")
-event_links = _silver("event_links")
+silver_matches = _silver("silver_matches", "One typed row per valid current match: patch, times, duration in seconds.")
+silver_teams = _silver("silver_teams", "One row per team of each valid match with its win flag.")
+silver_participants = _silver("silver_participants", "One typed row per participant of each valid match, with the canonical role.")
+silver_items_unpivot = _silver("silver_items_unpivot", "Inventory slots 0-6 per participant; 0 is an empty slot, absent fields give no row.")
+silver_spells_unpivot = _silver("silver_spells_unpivot", "The two summoner spells per participant, always two rows.")
+silver_rune_styles = _silver("silver_rune_styles", "Each rune style chosen by a participant, with position and designation.")
+silver_runes = _silver("silver_runes", "Each rune selection inside each chosen style, addressed by both positions.")
+silver_shards = _silver("silver_shards", "The stat shards per participant, missing ones dropped.")
+silver_bans = _silver("silver_bans", "One row per ban of each team; non-positive champion ids mean no ban.")
+silver_objectives = _silver("silver_objectives", "One row per objective entry of each team.")
+timeline_frames = _silver("timeline_frames", "One row per frame of each valid timeline, by array position.")
+participant_frames = _silver("participant_frames", "Per participant per frame: gold, experience, position, damage, stats.")
+timeline_events = _silver("timeline_events", "One row per event of each frame, keyed by array positions, not time.")
+typed_events = _silver("typed_events", "Item, skill and objective events with their family-specific fields.")
+event_links = _silver("event_links", "Actor, killer, victim and each assistant of every event, ids as given.")
 
 
 def event_participants(spark: SparkSession, folder: str) -> DataFrame:
