@@ -4,14 +4,21 @@
 body typed by ``shape`` (NULL when invalid) and ``valid`` says whether the
 body is exactly one JSON object whose provided values all fit the shape.
 
-How: the body is wrapped as ``{"d":[<body>],"z":0}`` and read once with
-``from_json`` using a copy of the shape whose leaves are all strings, plus a
-corrupt-record column.  A syntax error anywhere, trailing text, a second
-value, single quotes, NaN, or a wrong container at any depth sets the
-corrupt column or breaks the ``d``/``z`` frame.  Leaves are then cast by
-kind with ``try_cast``-style expressions walked through arrays and maps with
-higher-order functions; a non-null leaf whose cast is NULL marks the
-document invalid.  Everything is row-local: no UDF and no shuffle.
+How: the body is wrapped as ``{"d":[<body>],"z":0}`` and read with
+``from_json`` plus a corrupt-record column.  A syntax error anywhere,
+trailing text, a second value, single quotes, NaN, or a wrong container at
+any depth sets the corrupt column or breaks the ``d``/``z`` frame.
+
+* Fast path: the wrapped body is read with the typed shape.  Spark's
+  compiled JSON reader converts every leaf directly and marks the record
+  corrupt on any mismatch, so a clean document is typed in one step.
+* Slow path, only for bodies the fast path rejects: the body is read again
+  with a copy of the shape whose leaves are all strings; leaves are cast by
+  kind with ``try_cast``-style expressions walked through arrays and maps
+  with higher-order functions, and a non-null leaf whose cast is NULL marks
+  the document invalid.
+
+Everything is row-local: no UDF and no shuffle.
 
 Leaf rules.  Integers take JSON integers, numbers (rounded half to even),
 ``true``/``false`` (1/0) and text holding an integer; values beyond signed
