@@ -27,7 +27,8 @@ def _batches_before(spark: SparkSession, path: str, batch_id: int, schema: str)
     return done.filter(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def land_batch(batch: DataFrame, batch_id: int, payloads: DataFrame, out_dir: str) -> None:
+def land_batch(batch: DataFrame, batch_id: int, payloads: DataFrame, out_dir: str,
+               ledger_max_id: int = 0) -> None:
     spark = batch.sparkSession
     hashed = with_content_hash(batch)
     key_schema = ", ".join(f"{k} string" for k in VERSION_KEY) + ", payload_id bigint"
@@ -42,7 +43,11 @@ def land_batch(batch: DataFrame, batch_id: int, payloads: DataFrame, out_dir: st
     vpath = os.path.join(out_dir, "versions", f"batch_id={batch_id}")
     versions.write.mode("overwrite").parquet(vpath)
     ids = landed_matches(known.unionByName(spark.read.parquet(vpath).select(*VERSION_KEY, "payload_id")), counts)
+    obs_schema = "observation_id bigint, payload_id bigint, fetch_run_id bigint, observed_at string, origin string"
+    earlier_obs = _batches_before(spark, os.path.join(out_dir, "observations"), batch_id, obs_schema)
+    obs_base = max(ledger_max_id, earlier_obs.agg(F.max("observation_id")).first()[0] or 0)
     obs = hashed.join(ids, VERSION_KEY, "inner").select(
+        (F.lit(int(obs_base) + 1) + F.monotonically_increasing_id()).alias("observation_id"),
         "payload_id", "fetch_run_id", F.col("fetched_at").alias("observed_at"), F.lit("fetch").alias("origin"))
     obs.write.mode("overwrite").parquet(os.path.join(out_dir, "observations", f"batch_id={batch_id}"))
 
@@ -51,8 +56,9 @@ def start_landing_stream(spark: SparkSession, folder: str, out_dir: str, checkpo
                          max_files_per_trigger: int | None = None):
     """Start the landing stream over ``fetched_responses`` of ``folder``."""
     payloads = static_table(spark, folder, "payloads")
+    ledger_max = static_table(spark, folder, "payload_observations").agg(F.max("observation_id")).first()[0] or 0
     stream = table_stream(spark, folder, "fetched_responses", max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, payloads, out_dir))
+    return (stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, payloads, out_dir, ledger_max))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -43,11 +43,11 @@ def staged(medium):
     return root
 
 
-def _run_in_two_steps(start, spark, medium, staged, tag):
+def _run_in_two_steps(start, spark, medium, staged, tag, streamed=STREAMED):
     out = os.path.join(staged, f"_{tag}_out")
     ckpt = os.path.join(staged, f"_{tag}_ckpt")
     start(spark, staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    for name in STREAMED:
+    for name in streamed:
         _split(medium, staged, name, PARTS)
     start(spark, staged, out, ckpt, max_files_per_trigger=1).awaitTermination()
     return out
@@ -74,8 +74,14 @@ def test_stream_pending_join_matches_batch(spark, medium, staged):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
-def test_stream_landing_matches_batch(spark, medium, staged):
-    out = _run_in_two_steps(landing.start_landing_stream, spark, medium, staged, "landing")
+def test_stream_landing_matches_batch(spark, medium):
+    """Responses arrive in parts; the landed payload table is complete."""
+    staged = tempfile.mkdtemp(prefix="arenastat-stream-land-")
+    for name in STATIC + ("payloads", "match_docs", "timeline_docs"):
+        shutil.copy(os.path.join(medium, f"{name}.parquet"), os.path.join(staged, f"{name}.parquet"))
+    _split(medium, staged, "fetched_responses", 1)
+    out = _run_in_two_steps(landing.start_landing_stream, spark, medium, staged, "landing",
+                            streamed=("fetched_responses",))
     got = landing.landing_result(spark, staged, out)
     assert rows_of_spark(got) == rows_of_spark(jobs.land_responses(spark, medium))
     versions = spark.read.parquet(os.path.join(out, "versions"))
@@ -84,6 +90,9 @@ def test_stream_landing_matches_batch(spark, medium, staged):
     assert versions.select("payload_id").distinct().count() == versions.count()
     obs = spark.read.parquet(os.path.join(out, "observations"))
     assert obs.count() == spark.read.parquet(os.path.join(medium, "fetched_responses.parquet")).count()
+    ledger = spark.read.parquet(os.path.join(medium, "payload_observations.parquet"))
+    assert obs.select("observation_id").distinct().count() == obs.count()
+    assert obs.join(ledger, "observation_id").count() == 0
 
 
 def test_stream_retracts_superseded_match_version(spark, small):
