@@ -1,10 +1,11 @@
 """Publication: the serving tables as one immutable, versioned snapshot.
 
-A snapshot is a folder of Parquet tables under ``<root>/snapshots/<run_id>``;
-the manifest ``<root>/current.json`` names the current one and is replaced
-last (write a temporary file, then rename), so readers see either the old
-or the new snapshot, never a mix.  Any failure before the rename leaves the
-previous snapshot current.  Files go through the Hadoop FileSystem of the
+A snapshot is a folder of Parquet tables under ``<root>/snapshots/<run_id>``.
+It becomes current when its manifest is committed as the next numbered file
+of ``<root>/manifests/`` (written aside, then renamed onto a new name; no
+file is ever overwritten or deleted).  Readers take the highest committed
+manifest, so they see either the old or the new snapshot, never a mix, and
+any failure before the commit leaves the previous snapshot current.  Files go through the Hadoop FileSystem of the
 path, so the same code commits to local disk, HDFS or an object store.
 """
 
@@ -17,7 +18,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.sources.files import exists, read_text, write_text_atomic
+from arenastat.sources.files import create_text_atomic, exists, list_names, read_text
 
 SCHEMA_VERSION = 1
 RUN_ID = re.compile(r"[A-Za-z0-9_-]+")
@@ -88,28 +89,40 @@ def publish_snapshot(tables: dict[str, DataFrame], run_id: str, root: str,
     for name, df in prepared.items():
         df.write.mode("errorifexists").parquet(f"{snapshot}/{name}")
         counts[name] = spark.read.parquet(f"{snapshot}/{name}").count()
-    manifest_path = f"{root.rstrip('/')}/current.json"
-    previous = read_text(spark, manifest_path)
+    previous_name = latest_manifest_name(spark, root)
+    previous = read_text(spark, f"{root.rstrip('/')}/manifests/{previous_name}") if previous_name else None
+    sequence = int(previous_name.split(".")[0]) + 1 if previous_name else 1
+    manifest_path = f"{root.rstrip('/')}/manifests/{sequence:012d}.json"
     manifest = {
         "schema_version": SCHEMA_VERSION, "run_id": run_id, "path": snapshot, "aggregated_at": aggregated_at,
         "tables": {name: {"columns": list(SERVING_TABLES[name][1]), "rows": counts[name]} for name in SERVING_TABLES},
         "previous": json.loads(previous)["run_id"] if previous else None,
     }
     try:
-        write_text_atomic(spark, manifest_path, json.dumps(manifest, indent=1))
+        create_text_atomic(spark, manifest_path, json.dumps(manifest, indent=1))
     except OSError as exc:
         raise PublicationError(str(exc)) from exc
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
 
+def latest_manifest_name(spark: SparkSession, root: str) -> str | None:
+    """File name of the highest committed manifest under ``root``."""
+    names = [n for n in list_names(spark, f"{root.rstrip('/')}/manifests") if n.endswith(".json") and n[:-5].isdigit()]
+    return max(names) if names else None
+
+
+def current_manifest(spark: SparkSession, root: str) -> dict | None:
+    name = latest_manifest_name(spark, root)
+    return json.loads(read_text(spark, f"{root.rstrip('/')}/manifests/{name}")) if name else None
+
+
 def read_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
     """The current snapshot's tables, after checking the manifest's table
     set, column lists, run id and schema version; None when absent or
     inconsistent (callers keep serving the last good snapshot)."""
-    text = read_text(spark, f"{root.rstrip('/')}/current.json")
-    if text is None:
+    manifest = current_manifest(spark, root)
+    if manifest is None:
         return None
-    manifest = json.loads(text)
     if manifest.get("schema_version") != SCHEMA_VERSION or set(manifest.get("tables", {})) != set(SERVING_TABLES):
         return None
     run_id = manifest.get("run_id", "")

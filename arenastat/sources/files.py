@@ -43,21 +43,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write ``text`` to a temporary file next to ``path``, then rename it
-    over ``path``: readers see the old or the new content, never a part."""
+def create_text_atomic(spark: SparkSession, path: str, text: str) -> None:
+    """Create ``path`` with ``text`` atomically: write a temporary file next
+    to it, then rename it onto the new name.  Nothing is ever overwritten or
+    deleted; if ``path`` already exists (someone committed first) an
+    ``OSError`` is raised and the temporary file is left aside."""
     fs, p, jvm = _fs(spark, path)
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f")
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{stamp}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not rename {tmp} to {path}")
+    if fs.exists(p) or not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}: it exists or the rename failed")
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from arenastat.functions.times import parse_utc
 from arenastat.operators.ranking import latest_per_key
 from arenastat.session import materialize
-from arenastat.sources.files import exists, list_names, write_text_atomic
+from arenastat.sources.files import create_text_atomic, exists, list_names
 
 VERSION_KEY = ["source", "dataset", "routing_value", "natural_key", "content_sha256"]
 
@@ -82,7 +82,7 @@ def batch_observations(responses: DataFrame, all_payloads: DataFrame, observatio
 def _commit(spark, out_dir: str, batch: str, summary: dict) -> None:
     """Write the commit marker of a batch last: readers only see batches
     whose marker exists, so the tables of one batch appear together."""
-    write_text_atomic(spark, os.path.join(out_dir, "_commits", f"{batch}.json"), json.dumps(summary))
+    create_text_atomic(spark, os.path.join(out_dir, "_commits", f"{batch}.json"), json.dumps(summary))
 
 
 def committed(spark, out_dir: str, table: str):

@@ -50,13 +50,18 @@ def timeline(match_id: str, frames: int = 2) -> str:
                      "assistingParticipantIds": [2, 2, 99]}]} for i in range(frames)]}})
 
 
-def write_folder(root: str, schema_folder: str, rows: dict[str, list[dict]]) -> str:
+def write_folder(root: str, schema_folder: str, rows: dict[str, list[dict]], as_folders=()) -> str:
     """Write every landing table (empty unless given) with the schema of
-    ``schema_folder``."""
+    ``schema_folder``; tables named in ``as_folders`` are written as a folder
+    holding ``part-0.parquet``, so more parts can arrive later."""
     os.makedirs(root, exist_ok=True)
     for name in LANDING_TABLES:
         schema = pq.read_schema(os.path.join(schema_folder, f"{name}.parquet"))
         data = rows.get(name, [])
         table = pa.Table.from_pylist(data, schema=schema) if data else schema.empty_table()
-        pq.write_table(table, os.path.join(root, f"{name}.parquet"))
+        target = os.path.join(root, f"{name}.parquet")
+        if name in as_folders:
+            os.makedirs(target, exist_ok=True)
+            target = os.path.join(target, "part-0.parquet")
+        pq.write_table(table, target)
     return root

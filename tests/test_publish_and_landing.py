@@ -3,7 +3,6 @@ idempotent."""
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
@@ -27,14 +26,14 @@ def test_publish_and_read_back(spark, gold_tables):
     assert counts["meta"] == gold_tables["gold_meta"].count() + 3
     snap = publish.read_snapshot(spark, root)
     assert snap is not None and list(snap["champions"].columns) == ["champion_id", "key", "name", "title", "tags"]
-    manifest = json.load(open(os.path.join(root, "current.json")))
+    manifest = publish.current_manifest(spark, root)
     assert manifest["run_id"] == "run_1"
     with pytest.raises(publish.PublicationError):
         publish.publish_snapshot(gold_tables, "run_1", root)
     with pytest.raises(publish.PublicationError):
         publish.publish_snapshot(gold_tables, "bad id!", root)
     publish.publish_snapshot(gold_tables, "run_2", root)
-    assert json.load(open(os.path.join(root, "current.json")))["previous"] == "run_1"
+    assert publish.current_manifest(spark, root)["previous"] == "run_1"
 
 
 def test_publish_refuses_duplicate_keys_and_keeps_current(spark, gold_tables):
@@ -44,7 +43,7 @@ def test_publish_refuses_duplicate_keys_and_keeps_current(spark, gold_tables):
     broken["gold_meta"] = gold_tables["gold_meta"].unionByName(gold_tables["gold_meta"])
     with pytest.raises(publish.PublicationError):
         publish.publish_snapshot(broken, "broken", root)
-    assert json.load(open(os.path.join(root, "current.json")))["run_id"] == "good"
+    assert publish.current_manifest(spark, root)["run_id"] == "good"
 
 
 def test_landing_twice_adds_nothing(spark, small):

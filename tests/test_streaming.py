@@ -103,17 +103,11 @@ def test_stream_retracts_superseded_match_version(spark, small):
 
     from tests.landing_builder import match, write_folder
 
-    root = write_folder(tempfile.mkdtemp(prefix="arenastat-retract-"), small, {})
     schema_of = {n: pq.read_schema(os.path.join(small, f"{n}.parquet")) for n in ("match_docs", "payloads")}
-    for name in ("match_docs", "payloads", "timeline_docs"):
-        os.remove(os.path.join(root, f"{name}.parquet"))
-        os.makedirs(os.path.join(root, f"{name}.parquet"))
-    pq.write_table(pq.read_schema(os.path.join(small, "timeline_docs.parquet")).empty_table(),
-                   os.path.join(root, "timeline_docs.parquet", "part-0.parquet"))
-    old = pa.Table.from_pylist([{"match_id": "EUW1_1", "json": match("EUW1_1", list(range(1, 11))), "source": "riot",
-                                 "fetched_at": "2026-03-01T10:00:00Z"}], schema=schema_of["match_docs"])
-    pq.write_table(old, os.path.join(root, "match_docs.parquet", "part-0.parquet"))
-    pq.write_table(schema_of["payloads"].empty_table(), os.path.join(root, "payloads.parquet", "part-0.parquet"))
+    old = {"match_id": "EUW1_1", "json": match("EUW1_1", list(range(1, 11))), "source": "riot",
+           "fetched_at": "2026-03-01T10:00:00Z"}
+    root = write_folder(tempfile.mkdtemp(prefix="arenastat-retract-"), small, {"match_docs": [old]},
+                        as_folders=("match_docs", "payloads", "timeline_docs"))
     out, ckpt = os.path.join(root, "_out"), os.path.join(root, "_ckpt")
     cohort.start_cohort_stream(spark, root, out, ckpt, max_files_per_trigger=1).awaitTermination()
     first = {r.champion_id for r in cohort.cohort_counts(spark, out).collect()}
