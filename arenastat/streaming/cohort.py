@@ -4,21 +4,21 @@
 candidate and its cohort contributions.  When a newer candidate wins, the
 operator emits the old contributions with sign -1 and the new ones with
 sign +1, so a superseded match version is retracted.  Each micro-batch
-folds its signed contributions into per-cohort deltas written under
-``batch_id=<n>`` (a replayed batch rewrites its own folder); the counters
-are the sum of all deltas, groups summing to zero games being dropped.
+folds its signed contributions into per-cohort deltas committed once per
+batch (``streaming.sinks``; a replayed batch is skipped); the counters are
+the sum of all deltas, groups summing to zero games being dropped.
 State and progress live in the stream checkpoint.
 """
 
 from __future__ import annotations
 
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from arenastat.streaming import sinks
 from arenastat.streaming.documents import CONTRIBUTION, candidate_stream, typed_match_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
 from arenastat.streaming.state import best_of, clean
@@ -46,14 +46,23 @@ def _update(key, frames, state):
     yield pd.DataFrame(out, columns=["source", "match_id", "sign", "contrib"])
 
 
+DELTA_SCHEMA = ("source string, patch string, champion_id bigint, role string, games bigint, wins bigint, "
+                + ", ".join(f"{m} bigint" for m in ["kills", "deaths", "assists", "gold", "damage", "cs"]))
+
+
 def _fold(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark = batch.sparkSession
+    if sinks.is_committed(spark, out_dir, batch_id):
+        return
     rows = batch.select("source", "sign", F.explode(F.from_json("contrib", CONTRIBUTION)).alias("c"))
     deltas = rows.groupBy("source", F.col("c.patch").alias("patch"), F.col("c.champion_id").alias("champion_id"),
                           F.col("c.role").alias("role")).agg(
         F.sum("sign").cast("bigint").alias("games"),
         F.sum(F.col("sign") * F.col("c.won").cast("int")).cast("bigint").alias("wins"),
         *[F.try_sum(F.try_multiply(F.col("sign").cast("bigint"), F.col(f"c.{m}"))).alias(m) for m in MEASURES])
-    deltas.write.mode("overwrite").parquet(os.path.join(out_dir, "deltas", f"batch_id={batch_id}"))
+    attempt = sinks.new_attempt()
+    sinks.write(deltas, out_dir, "deltas", batch_id, attempt)
+    sinks.commit(spark, out_dir, batch_id, attempt)
 
 
 def start_cohort_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
@@ -69,7 +78,7 @@ def start_cohort_stream(spark: SparkSession, folder: str, out_dir: str, checkpoi
 
 def cohort_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current counters: the sum of every micro-batch's deltas."""
-    deltas = spark.read.parquet(os.path.join(out_dir, "deltas"))
+    deltas = sinks.read_committed(spark, out_dir, "deltas", DELTA_SCHEMA)
     totals = deltas.groupBy(*COHORT).agg(
         F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins"),
         *[F.try_sum(m).alias(m) for m in MEASURES])

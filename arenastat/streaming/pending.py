@@ -5,19 +5,20 @@ Match and timeline candidates of one (source, match_id) meet in one
 (with its validity) and the current timeline winner.  Whenever either
 changes, the operator emits the key's current release row; a timeline
 waits in state until a valid winning match exists, and a replaced match or
-timeline updates the row.  Rows go to an append-only change log under
-``batch_id=<n>`` folders; the result is the latest row per key.
+timeline updates the row.  Rows go to an append-only change log committed
+once per micro-batch (``streaming.sinks``); the result is the latest row per
+key.
 """
 
 from __future__ import annotations
 
-import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from arenastat.streaming import sinks
 from arenastat.streaming.documents import candidate_stream, typed_match_arrivals, typed_timeline_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
 from arenastat.streaming.state import best_of, clean
@@ -50,9 +51,16 @@ def _update(key, frames, state):
                        columns=["source", "match_id", "timeline_input_id", "match_input_id", "released"])
 
 
+CHANGE_SCHEMA = "source string, match_id string, timeline_input_id string, match_input_id string, released boolean"
+
+
 def _log(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-        .parquet(os.path.join(out_dir, "changes", f"batch={batch_id}"))
+    spark = batch.sparkSession
+    if sinks.is_committed(spark, out_dir, batch_id):
+        return
+    attempt = sinks.new_attempt()
+    sinks.write(batch, out_dir, "changes", batch_id, attempt)
+    sinks.commit(spark, out_dir, batch_id, attempt)
 
 
 def start_pending_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
@@ -71,7 +79,7 @@ def start_pending_stream(spark: SparkSession, folder: str, out_dir: str, checkpo
 
 def released_timelines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest change per key, keeping released timelines."""
-    log = spark.read.parquet(os.path.join(out_dir, "changes"))
+    log = sinks.read_committed(spark, out_dir, "changes", CHANGE_SCHEMA)
     w = Window.partitionBy("source", "match_id").orderBy(F.col("batch_id").desc())
     latest = log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1 AND released")
     return latest.select("source", "match_id", "timeline_input_id", "match_input_id")
