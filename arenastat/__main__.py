@@ -18,13 +18,13 @@ from arenastat.session import local_session
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
-                  if callable(fn) and not name.startswith("_")
+                  if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == jobs.__name__
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"])
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m arenastat", description=__doc__.split("\n\n")[0])
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=job_names(), metavar="JOB", help="a job of arenastat.jobs, e.g. gold_champion_stats")
     parser.add_argument("folder", help="folder holding the landing tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
