@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.llm import quality_rules, toxicity
+from arenastat.llm import quality_rules, secret_scan, source_mix, toxicity
 from arenastat.llm import token_files as token_file_format
 from arenastat.llm.encoding import tokenizer_path
 from arenastat.llm.storage import scratch_path
@@ -47,3 +47,20 @@ def written_tokens(documents: DataFrame) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_file_format.write(documents, path, tokenizer_path("word_bpe_49k.json"))
     return token_file_format.read(spark, path)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets in every document, by place."""
+    documents = read_table(spark, folder, "documents")
+    found = secret_scan.scan(documents, secret_scan.train(documents))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == secret_scan.KINDS.index(kind))).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
+                        F.sha2(secret_scan.listed("base"), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"))
+
+
+def source_mix_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    ship_package(spark)
+    return source_mix.mix(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
