@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.llm import quality_rules, secret_scan, source_mix, toxicity
+from arenastat.llm import near_duplicates, quality_rules, secret_scan, source_mix, toxicity
 from arenastat.llm import token_files as token_file_format
 from arenastat.llm.encoding import tokenizer_path
 from arenastat.llm.storage import scratch_path
@@ -64,3 +64,9 @@ def source_mix_rates(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     return source_mix.mix(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to."""
+    ship_package(spark)
+    return near_duplicates.groups(read_table(spark, folder, "documents"))
