@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.llm import near_duplicates, quality_rules, secret_scan, source_mix, toxicity
+from arenastat.llm import benchmark_leaks, near_duplicates, quality_rules, secret_scan, source_mix, toxicity
 from arenastat.llm import token_files as token_file_format
 from arenastat.llm.encoding import tokenizer_path
 from arenastat.llm.storage import scratch_path
@@ -70,3 +70,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of copies and near copies that each document belongs to."""
     ship_package(spark)
     return near_duplicates.groups(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that hold benchmark items, with the items."""
+    ship_package(spark)
+    return benchmark_leaks.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
