@@ -6,8 +6,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.llm import benchmark_leaks, near_duplicates, quality_rules, secret_scan, source_mix, toxicity
-from arenastat.llm import token_files as token_file_format
+from arenastat.llm import (
+    benchmark_leaks,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    source_mix,
+    toxicity,
+)
+from arenastat.llm import (
+    benchmark_leaks,
+    near_duplicates,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    source_mix,
+    toxicity,
+)
 from arenastat.llm.encoding import tokenizer_path
 from arenastat.llm.storage import scratch_path
 from arenastat.session import ship_package
@@ -76,3 +92,9 @@ def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that hold benchmark items, with the items."""
     ship_package(spark)
     return benchmark_leaks.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without passages that the corpus repeats."""
+    ship_package(spark)
+    return repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
