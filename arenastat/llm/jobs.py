@@ -13,6 +13,7 @@ from arenastat.llm import (
     repeated_passages,
     secret_scan,
     source_mix,
+    token_counts,
     toxicity,
 )
 from arenastat.llm import (
@@ -22,6 +23,7 @@ from arenastat.llm import (
     repeated_passages,
     secret_scan,
     source_mix,
+    token_counts,
     toxicity,
 )
 from arenastat.llm.encoding import tokenizer_path
@@ -98,3 +100,10 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without passages that the corpus repeats."""
     ship_package(spark)
     return repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document before and after its personal data is masked."""
+    ship_package(spark)
+    edited = token_counts.personal_data(read_table(spark, folder, "documents"))
+    return token_counts.recount(edited, tokenizer_path("word_bpe_49k.json"))
