@@ -20,6 +20,8 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 PATTERNS = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}", "random": "[A-Za-z0-9+/_=-]{20,}"}
 KINDS = tuple(PATTERNS)
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
+#: How many pairs a character's own frequency weighs as much as.
+BACK_OFF = 10
 _CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -69,20 +71,25 @@ def train(documents: DataFrame) -> list[float]:
     found = _with_spans(documents)
     strings = found.select(F.explode(F.concat(
         F.transform(_strings("base"), lambda s: F.struct(
-            F.regexp_extract(s, r"([A-Za-z0-9+/_=-]+)[^A-Za-z0-9+/_=-]*$", 1).alias("string"), F.lit(1).alias("secret"))),
+            F.coalesce(F.nullif(F.regexp_extract(s, ASSIGNED, 2), F.lit("")), s).alias("string"), F.lit(1).alias("secret"))),
         F.transform(_strings("long"), lambda s: F.struct(s.alias("string"), F.lit(0).alias("secret")))))
         .alias("s")).select("s.*").distinct()
     pairs = strings.where(F.length("string") > 1).select("secret", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring(F.col("string"), i, F.lit(2)))).alias("pair"))
     counts = {(r.secret, r.pair): r.n for r in pairs.groupBy("secret", "pair").agg(F.count("*").alias("n")).collect()}
-    first = [{c: sum(counts.get((s, c + d), 0) for d in _CHARACTERS) for c in _CHARACTERS} for s in (0, 1)]
-    n = len(_CHARACTERS) + 1
+    n, odds = len(_CHARACTERS) + 1, []
+    for secret in (0, 1):
+        total = sum(k for (s, _), k in counts.items() if s == secret)
+        alone = {d: (sum(counts.get((secret, c + d), 0) for c in _CHARACTERS) + 0.5) / (total + 0.5 * (n - 1)) for d in _CHARACTERS}
+        # A pair counts from its second occurrence on, so that a string that is found once doesn't vouch for itself.
+        more = {(c, d): max(0, counts.get((secret, c + d), 0) - 1) for c in _CHARACTERS for d in _CHARACTERS}
+        after = {c: sum(more[c, d] for d in _CHARACTERS) for c in _CHARACTERS}
+        odds.append({(c, d): (k + BACK_OFF * alone[d]) / (after[c] + BACK_OFF) for (c, d), k in more.items()} if total else None)
     table = [0.0] * (n * n)
-    if any(first[0].values()) and any(first[1].values()):
+    if all(odds):
         for i, c in enumerate(_CHARACTERS, 1):
             for k, d in enumerate(_CHARACTERS, 1):
-                ordinary, secret = ((counts.get((s, c + d), 0) + 0.5) / (first[s][c] + 0.5 * (n - 1)) for s in (0, 1))
-                table[n * i + k] = math.log(secret / ordinary)
+                table[n * i + k] = math.log(odds[1][c, d] / odds[0][c, d])
     return table
 
 
