@@ -1,123 +1,65 @@
-"""Fixed document shapes of the landed JSON bodies.
+"""Types of the landed JSON bodies, as Spark type names.
 
-A shape is a tree of ``Obj`` (named fields), ``Arr`` (a list of one shape),
-``Map`` (an object with any keys, all values of one shape) and the leaf kinds
-``LONG``, ``STR``, ``BOOL`` and ``DOUBLE``.  Missing fields read as NULL and
-unknown fields are ignored; a provided value of an incompatible kind makes the
-whole document invalid (see ``typed_json``).
+Fields that a body lacks read as NULL, fields that a type lacks are ignored,
+and a value of another kind makes the whole body invalid (see
+``typed_json``).  Objects with free keys are maps.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-LONG = "long"
-STR = "string"
-BOOL = "boolean"
-DOUBLE = "double"
-
-
-@dataclass(frozen=True)
-class Arr:
-    item: object
-
-
-@dataclass(frozen=True)
-class Map:
-    value: object
-
-
-class Obj(dict):
-    """Named fields in document order."""
-
-
-def fields(names: str, kind: str) -> dict:
-    return {name: kind for name in names.split()}
-
-
-# Match participant: 22 integer, 6 text and 3 boolean fields plus perks.
-PLAYER = Obj({
-    **fields("participantId teamId championId champLevel kills deaths assists goldEarned goldSpent "
-             "totalMinionsKilled neutralMinionsKilled totalDamageDealtToChampions visionScore "
-             "item0 item1 item2 item3 item4 item5 item6 summoner1Id summoner2Id", LONG),
-    **fields("puuid championName teamPosition individualPosition lane role", STR),
-    **fields("win gameEndedInEarlySurrender gameEndedInSurrender", BOOL),
-    "perks": Obj({
-        "statPerks": Obj(fields("offense flex defense", LONG)),
-        "styles": Arr(Obj({
-            "style": LONG,
-            "description": STR,
-            "selections": Arr(Obj(fields("perk var1 var2 var3", LONG))),
-        })),
-    }),
-})
-
-TEAM = Obj({
-    "teamId": LONG,
-    "win": BOOL,
-    "bans": Arr(Obj(fields("championId pickTurn", LONG))),
-    "objectives": Map(Obj({"first": BOOL, "kills": LONG})),
-})
-
-MATCH = Obj({
-    "metadata": Obj({"matchId": STR}),
-    "info": Obj({
-        **fields("queueId mapId gameDuration gameStartTimestamp gameEndTimestamp", LONG),
-        **fields("platformId gameVersion gameMode gameType endOfGameResult", STR),
-        "participants": Arr(PLAYER),
-        "teams": Arr(TEAM),
-    }),
-})
-
-EVENT = Obj({
-    **fields("type levelUpType monsterType monsterSubType buildingType towerType laneType", STR),
-    **fields("timestamp participantId killerId victimId itemId beforeId afterId skillSlot teamId killerTeamId", LONG),
-    "position": Obj(fields("x y", LONG)),
-    "assistingParticipantIds": Arr(LONG),
-})
-
-FRAME_PLAYER = Obj({
-    **fields("participantId totalGold currentGold xp level minionsKilled jungleMinionsKilled", LONG),
-    "position": Obj(fields("x y", LONG)),
-    "damageStats": Obj(fields("totalDamageDoneToChampions totalDamageTaken", LONG)),
-    "championStats": Obj(fields("health healthMax armor attackDamage abilityPower", DOUBLE)),
-})
-
-TIMELINE = Obj({
-    "metadata": Obj({"matchId": STR}),
-    "info": Obj({
-        "frameInterval": LONG,
-        "frames": Arr(Obj({
-            "timestamp": LONG,
-            "participantFrames": Map(FRAME_PLAYER),
-            "events": Arr(EVENT),
-        })),
-    }),
-})
-
-# Static catalog records (values of $.data, or elements of the runes array).
-CHAMPION = Obj({
-    **fields("key id name title blurb partype", STR),
-    "tags": Arr(STR),
-    "stats": Obj(fields(
-        "hp hpperlevel mp mpperlevel movespeed armor armorperlevel spellblock spellblockperlevel "
-        "attackrange hpregen hpregenperlevel mpregen mpregenperlevel crit critperlevel attackdamage "
-        "attackdamageperlevel attackspeedperlevel attackspeed", DOUBLE)),
-})
-ITEM = Obj({
-    **fields("name description", STR),
-    "from": Arr(STR),
-    "gold": Obj({**fields("total base sell", LONG), "purchasable": BOOL}),
-    "stats": Map(DOUBLE),
-    "maps": Map(BOOL),
-})
-SPELL = Obj({**fields("id key name description", STR), **fields("summonerLevel maxrank", LONG)})
-RUNE = Obj({"id": LONG, **fields("key name icon longDesc shortDesc", STR)})
-STYLE = Obj({"id": LONG, **fields("key name icon", STR), "slots": Arr(Obj({"runes": Arr(RUNE)}))})
-
-# Player records.
-ACCOUNT = Obj(fields("puuid gameName tagLine", STR))
-SUMMONER = Obj({**fields("puuid id accountId", STR), **fields("summonerLevel profileIconId", LONG)})
-RANK = Obj({**fields("puuid queueType tier rank", STR), **fields("leaguePoints wins losses", LONG)})
-MASTERY = Obj({"puuid": STR, **fields("championId championLevel championPoints lastPlayTime", LONG)})
-CHALLENGE = Obj({"level": STR, **fields("challengeId achievedTime", LONG), **fields("value percentile", DOUBLE)})
+MATCH = """struct<
+metadata: struct<matchId: string, participants: array<string>>,
+info: struct<
+  queueId: bigint, mapId: bigint, gameDuration: bigint, gameStartTimestamp: bigint, gameEndTimestamp: bigint,
+  gameVersion: string, platformId: string, gameMode: string, gameType: string, endOfGameResult: string,
+  participants: array<struct<
+    participantId: bigint, teamId: bigint, championId: bigint, championName: string, puuid: string,
+    riotIdGameName: string, teamPosition: string, individualPosition: string, lane: string, role: string, win: boolean,
+    champLevel: bigint, kills: bigint, deaths: bigint, assists: bigint, goldEarned: bigint, goldSpent: bigint,
+    totalMinionsKilled: bigint, neutralMinionsKilled: bigint, totalDamageDealtToChampions: bigint, visionScore: bigint,
+    item0: bigint, item1: bigint, item2: bigint, item3: bigint, item4: bigint, item5: bigint, item6: bigint,
+    summoner1Id: bigint, summoner2Id: bigint, gameEndedInEarlySurrender: boolean, gameEndedInSurrender: boolean,
+    perks: struct<
+      statPerks: struct<offense: bigint, flex: bigint, defense: bigint>,
+      styles: array<struct<style: bigint, description: string,
+        selections: array<struct<perk: bigint, var1: bigint, var2: bigint, var3: bigint>>>>>>>,
+  teams: array<struct<teamId: bigint, win: boolean, bans: array<struct<championId: bigint, pickTurn: bigint>>,
+    objectives: map<string, struct<`first`: boolean, kills: bigint>>>>>>"""
+
+TIMELINE = """struct<
+metadata: struct<matchId: string>,
+info: struct<frameInterval: bigint, frames: array<struct<
+  `timestamp`: bigint,
+  participantFrames: map<string, struct<
+    participantId: bigint, totalGold: bigint, currentGold: bigint, xp: bigint, level: bigint, minionsKilled: bigint,
+    jungleMinionsKilled: bigint, position: struct<x: bigint, y: bigint>,
+    damageStats: struct<totalDamageDoneToChampions: bigint, totalDamageTaken: bigint>,
+    championStats: struct<health: double, healthMax: double, armor: double, attackDamage: double, abilityPower: double>>>,
+  events: array<struct<
+    type: string, `timestamp`: bigint, participantId: bigint, killerId: bigint, victimId: bigint,
+    assistingParticipantIds: array<bigint>, itemId: bigint, beforeId: bigint, afterId: bigint, skillSlot: bigint,
+    levelUpType: string, monsterType: string, monsterSubType: string, buildingType: string, towerType: string,
+    laneType: string, teamId: bigint, killerTeamId: bigint, position: struct<x: bigint, y: bigint>>>>>>>"""
+
+#: Base values and growth of a champion, in the catalog's order.
+CHAMPION_STATS = (
+    "hp", "hpperlevel", "mp", "mpperlevel", "movespeed", "armor", "armorperlevel", "spellblock", "spellblockperlevel",
+    "attackrange", "hpregen", "hpregenperlevel", "mpregen", "mpregenperlevel", "crit", "critperlevel", "attackdamage",
+    "attackdamageperlevel", "attackspeedperlevel", "attackspeed",
+)
+CHAMPION = f"""struct<id: string, key: string, name: string, title: string, blurb: string, partype: string,
+tags: array<string>, stats: struct<{', '.join(f'{s}: double' for s in CHAMPION_STATS)}>>"""
+ITEM = """struct<name: string, description: string, `from`: array<string>,
+gold: struct<total: bigint, base: bigint, sell: bigint, purchasable: boolean>, stats: map<string, double>,
+maps: map<string, boolean>>"""
+SPELL = "struct<id: string, key: string, name: string, description: string, summonerLevel: bigint, maxrank: bigint>"
+STYLE = """struct<id: bigint, key: string, name: string, icon: string, slots: array<struct<runes: array<struct<
+id: bigint, key: string, name: string, icon: string, longDesc: string, shortDesc: string>>>>>"""
+
+ACCOUNT = "struct<puuid: string, gameName: string, tagLine: string>"
+SUMMONER = """struct<puuid: string, profileIconId: bigint, revisionDate: bigint, summonerLevel: bigint, id: string,
+accountId: string>"""
+MASTERY = "struct<puuid: string, championId: bigint, championLevel: bigint, championPoints: bigint, lastPlayTime: bigint>"
+CHALLENGE = "struct<challengeId: bigint, level: string, value: double, percentile: double, achievedTime: bigint>"
+RANK = """struct<puuid: string, queueType: string, tier: string, `rank`: string, leaguePoints: bigint, wins: bigint,
+losses: bigint>"""

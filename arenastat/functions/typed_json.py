@@ -4,10 +4,10 @@
 body typed by ``shape`` (NULL when invalid) and ``valid`` says whether the
 body is exactly one JSON object whose provided values all fit the shape.
 
-How: the body is wrapped as ``{"d":[<body>],"z":0}`` and read with
-``from_json`` plus a corrupt-record column.  A syntax error anywhere,
-trailing text, a second value, single quotes, NaN, or a wrong container at
-any depth sets the corrupt column or breaks the ``d``/``z`` frame.
+How: the body is put into a frame, an object with one more field behind the
+body, and read with ``from_json`` plus a corrupt-record column.  A syntax
+error anywhere, trailing text, a second value, single quotes, NaN, or a wrong
+container at any depth sets the corrupt column or breaks the frame.
 
 * Fast path: the wrapped body is read with the typed shape.  Spark's
   compiled JSON reader converts every leaf directly and marks the record
@@ -31,14 +31,13 @@ belong.
 
 from __future__ import annotations
 
+from functools import cache
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arenastat.functions.shapes import BOOL, DOUBLE, LONG, STR, Arr, Map, Obj
-
-_LEAF_TYPES = {LONG: T.LongType(), STR: T.StringType(), BOOL: T.BooleanType(), DOUBLE: T.DoubleType()}
-
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt",
@@ -50,32 +49,39 @@ JSON_OPTIONS = {
 }
 
 
-def text_schema(shape) -> T.DataType:
-    """Spark type of ``shape`` with every leaf read as text."""
-    if isinstance(shape, Obj):
-        return T.StructType([T.StructField(k, text_schema(v)) for k, v in shape.items()])
-    if isinstance(shape, Arr):
-        return T.ArrayType(text_schema(shape.item))
-    if isinstance(shape, Map):
-        return T.MapType(T.StringType(), text_schema(shape.value))
-    return T.StringType()
+#: Name of the field behind the body in its frame; no body can hold it.
+_END = f"end-{uuid4().hex}"
 
 
-def typed_schema(shape) -> T.DataType:
-    """Spark type of ``shape`` with typed leaves."""
-    if isinstance(shape, Obj):
-        return T.StructType([T.StructField(k, typed_schema(v)) for k, v in shape.items()])
-    if isinstance(shape, Arr):
-        return T.ArrayType(typed_schema(shape.item))
-    if isinstance(shape, Map):
-        return T.MapType(T.StringType(), typed_schema(shape.value))
-    return _LEAF_TYPES[shape]
+@cache
+def spark_type(shape: str) -> T.DataType:
+    """The type that a name from ``shapes`` stands for."""
+    return T.DataType.fromDDL(shape)
 
 
-# Non-integral numbers are rounded through a double; beyond this magnitude a
-# double no longer tells 2^63 apart from the largest long, so such values
-# fail instead of saturating.
-_LONG_LIMIT = 9.2e18
+def text_schema(kind: T.DataType) -> T.DataType:
+    """``kind`` with every leaf read as text."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, text_schema(f.dataType)) for f in kind])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(text_schema(kind.elementType))
+    if isinstance(kind, T.MapType):
+        return T.MapType(T.StringType(), text_schema(kind.valueType))
+    return T.StringType()
+
+
+def framed(raw: Column, kind: T.DataType) -> Column:
+    """The body read as ``kind``; NULL unless it is exactly one such value.
+
+    A body that closes the frame early loses the end field or adds a field of
+    its own, and either shows in the frame's keys."""
+    frame = T.StructType([T.StructField("d", T.ArrayType(kind)), T.StructField(_END, T.LongType()),
+                          T.StructField("_corrupt", T.StringType())])
+    text = F.concat(F.lit('{"d":['), raw, F.lit(f'],"{_END}":0}}'))
+    read = F.from_json(text, frame, JSON_OPTIONS)
+    whole = (read["_corrupt"].isNull() & (read[_END] == 0) & (F.size(read["d"]) == 1)
+             & (F.json_object_keys(text) == F.array(F.lit("d"), F.lit(_END))))
+    return F.when(whole, F.try_element_at(read["d"], F.lit(1)))
 
 
 def to_long(s: Column) -> Column:
@@ -83,12 +89,11 @@ def to_long(s: Column) -> Column:
 
     Integer text casts exactly (overflow gives NULL); ``true``/``false`` give
     1/0; other numbers round half to even."""
-    d = s.try_cast("double")
     return F.coalesce(
         s.try_cast("bigint"),
         F.when(s == "true", F.lit(1).cast("bigint")).when(s == "false", F.lit(0).cast("bigint")),
-        F.when(s.rlike(r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$") & (F.abs(d) < F.lit(_LONG_LIMIT)),
-               F.bround(d, 0).try_cast("bigint")),
+        F.when(s.rlike(r"^\s*-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"),
+               F.bround(s.try_cast("decimal(38,18)"), 0).try_cast("bigint")),
     )
 
 
@@ -101,32 +106,32 @@ def to_double(s: Column) -> Column:
 
 
 def _only_text(shape) -> bool:
-    if isinstance(shape, Obj):
-        return all(_only_text(v) for v in shape.values())
-    if isinstance(shape, Arr):
-        return _only_text(shape.item)
-    if isinstance(shape, Map):
-        return _only_text(shape.value)
-    return shape == STR
+    if isinstance(shape, T.StructType):
+        return all(_only_text(f.dataType) for f in shape)
+    if isinstance(shape, T.ArrayType):
+        return _only_text(shape.elementType)
+    if isinstance(shape, T.MapType):
+        return _only_text(shape.valueType)
+    return isinstance(shape, T.StringType)
 
 
 def typed(c: Column, shape) -> Column:
     """Cast a text-leaf value to the typed shape (NULL stays NULL)."""
-    if isinstance(shape, Obj):
-        return F.when(c.isNotNull(), F.struct(*[typed(c[k], v).alias(k) for k, v in shape.items()]))
-    if isinstance(shape, Arr):
-        if _only_text(shape.item):
+    if isinstance(shape, T.StructType):
+        return F.when(c.isNotNull(), F.struct(*[typed(c[f.name], f.dataType).alias(f.name) for f in shape]))
+    if isinstance(shape, T.ArrayType):
+        if _only_text(shape.elementType):
             return c
-        return F.transform(c, lambda x: typed(x, shape.item))
-    if isinstance(shape, Map):
-        if _only_text(shape.value):
+        return F.transform(c, lambda x: typed(x, shape.elementType))
+    if isinstance(shape, T.MapType):
+        if _only_text(shape.valueType):
             return c
-        return F.transform_values(c, lambda _k, v: typed(v, shape.value))
-    if shape == LONG:
+        return F.transform_values(c, lambda _k, v: typed(v, shape.valueType))
+    if isinstance(shape, T.LongType):
         return to_long(c)
-    if shape == BOOL:
+    if isinstance(shape, T.BooleanType):
         return to_bool(c)
-    if shape == DOUBLE:
+    if isinstance(shape, T.DoubleType):
         return to_double(c)
     return c
 
@@ -135,16 +140,16 @@ def misfit(c: Column, shape) -> Column:
     """TRUE when some provided leaf under ``c`` does not fit its kind."""
     if _only_text(shape):
         return F.lit(False)
-    if isinstance(shape, Obj):
-        parts = [misfit(c[k], v) for k, v in shape.items() if not _only_text(v)]
+    if isinstance(shape, T.StructType):
+        parts = [misfit(c[f.name], f.dataType) for f in shape if not _only_text(f.dataType)]
         out = parts[0]
         for p in parts[1:]:
             out = out | p
         return out
-    if isinstance(shape, Arr):
-        return F.coalesce(F.exists(c, lambda x: misfit(x, shape.item)), F.lit(False))
-    if isinstance(shape, Map):
-        return F.coalesce(F.exists(F.map_values(c), lambda x: misfit(x, shape.value)), F.lit(False))
+    if isinstance(shape, T.ArrayType):
+        return F.coalesce(F.exists(c, lambda x: misfit(x, shape.elementType)), F.lit(False))
+    if isinstance(shape, T.MapType):
+        return F.coalesce(F.exists(F.map_values(c), lambda x: misfit(x, shape.valueType)), F.lit(False))
     return c.isNotNull() & typed(c, shape).isNull()
 
 
@@ -158,106 +163,50 @@ def quoted_misfit(v: Column, shape) -> Column:
     every value (text-leaf parsing cannot tell ``"7"`` from ``7``)."""
     if _only_text(shape):
         return F.lit(False)
-    if isinstance(shape, Obj):
-        parts = [quoted_misfit(F.try_variant_get(v, f"$.{k}", "variant"), sub)
-                 for k, sub in shape.items() if not _only_text(sub)]
+    if isinstance(shape, T.StructType):
+        parts = [quoted_misfit(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType)
+                 for f in shape if not _only_text(f.dataType)]
         out = parts[0]
         for p in parts[1:]:
             out = out | p
         return out
-    if isinstance(shape, Arr):
+    if isinstance(shape, T.ArrayType):
         return F.coalesce(F.exists(F.try_variant_get(v, "$", "array<variant>"),
-                                   lambda x: quoted_misfit(x, shape.item)), F.lit(False))
-    if isinstance(shape, Map):
+                                   lambda x: quoted_misfit(x, shape.elementType)), F.lit(False))
+    if isinstance(shape, T.MapType):
         return F.coalesce(F.exists(F.map_values(F.try_variant_get(v, "$", "map<string,variant>")),
-                                   lambda x: quoted_misfit(x, shape.value)), F.lit(False))
+                                   lambda x: quoted_misfit(x, shape.valueType)), F.lit(False))
     is_text = F.schema_of_variant(v) == "STRING"
-    if shape == LONG:
+    if isinstance(shape, T.LongType):
         return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT), F.lit(False))
     return F.coalesce(is_text, F.lit(False))
 
 
-def read_text_leaves(raw: Column, shape) -> Column:
-    """Parse ``raw`` once into ``struct<d: array<text shape>, z, _corrupt>``."""
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(text_schema(shape))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    wrapped = F.concat(F.lit('{"d":['), raw, F.lit('],"z":0}'))
-    return F.from_json(wrapped, schema, JSON_OPTIONS)
-
-
-def frame_ok(parsed: Column) -> Column:
-    """The body was exactly one JSON object and nothing else."""
-    return F.coalesce(
-        parsed["_corrupt"].isNull()
-        & (parsed["z"] == 0)
-        & (F.size(parsed["d"]) == 1)
-        & F.try_element_at(parsed["d"], F.lit(1)).isNotNull(),
-        F.lit(False),
-    )
-
-
-def read_typed(raw: Column, shape) -> Column:
-    """Parse ``raw`` once with the typed shape: Spark's compiled JSON reader
-    converts leaves directly and sets the corrupt column on any mismatch."""
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(typed_schema(shape))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    wrapped = F.concat(F.lit('{"d":['), raw, F.lit('],"z":0}'))
-    return F.from_json(wrapped, schema, JSON_OPTIONS)
-
-
-def strict_parse(raw: Column, shape) -> Column:
+def strict_parse(raw: Column, shape: str) -> Column:
     """``struct<doc: typed shape, valid: boolean>`` for one JSON body.
 
-    Fast path: the typed reader accepts exactly the documents whose values
-    already have their kind (integers as JSON integers, booleans as
-    true/false, ...), which is the common case.  Only a body it rejects is
-    read again with text leaves and checked leaf by leaf, which accepts
-    integers written as text, rounds non-integral numbers and maps
-    true/false to 1/0 while still rejecting everything else.
+    Bodies whose values already have their kind take the typed reader.  Only
+    a body that it rejects is read again with text leaves and checked leaf by
+    leaf, which accepts integers written as text, rounds other numbers and
+    maps true/false to 1/0 while still rejecting everything else.
 
     Use it in a projection whose result is materialised: later stages read
     the typed ``doc`` instead of parsing again.
     """
-    fast = read_typed(raw, shape)
-    fast_doc = F.try_element_at(fast["d"], F.lit(1))
-    slow = typed_record(read_text_leaves(raw, shape), shape, quoted_misfit(F.try_parse_json(raw), shape))
-    return F.when(frame_ok(fast), F.struct(fast_doc.alias("doc"), F.lit(True).alias("valid"))).otherwise(slow)
-
-
-def typed_record(parsed: Column, shape, extra_misfit: Column | None = None) -> Column:
-    """Second half of ``strict_parse`` over an already parsed column."""
-    body = F.try_element_at(parsed["d"], F.lit(1))
-    valid = frame_ok(parsed) & ~misfit(body, shape)
-    if extra_misfit is not None:
-        valid = valid & ~extra_misfit
-    return F.struct(F.when(valid, typed(body, shape)).alias("doc"), valid.alias("valid"))
+    kind = spark_type(shape)
+    fast, slow = framed(raw, kind), framed(raw, text_schema(kind))
+    valid = slow.isNotNull() & ~misfit(slow, kind) & ~quoted_misfit(F.try_parse_json(raw), kind)
+    return F.when(fast.isNotNull(), F.struct(fast.alias("doc"), F.lit(True).alias("valid"))).otherwise(
+        F.struct(F.when(valid, typed(slow, kind)).alias("doc"), F.coalesce(valid, F.lit(False)).alias("valid")))
 
 
 def text_elements(raw: Column) -> Column:
     """Elements of a root JSON array, each kept as its JSON text; NULL when
     the body is not exactly one array."""
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(T.ArrayType(T.StringType()))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    parsed = F.from_json(F.concat(F.lit('{"d":['), raw, F.lit('],"z":0}')), schema, JSON_OPTIONS)
-    return F.when(frame_ok(parsed), F.try_element_at(parsed["d"], F.lit(1)))
+    return framed(raw, T.ArrayType(T.StringType()))
 
 
 def text_members(raw: Column) -> Column:
     """Members of a root JSON object as ``map<name, JSON text>``; NULL when
     the body is not exactly one object."""
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    parsed = F.from_json(F.concat(F.lit('{"d":['), raw, F.lit('],"z":0}')), schema, JSON_OPTIONS)
-    return F.when(frame_ok(parsed), F.try_element_at(parsed["d"], F.lit(1)))
+    return framed(raw, T.MapType(T.StringType(), T.StringType()))

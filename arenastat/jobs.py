@@ -194,8 +194,12 @@ def meta_summary(spark: SparkSession, folder: str, source: str | None = None) ->
 
 def champion_table(spark: SparkSession, folder: str, source: str | None = None,
                    patch: str | None = None) -> DataFrame:
-    """The tier table; every cohort when no cohort is given."""
+    """The tier table; every cohort when none is given, and the latest patch
+    of a source that is given alone."""
     lake = open_lake(spark, folder)
+    if source is not None and patch is None:
+        row = serve.resolve_cohort(lake.served("gold_patch_totals"), source).first()
+        patch = row.patch if row and row.patch else ""
     return serve.champion_table(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"),
                                 lake.served("gold_champion_bans"), lake.served("gold_display_catalog"),
                                 source, patch)
@@ -203,10 +207,13 @@ def champion_table(spark: SparkSession, folder: str, source: str | None = None,
 
 def champion_detail(spark: SparkSession, folder: str, source: str | None = None,
                     patch: str | None = None) -> DataFrame:
-    """Every champion and role of a cohort with rates and KDA ratio."""
+    """Every champion and role of a cohort with rates and KDA ratio; the
+    default cohort where none is given."""
     lake = open_lake(spark, folder)
-    return serve.champion_detail(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"),
-                                 lake.served("gold_champion_bans"), source, patch)
+    totals = lake.served("gold_patch_totals")
+    cohort = serve.resolve_cohort(totals, source, patch).select("source", "patch")
+    stats = lake.served("gold_champion_stats").join(cohort, ["source", "patch"], "left_semi")
+    return serve.champion_detail(stats, totals, lake.served("gold_champion_bans"))
 
 
 def detail_matchups(spark: SparkSession, folder: str) -> DataFrame:

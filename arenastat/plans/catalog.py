@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from arenastat.functions import shapes
 from arenastat.functions.text import version_key
-from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok, strict_parse, text_elements, typed_schema
+from arenastat.functions.typed_json import framed, spark_type, strict_parse, text_elements
 from arenastat.operators.ranking import latest_per_key
 
 OBJECT_RECORDS = {
@@ -32,14 +32,7 @@ ENTITY_SHAPES = {"champion": shapes.CHAMPION, "item": shapes.ITEM, "spell": shap
 def data_members(body: Column) -> Column:
     """``$.data`` of a body as ``map<record key, record JSON text>``; NULL
     when the body is not one object or ``data`` is not an object."""
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(T.StructType([
-            T.StructField("data", T.MapType(T.StringType(), T.StringType()))]))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    parsed = F.from_json(F.concat(F.lit('{"d":['), body, F.lit('],"z":0}')), schema, JSON_OPTIONS)
-    return F.when(frame_ok(parsed), F.try_element_at(parsed["d"], F.lit(1))["data"])
+    return framed(body, T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))]))["data"]
 
 
 PAYLOAD_COLS = ["payload_id", "input_id", "dataset", "static_version", "locale", "observed_at"]
@@ -124,15 +117,12 @@ def _preferred(df: DataFrame, keys: list[str]) -> DataFrame:
     ])
 
 
-CHAMPION_STATS = list(shapes.CHAMPION["stats"].keys())
-
-
 def champion_versions(records: DataFrame) -> DataFrame:
     top = _preferred(champion_records(records), ["static_version", "id"])
     return top.select(
         "static_version", F.col("id").alias("champion_id"), F.col("champion.id").alias("key"),
         F.col("champion.partype").alias("resource_type"), "input_id",
-        *[F.col("champion.stats")[s].alias(s) for s in CHAMPION_STATS])
+        *[F.col("champion.stats")[s].alias(s) for s in shapes.CHAMPION_STATS])
 
 
 def item_versions(records: DataFrame) -> DataFrame:
@@ -371,12 +361,11 @@ def gold_latest_catalog(payloads: DataFrame, records: DataFrame) -> DataFrame:
                                                          {"ignoreNullFields": "false"}).alias("styles"))
 
 
-STYLE_TYPE = typed_schema(shapes.STYLE)
 
 
 def catalog_flatten(styles_text: DataFrame) -> DataFrame:
     """Id -> name/icon lookup of the styles and runes of a catalog text."""
-    styles = styles_text.select(F.explode(F.from_json("styles", T.ArrayType(STYLE_TYPE))).alias("s"))
+    styles = styles_text.select(F.explode(F.from_json("styles", T.ArrayType(spark_type(shapes.STYLE)))).alias("s"))
     style_rows = styles.select(F.lit("style").alias("kind"), F.col("s.id").alias("id"),
                                F.col("s.name").alias("name"), F.col("s.icon").alias("icon"))
     rune_rows = styles.select(F.explode("s.slots").alias("slot")).select(F.explode("slot.runes").alias("r")) \

@@ -178,26 +178,16 @@ def gold_rune_sets(em: DataFrame) -> DataFrame:
     return _counts(rows, ["keystone", "sub_style"])
 
 
-def approx_players_per_patch(em: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def approx_players_per_patch(em: DataFrame) -> DataFrame:
     """Estimated distinct players per cohort and patch, within 5 %.
 
-    Every cohort gets a HyperLogLog++ sketch (relative standard deviation
-    ``rsd`` = 1 %, 2^14 registers, a fixed ~12 KB buffer per group, merged
-    map-side so no puuid set is ever collected); 5 % is then five standard
-    deviations.  A sketch is weakest on tiny groups, where one register
-    collision is a visible error, so the cohorts estimated below
-    ``exact_below`` players are recounted exactly; their rows are bounded by
-    that threshold times the number of cohorts.
+    Every cohort gets one HyperLogLog sketch with 2^14 registers (a standard
+    error of 0.8 %), merged map-side, so no set of players is collected.
+    Blank and missing player ids don't count, but their cohort keeps its row.
     """
     puuid = F.col("player.puuid")
-    rows = eligible_players(em).filter(puuid.isNotNull() & (puuid != "")).select(
-        "source", "patch", puuid.alias("puuid"))
-    sketched = rows.groupBy("source", "patch").agg(F.approx_count_distinct("puuid", rsd).alias("estimate"))
-    small = sketched.filter(F.col("estimate") < exact_below).select("source", "patch")
-    exact = rows.join(small, ["source", "patch"], "left_semi").distinct() \
-        .groupBy("source", "patch").agg(F.count(F.lit(1)).alias("exact"))
-    return sketched.join(exact, ["source", "patch"], "left").select(
-        "source", "patch", F.coalesce("exact", "estimate").cast("double").alias("players"))
+    return eligible_players(em).groupBy("source", "patch").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.when(puuid != "", puuid), 14)).cast("double").alias("players"))
 
 
 def gold_source_counts(match_docs: DataFrame) -> DataFrame:

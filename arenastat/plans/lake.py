@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from arenastat.plans import catalog, gold, players, serve, silver, staging
 from arenastat.session import apply_required_conf, materialize, materialize_bucketed, release_materialized
-from arenastat.sources.tables import read_table
+from arenastat.sources.files import file_stamps
+from arenastat.sources.tables import LANDING_TABLES, read_table, table_path
 
 _LAKES: dict[tuple[str, str], "Lake"] = {}
 _LOCK = threading.Lock()
@@ -35,12 +36,15 @@ def close_lakes(spark: SparkSession) -> int:
 
 
 def open_lake(spark: SparkSession, folder: str) -> "Lake":
-    """The lake of ``folder`` for this session (built once, then reused)."""
+    """The lake of ``folder`` for this session, reused until a file of the
+    landing tables is added, removed or written anew."""
     key = (spark.sparkContext.applicationId, folder)
+    landed = file_stamps(spark, [table_path(folder, name) for name in LANDING_TABLES])
     with _LOCK:
         lake = _LAKES.get(key)
-        if lake is None or lake.spark is not spark:
+        if lake is None or lake.spark is not spark or lake.landed != landed:
             lake = Lake(spark, folder)
+            lake.landed = landed
             _LAKES[key] = lake
         return lake
 
@@ -85,6 +89,8 @@ class Lake:
     DOC_KEYS = ["source", "match_id"]
     #: Landed input bytes per document bucket (one task reads one bucket).
     BYTES_PER_BUCKET = 256 * 1024 * 1024
+    #: Spark's default limit (spark.sql.sources.bucketing.maxBuckets).
+    MOST_BUCKETS = 100_000
 
     @cached_property
     def document_buckets(self) -> int:
@@ -96,7 +102,7 @@ class Lake:
         landed = total_bytes(self.spark, [table_path(self.folder, n)
                                           for n in ("match_docs", "timeline_docs", "payloads")])
         floor = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(floor, -(-landed // self.BYTES_PER_BUCKET))
+        return min(max(floor, -(-landed // self.BYTES_PER_BUCKET)), self.MOST_BUCKETS)
 
     @cached_property
     def match_documents(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from arenastat.functions import shapes
 from arenastat.functions.text import blank_to_null, part
 from arenastat.functions.times import parse_utc
-from arenastat.functions.typed_json import JSON_OPTIONS, frame_ok, text_elements
+from arenastat.functions.typed_json import framed, text_elements
 from arenastat.plans.catalog import typed_by_kind
 
 ACCOUNT = "account-v1.account"
@@ -31,13 +31,7 @@ RECORD_SHAPES = {"account": shapes.ACCOUNT, "summoner": shapes.SUMMONER, "master
 
 
 def _object_field_texts(body: Column, fields: dict[str, T.DataType]) -> Column:
-    schema = T.StructType([
-        T.StructField("d", T.ArrayType(T.StructType([T.StructField(k, v) for k, v in fields.items()]))),
-        T.StructField("z", T.LongType()),
-        T.StructField("_corrupt", T.StringType()),
-    ])
-    parsed = F.from_json(F.concat(F.lit('{"d":['), body, F.lit('],"z":0}')), schema, JSON_OPTIONS)
-    return F.when(frame_ok(parsed), F.try_element_at(parsed["d"], F.lit(1)))
+    return framed(body, T.StructType([T.StructField(k, v) for k, v in fields.items()]))
 
 
 PAYLOAD_COLS = ["payload_id", "input_id", "dataset", "natural_key", "routing_value"]
@@ -144,11 +138,11 @@ def quarantine_records(static: DataFrame, players: DataFrame) -> DataFrame:
         return df.select(F.lit("error").alias("severity"), "input_id", F.lit(path).alias("source_path"),
                          F.lit(rule).alias("rule"), F.lit(detail).alias("detail"))
     bad_static = rows(static.filter(~F.col("valid")), "$.data.*", "invalid_static_record",
-                      "Incompatible typed static record")
+                      "A catalog record holds a value of the wrong kind")
     bad_player = rows(players.filter(F.col("kind").isin("account", "summoner", "mastery", "challenge") & ~F.col("valid")),
-                      "$", "invalid_record", "Invalid typed snapshot record")
+                      "$", "invalid_record", "A player record holds a value of the wrong kind")
     no_identity = rows(rank_records(players).filter(~F.col("attributable")), "$[*].puuid", "missing_player_identity",
-                       "Cannot attribute rank record without PUUID")
+                       "A ladder entry names no player")
     return bad_static.unionByName(bad_player).unionByName(no_identity)
 
 

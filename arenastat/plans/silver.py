@@ -18,13 +18,9 @@ P_KEY = ["source", "match_id", "participant_id"]
 CANONICAL_ROLES = ("TOP", "JUNGLE", "MIDDLE", "BOTTOM", "UTILITY")
 
 
-# Epoch milliseconds beyond this magnitude (about the year 5000) are not
-# times; they read as NULL instead of overflowing the timestamp conversion.
-MAX_EPOCH_MS = 10**14
-
-
 def epoch_ms(col: Column) -> Column:
-    return F.when(F.abs(col) < F.lit(MAX_EPOCH_MS), F.timestamp_millis(col))
+    """The instant of a number of milliseconds, NULL if it can't be stored."""
+    return F.timestamp_micros(F.try_multiply(col, F.lit(1000)))
 
 
 def silver_matches(valid: DataFrame) -> DataFrame:

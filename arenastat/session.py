@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 #: Settings every job in this library relies on.  UTC keeps the instants
 #: of parsed text times independent of the machine; LAST_WIN keeps a JSON
 #: object with a repeated key from failing a whole job when it is read as a
-#: map (the document is still checked by the strict parser).
+#: map (the document is still checked by the strict parser), and as a VARIANT.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -102,13 +103,7 @@ def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int
     token = uuid.uuid4().hex
     path = os.path.join(base, "tables", f"{name}-{token}")
     table = f"arenastat_{name.replace('-', '_')}_{token}"
-    try:
-        df.repartition(n, *keys).write.bucketBy(n, *keys) \
-            .option("path", path).format("parquet").saveAsTable(table)
-    except Exception:
-        # A session whose catalog cannot hold the table still gets the same
-        # rows, written once, without the co-location.
-        return materialize(df, name)
+    df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", path).format("parquet").saveAsTable(table)
     app = spark.sparkContext.applicationId
     _WRITTEN.setdefault(app, []).append(path)
     _TABLES.setdefault(app, []).append(table)

@@ -84,3 +84,16 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
         if fs.exists(p):
             total += int(fs.getContentSummary(p).getLength())
     return total
+
+
+def file_stamps(spark: SparkSession, paths: list[str]) -> frozenset[tuple[str, int, int]]:
+    """Path, size and time of change of every file under ``paths``."""
+    found = set()
+    for path in paths:
+        fs, p, _ = _fs(spark, path)
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                f = files.next()
+                found.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return frozenset(found)

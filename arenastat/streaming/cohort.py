@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from arenastat.streaming import sinks
 from arenastat.streaming.documents import CONTRIBUTION, candidate_stream, typed_match_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
-from arenastat.streaming.state import best_of, clean
+from arenastat.streaming.state import best_of, whole
 
 STATE = "observed_us long, priority int, payload_id long, input_id string, contrib string"
 OUTPUT = "source string, match_id string, sign int, contrib string"
@@ -34,7 +34,7 @@ def _update(key, frames, state):
     rows = []
     for pdf in frames:
         for r in pdf.itertuples(index=False):
-            rows.append((clean(r.observed_us), int(r.priority), int(r.payload_id), r.input_id, r.contrib))
+            rows.append((whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id, r.contrib))
     best = best_of(current, rows)
     if best is None or best == current:
         return

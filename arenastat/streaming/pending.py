@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from arenastat.streaming import sinks
 from arenastat.streaming.documents import candidate_stream, typed_match_arrivals, typed_timeline_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
-from arenastat.streaming.state import best_of, clean
+from arenastat.streaming.state import best_of, whole
 
 STATE = ("m_observed_us long, m_priority int, m_payload_id long, m_input_id string, m_ok boolean, "
          "t_observed_us long, t_priority int, t_payload_id long, t_input_id string")
@@ -35,7 +35,7 @@ def _update(key, frames, state):
     m_rows, t_rows = [], []
     for pdf in frames:
         for r in pdf.itertuples(index=False):
-            cand = (clean(r.observed_us), int(r.priority), int(r.payload_id), r.input_id)
+            cand = (whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id)
             if r.kind == "match":
                 m_rows.append(cand + (bool(r.match_ok),))
             else:

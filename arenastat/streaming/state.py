@@ -9,13 +9,10 @@ few candidates of one key in one micro-batch.
 
 from __future__ import annotations
 
-import math
-
 
 def rank(candidate: tuple) -> tuple:
     observed_us, priority, payload_id = candidate[0], candidate[1], candidate[2]
-    known = observed_us is not None and not (isinstance(observed_us, float) and math.isnan(observed_us))
-    return (known, int(observed_us) if known else 0, int(priority), int(payload_id))
+    return (observed_us is not None, observed_us or 0, priority, payload_id)
 
 
 def best_of(current: tuple | None, rows) -> tuple | None:
@@ -27,12 +24,7 @@ def best_of(current: tuple | None, rows) -> tuple | None:
     return best
 
 
-def clean(value):
-    """pandas NaN/NA -> None, numpy scalars -> Python scalars."""
-    if value is None:
-        return None
-    if isinstance(value, float) and math.isnan(value):
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+def whole(value) -> int | None:
+    """An integer that pandas may have turned into a float beside missing
+    ones; the state column takes only integers."""
+    return None if value is None or value != value else int(value)

@@ -112,23 +112,14 @@ def test_bans_and_totals(spark, folder):
 
 
 def test_approx_players_within_tolerance(spark, folder, eligible):
-    exact = {(r.source, r.patch): r.n for r in eligible.filter("puuid IS NOT NULL AND puuid <> ''")
-             .groupBy("source", "patch").agg(F.countDistinct("puuid").alias("n")).collect()}
+    exact = {(r.source, r.patch): r.n for r in eligible.groupBy("source", "patch").agg(
+        F.countDistinct(F.expr("nullif(puuid, '')")).alias("n")).collect()}
     got = {(r.source, r.patch): r.players for r in jobs.approx_players_per_patch(spark, folder).collect()}
     assert set(got) == set(exact)
     for k, v in got.items():
         assert abs(v - exact[k]) <= 0.05 * exact[k]
 
 
-def test_approx_players_large_groups_use_the_sketch(spark, folder):
-    em = open_lake(spark, folder).eligible_matches
-    sketch_only = {(r.source, r.patch): r.players for r in gold.approx_players_per_patch(em, exact_below=0).collect()}
-    hybrid = {(r.source, r.patch): r.players for r in gold.approx_players_per_patch(em).collect()}
-    assert set(sketch_only) == set(hybrid)
-    for k, v in sketch_only.items():
-        assert abs(v - hybrid[k]) <= 0.05 * hybrid[k]
-
-
 def test_event_participants_match_join_formulation(spark, folder):
     links = jobs.event_links(spark, folder)
     known = jobs.silver_participants(spark, folder).select("source", "match_id", "participant_id")

@@ -5,11 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from arenastat.functions.shapes import BOOL, DOUBLE, LONG, STR, Arr, Map, Obj
 from arenastat.functions.typed_json import strict_parse, text_elements, text_members
 
-SHAPE = Obj({"id": LONG, "name": STR, "ok": BOOL, "x": DOUBLE, "items": Arr(Obj({"id": LONG})),
-             "m": Map(Obj({"k": LONG}))})
+SHAPE = """struct<id: bigint, name: string, ok: boolean, x: double, items: array<struct<id: bigint>>,
+m: map<string, struct<k: bigint>>>"""
 
 # (body, valid, typed id) — bodies are made up for the test.
 CASES = [
@@ -58,6 +57,11 @@ CASES = [
     ('{"id":1} trailing', False, None),
     ('{"id":1}]}', False, None),
     ('{"id":1}{"id":2}', False, None),
+    ('{"id":1}],"q":[1', False, None),
+    ('{"id":1}],"d":[{"id":2}', False, None),
+    ('{"id":1}],"z":0} trailing', False, None),
+    ('{"id":9.21e18}', True, 9210000000000000000),
+    ('{"id":9.3e18}', False, None),
     ('{"id":1},{"id":2}', False, None),
     ('', False, None),
     ('   ', False, None),
@@ -99,9 +103,10 @@ def test_nested_values_typed(spark):
 
 
 def test_root_containers(spark):
-    df = spark.createDataFrame([('[1,"a",{"b":1}]',), ('{"a":[1]}',), ('[1',), ('{}',)], "body string")
+    df = spark.createDataFrame([('[1,"a",{"b":1}]',), ('{"a":[1]}',), ('[1',), ('{}',), ('[1]],"q":[[1]',)], "body string")
     rows = df.select(text_elements(F.col("body")).alias("e"), text_members(F.col("body")).alias("m")).collect()
     assert rows[0].e == ["1", "a", '{"b":1}'] and rows[0].m is None
     assert rows[1].e is None and rows[1].m == {"a": "[1]"}
     assert rows[2].e is None and rows[2].m is None
     assert rows[3].e is None and rows[3].m == {}
+    assert rows[4].e is None and rows[4].m is None
