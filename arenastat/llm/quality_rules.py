@@ -19,6 +19,8 @@ from arenastat.llm.samples import labelled_sample
 from arenastat.llm.texts import Block, compute, free_name, mix
 
 BITS = 18
+#: Examples that a step of the fit takes at a time.
+PART = 100
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -92,23 +94,31 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = 3000, steps: int =
     if len({r.label for r in examples}) < 2:
         return empty
     target = np.array([r.label for r in examples], np.float64)
-    ids = np.frombuffer(b"".join(r.ids for r in examples), np.int32)
-    values = np.frombuffer(b"".join(r["values"] for r in examples), np.float32)
-    row = np.repeat(np.arange(len(examples)), [len(r.ids) // 4 for r in examples])
-    held = np.arange(len(examples)) % 4 == 3
+    # Parts of a few examples keep the arrays of each step small.
+    split = [(slice(at, at + PART), examples[at:at + PART]) for at in range(0, len(target), PART)]
+    split = [(at, np.array([len(r.ids) // 4 for r in rows]), np.frombuffer(b"".join(r.ids for r in rows), np.int32),
+              np.frombuffer(b"".join(r["values"] for r in rows), np.float32)) for at, rows in split]
+    del examples
+
+    def margins(weights: np.ndarray, bias: float) -> np.ndarray:
+        return bias + np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[ids] * values, len(sizes))
+                                      for _, sizes, ids, values in split])
+
+    held = np.arange(len(target)) % 4 == 3
     share = np.where(target == 1, 1 / max(1, (target[~held] == 1).sum()), 1 / max(1, (target[~held] == 0).sum())) * ~held
     weights, bias = np.zeros(1 << BITS), 0.0
     first, second = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, steps + 1):
-        margin = np.bincount(row, weights[ids] * values, len(examples)) + bias
-        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - target) * share
-        slope = np.append(np.bincount(ids, error[row] * values, len(weights)) + 1e-7 * weights, error.sum())
+        error = (1 / (1 + np.exp(-np.clip(margins(weights, bias), -30, 30))) - target) * share
+        slope = np.append(1e-7 * weights, error.sum())
+        for at, sizes, ids, values in split:
+            slope[:-1] += np.bincount(ids, np.repeat(error[at], sizes) * values, len(weights))
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope * slope
         change = 0.5 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-5)
         weights -= change[:-1]
         bias -= change[-1]
-    margin = np.bincount(row, weights[ids] * values, len(examples)) + bias
+    margin = margins(weights, bias)
     use = held if len(set(target[held])) == 2 else np.ones(len(held), bool)
     slope, offset = _calibrate(margin[use], target[use])
     return Model(weights.astype(np.float32), float(bias), slope, offset)
