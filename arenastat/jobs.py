@@ -291,6 +291,11 @@ def cohort_patch_trend(spark: SparkSession, folder: str) -> DataFrame:
     return serve.cohort_patch_trend(lake.served("gold_champion_stats"), lake.served("gold_patch_totals"))
 
 
+def champion_role_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each champion's games by role, to flag off-role picks."""
+    return serve.champion_role_share(open_lake(spark, folder).served("gold_champion_stats"))
+
+
 def decorate_names(spark: SparkSession, folder: str) -> DataFrame:
     """Spell pairs and rune choices of the top tables with display names."""
     lake = open_lake(spark, folder)

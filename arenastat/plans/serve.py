@@ -10,7 +10,7 @@ number of champions and patches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arenastat.functions.rounding import ASCII_LOWER, ASCII_UPPER, ascii_lower, pct, r1, r2, rnd
@@ -339,3 +339,13 @@ def cohort_patch_trend(stats: DataFrame, patch_totals: DataFrame) -> DataFrame:
         F.col("games").cast("bigint").alias("games"), win_rate.alias("win_rate"),
         F.col("previous_games").cast("bigint").alias("previous_games"), prev_rate.alias("previous_win_rate"),
         (F.round(win_rate - prev_rate, 1)).alias("win_rate_change"))
+
+
+def champion_role_share(stats: DataFrame) -> DataFrame:
+    """The share of a champion's games that it plays in each role of a cohort;
+    ``off_role`` marks the roles that another one exceeds in games."""
+    champion = Window.partitionBy("source", "patch", "champion_id")
+    return stats.select(
+        "source", "patch", "champion_id", "role", "games", F.sum("games").over(champion).alias("champion_games"),
+        (F.col("games") / F.sum("games").over(champion)).alias("role_share"),
+        (F.col("games") < F.max("games").over(champion)).alias("off_role"))

@@ -156,3 +156,10 @@ def test_tier_ties_keep_server_order(spark):
                                         "games bigint, win_rate double")
     order = [r.champion_id for r in serve.tier_list(table).orderBy("rank").collect()]
     assert order == [3, 2, 1]  # equal rates: name, then games descending
+
+
+def test_role_share(spark):
+    stats = spark.createDataFrame([("riot", "16.1", 1, "TOP", 6), ("riot", "16.1", 1, "MIDDLE", 2), ("riot", "16.1", 2, "TOP", 3),
+                                   ("riot", "16.1", 2, "JUNGLE", 3)], "source string, patch string, champion_id long, role string, games long")
+    rows = {(r.champion_id, r.role): (r.champion_games, r.role_share, r.off_role) for r in serve.champion_role_share(stats).collect()}
+    assert rows == {(1, "TOP"): (8, 0.75, False), (1, "MIDDLE"): (8, 0.25, True), (2, "TOP"): (6, 0.5, False), (2, "JUNGLE"): (6, 0.5, False)}
