@@ -153,7 +153,6 @@ def _same(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _counts(block: Block) -> list[np.ndarray]:
     """Words, their code points, symbols, repeated lines and repeated words."""
     words, lines, n = block.words(), block.lines(), len(block)
-    edges = np.zeros(len(block.data) + 1, np.int64)
     points = np.concatenate(([0], np.cumsum((block.data & 0xC0) != 0x80)))
     chars = np.bincount(words.rows(), points[words.ends] - points[words.starts], n)
     with_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
