@@ -1,9 +1,10 @@
 """Run one job from the command line.
 
-    python -m arenastat <job> <landing-folder> [--out DIR] [--show N] [--master URL]
+    python -m arenastat <job> <landing-folder> [--out DIR] [--commit DIR] [--show N] [--master URL]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet to DIR.  Job names are the functions of ``arenastat.jobs``.
+as Parquet to DIR.  ``--commit`` names the folder where landing, publishing
+and rebuild jobs keep their tables.  Job names are the functions of ``arenastat.jobs``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=job_names(), metavar="JOB", help="a job of arenastat.jobs, e.g. gold_champion_stats")
     parser.add_argument("folder", help="folder holding the landing tables as <name>.parquet")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--commit", help="folder for the tables that the job keeps (its out_dir)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
@@ -38,7 +40,10 @@ def main(argv: list[str] | None = None) -> int:
         from arenastat.session import ensure_checkpoint_dir
         spark = SparkSession.builder.getOrCreate()
         ensure_checkpoint_dir(spark)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    if args.commit and "out_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no tables")
+    result = job(spark, args.folder, **({"out_dir": args.commit} if args.commit else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

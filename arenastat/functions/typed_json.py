@@ -12,7 +12,8 @@ container at any depth sets the corrupt column or breaks the frame.
 * Fast path: the wrapped body is read with the typed shape.  Spark's
   compiled JSON reader converts every leaf directly and marks the record
   corrupt on any mismatch, so a clean document is typed in one step.
-* Slow path, only for bodies the fast path rejects: the body is read again
+* Slow path, only for bodies that the fast path rejects and those with a text
+  that may be an object or list: the body is read again
   with a copy of the shape whose leaves are all strings; leaves are cast by
   kind with ``try_cast``-style expressions walked through arrays and maps
   with higher-order functions, and a non-null leaf whose cast is NULL marks
@@ -23,15 +24,15 @@ Everything is row-local: no UDF and no shuffle.
 Leaf rules.  Integers take JSON integers, numbers (rounded half to even),
 ``true``/``false`` (1/0) and text holding an integer; values beyond signed
 64 bits fail.  Booleans take ``true``/``false``.  Doubles take numbers.
-Strings take any scalar (a nested value is kept as its JSON text).  Text
-leaves cannot tell a quoted value from a bare one, so documents on this
-path are also read as VARIANT to reject text where only numbers or booleans
-belong.
+Strings take any scalar but no object or list.  Text leaves cannot tell a
+quoted value from a bare one, so documents on this path are also read as
+VARIANT, which keeps the JSON kind of every value.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -70,6 +71,12 @@ def text_schema(kind: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def _bound(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body
+    names it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def framed(raw: Column, kind: T.DataType) -> Column:
     """The body read as ``kind``; NULL unless it is exactly one such value.
 
@@ -78,10 +85,10 @@ def framed(raw: Column, kind: T.DataType) -> Column:
     frame = T.StructType([T.StructField("d", T.ArrayType(kind)), T.StructField(_END, T.LongType()),
                           T.StructField("_corrupt", T.StringType())])
     text = F.concat(F.lit('{"d":['), raw, F.lit(f'],"{_END}":0}}'))
-    read = F.from_json(text, frame, JSON_OPTIONS)
-    whole = (read["_corrupt"].isNull() & (read[_END] == 0) & (F.size(read["d"]) == 1)
-             & (F.json_object_keys(text) == F.array(F.lit("d"), F.lit(_END))))
-    return F.when(whole, F.try_element_at(read["d"], F.lit(1)))
+    keys = F.array(F.lit("d"), F.lit(_END))
+    return _bound(F.from_json(text, frame, JSON_OPTIONS), lambda read: F.when(
+        read["_corrupt"].isNull() & (read[_END] == 0) & (F.size(read["d"]) == 1) & (F.json_object_keys(text) == keys),
+        F.try_element_at(read["d"], F.lit(1))))
 
 
 def to_long(s: Column) -> Column:
@@ -115,6 +122,16 @@ def _only_text(shape) -> bool:
     return isinstance(shape, T.StringType)
 
 
+def _holds_text(shape) -> bool:
+    if isinstance(shape, T.StructType):
+        return any(_holds_text(f.dataType) for f in shape)
+    if isinstance(shape, T.ArrayType):
+        return _holds_text(shape.elementType)
+    if isinstance(shape, T.MapType):
+        return _holds_text(shape.valueType)
+    return isinstance(shape, T.StringType)
+
+
 def typed(c: Column, shape) -> Column:
     """Cast a text-leaf value to the typed shape (NULL stays NULL)."""
     if isinstance(shape, T.StructType):
@@ -153,30 +170,53 @@ def misfit(c: Column, shape) -> Column:
     return c.isNotNull() & typed(c, shape).isNull()
 
 
+def may_nest(c: Column, shape) -> Column:
+    """TRUE when some text under ``c`` starts like an object or a list.
+
+    It only gathers fields and joins texts.  ``flatten`` gives NULL for lists
+    of which one is NULL; these count as well."""
+    if isinstance(shape, T.StringType):
+        return F.coalesce(c.rlike(r"^[\[{]"), F.lit(False))
+    if isinstance(shape, T.MapType):
+        return may_nest(F.map_values(c), T.ArrayType(shape.valueType))
+    kind = shape.elementType if isinstance(shape, T.ArrayType) else shape
+    if isinstance(kind, T.StructType):
+        many = isinstance(shape, T.ArrayType)
+        parts = [may_nest(c[f.name], T.ArrayType(f.dataType) if many else f.dataType)
+                 for f in kind if _holds_text(f.dataType)]
+        return reduce(or_, parts, F.lit(False))
+    if isinstance(kind, T.ArrayType):
+        return (c.isNotNull() & F.flatten(c).isNull()) | may_nest(F.flatten(c), kind)
+    if isinstance(kind, T.StringType):
+        return F.coalesce(F.array_join(c, "\n").rlike(r"(?m)^[\[{]"), F.lit(False))
+    return F.lit(_holds_text(kind))
+
+
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def quoted_misfit(v: Column, shape) -> Column:
-    """TRUE when a leaf arrives as a JSON string its kind does not accept:
+def kind_misfit(v: Column, shape) -> Column:
+    """TRUE when a leaf has a JSON kind that its type does not accept:
     integer fields take only integer text, boolean and double fields take no
-    text at all.  ``v`` is the body as VARIANT, which keeps the JSON kind of
-    every value (text-leaf parsing cannot tell ``"7"`` from ``7``)."""
-    if _only_text(shape):
-        return F.lit(False)
+    text at all, text fields take no object or list.  ``v`` is the body as
+    VARIANT, which keeps the JSON kind of every value (text-leaf parsing
+    cannot tell ``"7"`` from ``7``)."""
     if isinstance(shape, T.StructType):
-        parts = [quoted_misfit(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType)
-                 for f in shape if not _only_text(f.dataType)]
+        parts = [kind_misfit(F.try_variant_get(v, f"$.{f.name}", "variant"), f.dataType) for f in shape]
         out = parts[0]
         for p in parts[1:]:
             out = out | p
         return out
     if isinstance(shape, T.ArrayType):
         return F.coalesce(F.exists(F.try_variant_get(v, "$", "array<variant>"),
-                                   lambda x: quoted_misfit(x, shape.elementType)), F.lit(False))
+                                   lambda x: kind_misfit(x, shape.elementType)), F.lit(False))
     if isinstance(shape, T.MapType):
         return F.coalesce(F.exists(F.map_values(F.try_variant_get(v, "$", "map<string,variant>")),
-                                   lambda x: quoted_misfit(x, shape.valueType)), F.lit(False))
-    is_text = F.schema_of_variant(v) == "STRING"
+                                   lambda x: kind_misfit(x, shape.valueType)), F.lit(False))
+    kind = F.schema_of_variant(v)
+    if isinstance(shape, T.StringType):
+        return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+    is_text = kind == "STRING"
     if isinstance(shape, T.LongType):
         return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT), F.lit(False))
     return F.coalesce(is_text, F.lit(False))
@@ -194,19 +234,20 @@ def strict_parse(raw: Column, shape: str) -> Column:
     the typed ``doc`` instead of parsing again.
     """
     kind = spark_type(shape)
-    fast, slow = framed(raw, kind), framed(raw, text_schema(kind))
-    valid = slow.isNotNull() & ~misfit(slow, kind) & ~quoted_misfit(F.try_parse_json(raw), kind)
-    return F.when(fast.isNotNull(), F.struct(fast.alias("doc"), F.lit(True).alias("valid"))).otherwise(
-        F.struct(F.when(valid, typed(slow, kind)).alias("doc"), F.coalesce(valid, F.lit(False)).alias("valid")))
+    clean = _bound(framed(raw, kind), lambda doc: F.when(~may_nest(doc, kind), doc))
+    fits = ~_bound(F.try_parse_json(raw), lambda v: kind_misfit(v, kind))
+    mended = _bound(framed(raw, text_schema(kind)), lambda doc: F.when(~misfit(doc, kind) & fits, typed(doc, kind)))
+    return _bound(F.coalesce(clean, mended), lambda doc: F.struct(doc.alias("doc"), doc.isNotNull().alias("valid")))
 
 
-def text_elements(raw: Column) -> Column:
-    """Elements of a root JSON array, each kept as its JSON text; NULL when
-    the body is not exactly one array."""
-    return framed(raw, T.ArrayType(T.StringType()))
+def elements(raw: Column) -> Column:
+    """Elements of a root JSON array as VARIANT, which keeps quoted text apart
+    from the object or number it may hold; NULL when the body is not exactly
+    one array."""
+    return framed(raw, T.ArrayType(T.VariantType()))
 
 
-def text_members(raw: Column) -> Column:
-    """Members of a root JSON object as ``map<name, JSON text>``; NULL when
-    the body is not exactly one object."""
-    return framed(raw, T.MapType(T.StringType(), T.StringType()))
+def members(raw: Column) -> Column:
+    """Members of a root JSON object as ``map<name, VARIANT>``; NULL when the
+    body is not exactly one object."""
+    return framed(raw, T.MapType(T.StringType(), T.VariantType()))

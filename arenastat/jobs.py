@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from arenastat.plans import gold, ingest, publish, rebuild, serve, staging, validate
 from arenastat.plans.lake import open_lake
-from arenastat.session import ensure_checkpoint_dir
+from arenastat.session import ensure_checkpoint_dir, materialize
 from arenastat.sources import landing, ledger
+from arenastat.sources.tables import read_table
 
 
 # --- staging -----------------------------------------------------------------
@@ -306,33 +307,58 @@ def decorate_names(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- landing and ledgers ---------------------------------------------------------------
 
-def land_responses(spark: SparkSession, folder: str) -> DataFrame:
+# These jobs return what a landing step gives; with ``out_dir`` they commit it there first.
+
+def land_responses(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Version the incoming response batch against the landed payloads."""
     lake = open_lake(spark, folder)
-    return landing.land_responses(lake.table("fetched_responses"), lake.table("payloads"))
+    responses, payloads = lake.table("fetched_responses"), lake.table("payloads")
+    if out_dir is None:
+        return landing.land_responses(responses, payloads)
+    result = materialize(
+        landing.land_responses(responses, landing.with_committed(payloads, "payloads", out_dir)), "versions")
+    landing.write_landing(responses, payloads, lake.table("payload_observations"), out_dir)
+    return result
 
 
-def backfill_observations(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_observations(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """A legacy observation for each payload that has none."""
     lake = open_lake(spark, folder)
-    return landing.backfill_observations(lake.table("payloads"), lake.table("payload_observations"))
+    payloads, observations = lake.table("payloads"), lake.table("payload_observations")
+    if out_dir is None:
+        return landing.backfill_observations(payloads, observations)
+    known = landing.with_committed(observations, "payload_observations", out_dir)
+    result = materialize(landing.backfill_observations(payloads, known), "backfill")
+    landing.write_backfill(payloads, observations, out_dir)
+    return result
 
 
-def migrate_insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
+def migrate_insert_ignore(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The keyed match table after merging API match payloads by match id."""
     lake = open_lake(spark, folder)
-    return landing.migrate_insert_ignore(lake.table("match_docs"), lake.table("payloads"))
+    if out_dir is None:
+        return landing.migrate_insert_ignore(lake.table("match_docs"), lake.table("payloads"))
+    landing.write_migration(lake.table("match_docs"), lake.table("payloads"), out_dir)
+    return read_table(spark, out_dir, "match_docs")
 
 
-def upsert_champion_cache(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_champion_cache(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The champion cache refreshed from the newest English summary."""
     lake = open_lake(spark, folder)
-    return landing.upsert_champion_cache(lake.table("champion_cache"), lake.table("payloads"))
+    cache, payloads = lake.table("champion_cache"), lake.table("payloads")
+    if out_dir is None:
+        return landing.upsert_champion_cache(cache, payloads)
+    landing.write_champion_cache(cache, payloads, lake.table("meta_entries"), out_dir)
+    return read_table(spark, out_dir, "champion_cache")
 
 
-def purge_cohort(spark: SparkSession, folder: str, cohort: str = "demo") -> DataFrame:
+def purge_cohort(spark: SparkSession, folder: str, cohort: str = "demo", out_dir: str | None = None) -> DataFrame:
     """The keyed match table without the demo cohort."""
-    return landing.purge_cohort(open_lake(spark, folder).table("match_docs"), cohort)
+    docs = open_lake(spark, folder).table("match_docs")
+    if out_dir is None:
+        return landing.purge_cohort(docs, cohort)
+    landing.write_purge(docs, out_dir, cohort)
+    return read_table(spark, out_dir, "match_docs")
 
 
 def run_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -462,9 +488,9 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Report of a rebuild: row counts per model, issues by severity, input
-    counts and stage times."""
-    return rebuild.full_rebuild(spark, folder, out_dir)
+    """Recorded reports of the rebuilds: row counts per model, issues by
+    severity, input counts and stage times of each run."""
+    return ledger.run_reports(rebuild.recorded_runs(spark, folder, out_dir))
 
 
 # --- streaming ------------------------------------------------------------------------------

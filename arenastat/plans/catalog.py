@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from arenastat.functions import shapes
 from arenastat.functions.text import version_key
-from arenastat.functions.typed_json import framed, spark_type, strict_parse, text_elements
+from arenastat.functions.typed_json import elements, framed, spark_type, strict_parse
 from arenastat.operators.ranking import latest_per_key
 
 OBJECT_RECORDS = {
@@ -30,9 +30,9 @@ ENTITY_SHAPES = {"champion": shapes.CHAMPION, "item": shapes.ITEM, "spell": shap
 
 
 def data_members(body: Column) -> Column:
-    """``$.data`` of a body as ``map<record key, record JSON text>``; NULL
+    """``$.data`` of a body as ``map<record key, record as VARIANT>``; NULL
     when the body is not one object or ``data`` is not an object."""
-    return framed(body, T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))]))["data"]
+    return framed(body, T.StructType([T.StructField("data", T.MapType(T.StringType(), T.VariantType()))]))["data"]
 
 
 PAYLOAD_COLS = ["payload_id", "input_id", "dataset", "static_version", "locale", "observed_at"]
@@ -54,11 +54,12 @@ def static_records(payloads: DataFrame) -> DataFrame:
             F.explode(data_members(F.col("response_json"))).alias("record_key", "record")))
     parts.append(base.filter(F.col("dataset") == STYLE_DATASET).select(
         F.lit("rune_style").alias("entity"), *PAYLOAD_COLS,
-        F.posexplode(text_elements(F.col("response_json"))).alias("_pos", "record"))
+        F.posexplode(elements(F.col("response_json"))).alias("_pos", "record"))
         .select("entity", *PAYLOAD_COLS, F.col("_pos").cast("string").alias("record_key"), "record"))
     records = parts[0]
     for part in parts[1:]:
         records = records.unionByName(part)
+    records = records.withColumn("record", F.to_json("record"))
     return typed_by_kind(records, "entity", ENTITY_SHAPES, PAYLOAD_COLS + ["record_key"])
 
 
@@ -240,8 +241,8 @@ def reference_with_placeholders(payloads: DataFrame, matches: DataFrame) -> Data
     for entity, (dataset, id_field, name_field, match_col) in REFERENCE_LISTS.items():
         schema = T.StructType([T.StructField(id_field, T.StringType()), T.StructField(name_field, T.StringType())])
         published = payloads.filter(F.col("dataset") == dataset).select(
-            "observed_at", "input_id", F.explode(text_elements(F.col("response_json"))).alias("el")
-        ).select("observed_at", "input_id", F.from_json("el", schema, {"mode": "PERMISSIVE"}).alias("r")) \
+            "observed_at", "input_id", F.explode(elements(F.col("response_json"))).alias("el")
+        ).select("observed_at", "input_id", F.from_json(F.to_json("el"), schema, {"mode": "PERMISSIVE"}).alias("r")) \
             .filter(F.col("r").isNotNull()) \
             .select(F.lit(entity).alias("entity"), F.col("r")[id_field].try_cast("bigint").alias("id"),
                     F.col("r")[name_field].alias("name"), "observed_at", "input_id")

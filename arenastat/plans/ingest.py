@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.functions.times import SQL_PARSE_UTC, parse_utc
-from arenastat.functions.typed_json import text_elements, text_members
+from arenastat.functions.typed_json import elements, members
 from arenastat.operators.ranking import rank_within
 
 MATCH_IDS = "match-v5.match-ids"
@@ -20,16 +20,11 @@ ENTRY_PAGES = ("league-v4.entries", "league-exp-v4.entries")
 APEX = "league-v4.apex-league"
 
 
-def _variant_elements(body: Column, path: str = "$") -> Column:
-    return F.try_variant_get(F.try_parse_json(body), path, "array<variant>")
-
-
 def listed_ids(payloads: DataFrame) -> DataFrame:
     """(payload_id, fetched_at, position, match_id) for every string element
     of match-id listing bodies that are exactly one JSON array."""
-    rows = payloads.filter(F.col("dataset") == MATCH_IDS).filter(text_elements(F.col("response_json")).isNotNull())
-    return rows.select("payload_id", "fetched_at",
-                       F.posexplode(_variant_elements(F.col("response_json"))).alias("position", "e")) \
+    return payloads.filter(F.col("dataset") == MATCH_IDS) \
+        .select("payload_id", "fetched_at", F.posexplode(elements(F.col("response_json"))).alias("position", "e")) \
         .filter(F.schema_of_variant("e") == "STRING") \
         .select("payload_id", "fetched_at", "position", F.variant_get("e", "$", "string").alias("match_id"))
 
@@ -61,12 +56,10 @@ def distinct_first_seen_cap(payloads: DataFrame, max_matches: int = 500) -> Data
 def ladder_entries(payloads: DataFrame) -> DataFrame:
     """Object entries of league pages and apex leagues, with position."""
     pages = payloads.filter(F.col("dataset").isin(*ENTRY_PAGES)) \
-        .filter(text_elements(F.col("response_json")).isNotNull()) \
-        .select("payload_id", "fetched_at", F.posexplode(_variant_elements(F.col("response_json")))
-                .alias("entry_index", "e"))
-    apex = payloads.filter(F.col("dataset") == APEX).filter(text_members(F.col("response_json")).isNotNull()) \
-        .select("payload_id", "fetched_at", F.posexplode(_variant_elements(F.col("response_json"), "$.entries"))
-                .alias("entry_index", "e"))
+        .select("payload_id", "fetched_at", F.posexplode(elements(F.col("response_json"))).alias("entry_index", "e"))
+    listed = F.try_variant_get(members(F.col("response_json"))["entries"], "$", "array<variant>")
+    apex = payloads.filter(F.col("dataset") == APEX) \
+        .select("payload_id", "fetched_at", F.posexplode(listed).alias("entry_index", "e"))
     return pages.unionByName(apex).filter(F.schema_of_variant("e").startswith("OBJECT"))
 
 

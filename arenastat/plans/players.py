@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from arenastat.functions import shapes
 from arenastat.functions.text import blank_to_null, part
 from arenastat.functions.times import parse_utc
-from arenastat.functions.typed_json import framed, text_elements
+from arenastat.functions.typed_json import elements, framed
 from arenastat.plans.catalog import typed_by_kind
 
 ACCOUNT = "account-v1.account"
@@ -47,21 +47,22 @@ def player_records(payloads: DataFrame) -> DataFrame:
         *PAYLOAD_COLS, F.when(F.col("dataset") == ACCOUNT, "account").otherwise("summoner").alias("kind"),
         F.lit(0).alias("position"), body.alias("record"), null_text.alias("page_queue"), null_text.alias("page_tier"))
     masteries = base.filter(F.col("dataset") == MASTERIES).select(
-        *PAYLOAD_COLS, F.lit("mastery").alias("kind"), F.posexplode(text_elements(body)).alias("position", "record"),
+        *PAYLOAD_COLS, F.lit("mastery").alias("kind"), F.posexplode(elements(body)).alias("position", "record"),
         null_text.alias("page_queue"), null_text.alias("page_tier"))
     challenges = base.filter(F.col("dataset") == CHALLENGES).select(
         *PAYLOAD_COLS, F.lit("challenge").alias("kind"),
-        F.posexplode(_object_field_texts(body, {"challenges": T.ArrayType(T.StringType())})["challenges"])
+        F.posexplode(_object_field_texts(body, {"challenges": T.ArrayType(T.VariantType())})["challenges"])
         .alias("position", "record"), null_text.alias("page_queue"), null_text.alias("page_tier"))
     pages = base.filter(F.col("dataset").isin(*ENTRY_PAGES)).select(
-        *PAYLOAD_COLS, F.lit("rank").alias("kind"), F.posexplode(text_elements(body)).alias("position", "record"),
+        *PAYLOAD_COLS, F.lit("rank").alias("kind"), F.posexplode(elements(body)).alias("position", "record"),
         null_text.alias("page_queue"), null_text.alias("page_tier"))
     apex_body = _object_field_texts(body, {"tier": T.StringType(), "queue": T.StringType(),
-                                           "entries": T.ArrayType(T.StringType())})
+                                           "entries": T.ArrayType(T.VariantType())})
     apex = base.filter(F.col("dataset") == APEX).select(*PAYLOAD_COLS, apex_body.alias("b")).select(
         *PAYLOAD_COLS, F.lit("rank").alias("kind"), F.posexplode("b.entries").alias("position", "record"),
         F.col("b.queue").alias("page_queue"), F.col("b.tier").alias("page_tier"))
-    records = whole.unionByName(masteries).unionByName(challenges).unionByName(pages).unionByName(apex)
+    listed = masteries.unionByName(challenges).unionByName(pages).unionByName(apex)
+    records = whole.unionByName(listed.withColumn("record", F.to_json("record")))
     return typed_by_kind(records, "kind", RECORD_SHAPES,
                          PAYLOAD_COLS + [F.col("position").cast("int").alias("position"), "page_queue", "page_tier"])
 

@@ -3,8 +3,9 @@
 
 Each stage writes its tables to the run folder once and later stages read
 them back (lineage cut at every stage boundary, as materialised tables).
-The run table is rewritten as a new version: interrupted runs are marked
-failed first, then this run's row is added and finally completed.
+One run table is kept across rebuilds.  Each change commits a new version of
+it: interrupted runs are marked failed, this run's row is added, and at its
+end the row is completed, also when the rebuild stopped with an error.
 """
 
 from __future__ import annotations
@@ -61,20 +62,51 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r["model"]: r["n"] for r in union.collect()}
 
 
+def _root(spark: SparkSession, out_dir: str | None) -> str:
+    return (out_dir or f"{ensure_checkpoint_dir(spark)}/rebuilds").rstrip("/")
+
+
+def recorded_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The rebuilds recorded under ``out_dir`` and the earlier history that
+    lies in ``folder``."""
+    history = open_lake(spark, folder).table("rebuild_runs")
+    stored = ledger.stored_runs(spark, f"{_root(spark, out_dir)}/rebuild_runs")
+    return history if stored is None else stored.unionByName(history.join(stored, "run_id", "left_anti"))
+
+
 def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Rebuild everything from ``folder`` into ``out_dir``; publish when
     the gate says validated.  Returns the report as (section, name, value)."""
-    out_dir = (out_dir or f"{ensure_checkpoint_dir(spark)}/rebuilds").rstrip("/")
+    out_dir = _root(spark, out_dir)
     run_id = run_id or new_run_id()
-    run_dir = f"{out_dir}/runs/{run_id}"
     started = datetime.now(timezone.utc).isoformat()
+    table = f"{out_dir}/rebuild_runs"
+    earlier = ledger.store_runs(ledger.recover_runs(recorded_runs(spark, folder, out_dir)), table)
+
+    def record(completed: str | None, status: str, snapshot: str | None, report: dict | None, error: str | None):
+        row = _run_row(spark, run_id, started, completed, status, snapshot, report, error)
+        ledger.store_runs(earlier.unionByName(row), table)
+
+    record(None, "running", None, None, None)
+    try:
+        report, snapshot, error = _rebuild(spark, folder, out_dir, run_id)
+    except Exception as exc:
+        record(datetime.now(timezone.utc).isoformat(), "failed", None, None, f"{type(exc).__name__}: {exc}")
+        raise
+    record(datetime.now(timezone.utc).isoformat(), report["status"], snapshot, report, error)
+    rows = [("run", "status", report["status"]), ("run", "run_id", run_id)]
+    for section in ("issues", "stages_seconds", "rows", "inputs"):
+        rows += [(section, name, str(value)) for name, value in sorted(report[section].items())]
+    return spark.createDataFrame(rows, "section string, name string, value string")
+
+
+def _rebuild(spark: SparkSession, folder: str, out_dir: str, run_id: str) -> tuple[dict, str | None, str | None]:
+    """All stages of one rebuild: its report, the folder of the published
+    snapshot and why publication was refused, if it was."""
+    run_dir = f"{out_dir}/runs/{run_id}"
     stages: dict[str, float] = {}
     lake = open_lake(spark, folder)
 
-    runs = ledger.recover_runs(lake.table("rebuild_runs"))
-    runs.unionByName(_run_row(spark, run_id, started, None, "running", None, None, None)) \
-        .write.mode("errorifexists").parquet(f"{run_dir}/rebuild_runs_started")
-
     t = time.time()
     inputs = lake.transform_inputs.withColumn("transform_run_id", F.lit(run_id))
     inputs.write.mode("errorifexists").parquet(f"{run_dir}/transform_inputs")
@@ -128,12 +160,4 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, r
     report = {"run_id": run_id, "status": status, "issues": {"error": gate["errors"], "pending": gate["pending"]},
               "stages_seconds": {k: round(v, 3) for k, v in stages.items()}, "rows": counts,
               "inputs": inputs_by_table}
-    completed = datetime.now(timezone.utc).isoformat()
-    runs.unionByName(_run_row(spark, run_id, started, completed, status, snapshot, report, error)) \
-        .write.mode("errorifexists").parquet(f"{run_dir}/rebuild_runs")
-    rows = [("run", "status", status), ("run", "run_id", run_id)]
-    rows += [("issues", k, str(v)) for k, v in report["issues"].items()]
-    rows += [("stage_seconds", k, str(v)) for k, v in report["stages_seconds"].items()]
-    rows += [("rows", k, str(v)) for k, v in sorted(counts.items())]
-    rows += [("inputs", k, str(v)) for k, v in sorted(inputs_by_table.items())]
-    return spark.createDataFrame(rows, "section string, name string, value string")
+    return report, snapshot, error

@@ -31,13 +31,15 @@ def with_content_hash(responses: DataFrame) -> DataFrame:
 
 
 def landed_matches(payloads: DataFrame, batch_keys: DataFrame) -> DataFrame:
-    """Landed payload rows whose version key occurs in ``batch_keys``.
+    """Landed version keys that occur in ``batch_keys``, each with its lowest
+    payload id.
 
     A semi join with the (small) batch on the right: the landed table is
     scanned with its key columns only and probed against the batch keys,
     which adaptive execution broadcasts when they are small, so the landed
     table is never shuffled to version a batch."""
-    return payloads.select(*VERSION_KEY, "payload_id").join(batch_keys.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+    found = payloads.select(*VERSION_KEY, "payload_id").join(batch_keys.select(*VERSION_KEY), VERSION_KEY, "left_semi")
+    return found.groupBy(*VERSION_KEY).agg(F.min("payload_id").alias("payload_id"))
 
 
 def land_responses(responses: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -93,13 +95,23 @@ def committed(spark, out_dir: str, table: str):
     return spark.read.parquet(*paths) if paths else None
 
 
+def with_committed(table: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """``table`` and the rows that earlier batches committed to ``out_dir``."""
+    earlier = committed(table.sparkSession, out_dir, name)
+    return table if earlier is None else table.unionByName(earlier.select(*table.columns))
+
+
 def write_landing(responses: DataFrame, payloads: DataFrame, observations: DataFrame, out_dir: str) -> dict:
     """Land a batch into ``out_dir``: its new payload versions and its
     observations are written as one batch of both tables, made visible
-    together by the batch's commit marker (see ``committed``)."""
+    together by the batch's commit marker (see ``committed``).  Versions that
+    earlier batches committed there count as landed, so the same batch landed
+    again adds observations but no payload."""
     import uuid
 
     spark = responses.sparkSession
+    payloads = with_committed(payloads, "payloads", out_dir)
+    observations = with_committed(observations, "payload_observations", out_dir)
     batch = uuid.uuid4().hex
     versions = materialize(new_payload_versions(responses, payloads), "landed-versions")
     all_payloads = payloads.select(*VERSION_KEY, "payload_id").unionByName(versions.select(*VERSION_KEY, "payload_id"))
@@ -159,7 +171,8 @@ def upsert_champion_cache(cache: DataFrame, payloads: DataFrame) -> DataFrame:
     from arenastat.plans.catalog import data_members
 
     chosen = champion_summary_choice(payloads)
-    records = chosen.select(F.explode(data_members(F.col("response_json"))).alias("data_key", "record"))
+    records = chosen.select(F.explode(data_members(F.col("response_json"))).alias("data_key", "record")) \
+        .withColumn("record", F.to_json("record"))
 
     def field(name: str):
         return F.get_json_object(F.col("record"), f"$.{name}")
@@ -205,8 +218,7 @@ def write_backfill(payloads: DataFrame, observations: DataFrame, out_dir: str) -
     import uuid
 
     spark = payloads.sparkSession
-    earlier = committed(spark, out_dir, "payload_observations")
-    ledger = observations if earlier is None else observations.unionByName(earlier.select(*observations.columns))
+    ledger = with_committed(observations, "payload_observations", out_dir)
     batch = uuid.uuid4().hex
     rows = backfill_with_ids(payloads, ledger)
     path = os.path.join(out_dir, "payload_observations", f"batch={batch}")

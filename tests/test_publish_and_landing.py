@@ -73,8 +73,7 @@ def test_landing_batches_commit_together(spark, small):
     responses, payloads, obs = lake.table("fetched_responses"), lake.table("payloads"), lake.table("payload_observations")
     out = tempfile.mkdtemp(prefix="arenastat-land-")
     landing.write_landing(responses, payloads, obs, out)
-    landed = landing.committed(spark, out, "payloads")
-    again = landing.write_landing(responses, payloads.unionByName(landed.select(*payloads.columns)), obs, out)
+    again = landing.write_landing(responses, payloads, obs, out)
     assert again["new_versions"] == 0
     assert landing.committed(spark, out, "payload_observations").count() == 2 * responses.count()
 
@@ -123,3 +122,17 @@ def test_release_removes_only_own_tables(spark, small):
     close_lakes(spark)
     assert not os.path.exists(path) and os.path.isdir(keep)
     assert open_lake(spark, small).gold_meta.count() == 1  # lakes reopen on demand
+
+
+def test_landing_jobs_commit_once(spark, small):
+    from arenastat import jobs
+
+    out = tempfile.mkdtemp(prefix="arenastat-jobs-")
+    first = jobs.land_responses(spark, small, out_dir=out)
+    assert first.filter("is_new").count() == landing.committed(spark, out, "payloads").count() > 0
+    assert jobs.land_responses(spark, small, out_dir=out).filter("is_new").count() == 0
+    assert jobs.backfill_observations(spark, small, out_dir=out).count() > 0
+    assert jobs.backfill_observations(spark, small, out_dir=out).count() == 0
+    for job in (jobs.migrate_insert_ignore, jobs.upsert_champion_cache, jobs.purge_cohort):
+        kept = job(spark, small, out_dir=tempfile.mkdtemp(prefix="arenastat-jobs-"))
+        assert kept.count() == job(spark, small).count()

@@ -8,8 +8,12 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from arenastat import jobs
+from arenastat.plans import rebuild
 from arenastat.plans.publish import read_snapshot
+from arenastat.sources import ledger
 from tests.landing_builder import match, timeline, write_folder
 
 
@@ -40,7 +44,7 @@ def test_clean_inputs_publish(spark, small):
     assert snap is not None
     assert snap["champion_stats"].groupBy().sum("games").first()[0] == 10
     run_id = report[("run", "run_id")]
-    runs = {r.run_id: r for r in spark.read.parquet(os.path.join(out, "runs", run_id, "rebuild_runs")).collect()}
+    runs = {r.run_id: r for r in ledger.stored_runs(spark, os.path.join(out, "rebuild_runs")).collect()}
     assert runs["old"].status == "failed" and runs[run_id].status == "complete"
     assert json.loads(runs[run_id].report_json)["issues"] == {"error": 0, "pending": 0}
 
@@ -53,3 +57,32 @@ def test_bad_input_is_partial_and_publishes_nothing(spark, small):
     assert report[("run", "status")] == "partial"
     assert int(report[("issues", "error")]) >= 1
     assert read_snapshot(spark, os.path.join(out, "published")) is None
+
+
+def test_run_table_lasts_across_rebuilds(spark, small, monkeypatch):
+    """A rebuild that stops with an error is recorded as failed, one that was
+    killed is recovered by the next, and reports are read from the table."""
+    folder = write_folder(tempfile.mkdtemp(prefix="arenastat-runs-"), small, _rows())
+    out = tempfile.mkdtemp(prefix="arenastat-rebuild-")
+
+    def stop(error):
+        def stopped(*_):
+            raise error
+        return stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(rebuild, "_rebuild", stop(ValueError("disk full")))
+        with pytest.raises(ValueError):
+            rebuild.full_rebuild(spark, folder, out, "crashed")
+        m.setattr(rebuild, "_rebuild", stop(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            rebuild.full_rebuild(spark, folder, out, "killed")
+        report = {"status": "partial", "issues": {"error": 3}, "stages_seconds": {}, "rows": {"matches": 7}, "inputs": {}}
+        m.setattr(rebuild, "_rebuild", lambda *_: (report, None, None))
+        rebuild.full_rebuild(spark, folder, out, "done")
+    runs = {r.run_id: r for r in rebuild.recorded_runs(spark, folder, out).collect()}
+    assert {k: r.status for k, r in runs.items()} == {
+        "old": "failed", "crashed": "failed", "killed": "failed", "done": "partial"}
+    assert "disk full" in runs["crashed"].error and runs["killed"].error == ledger.INTERRUPTED
+    figures = {(r.run_id, r.section, r.name): r.value for r in jobs.rebuild_report(spark, folder, out).collect()}
+    assert figures == {("done", "issues", "error"): "3", ("done", "rows", "matches"): "7"}

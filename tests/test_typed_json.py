@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from arenastat.functions.typed_json import strict_parse, text_elements, text_members
+from arenastat.functions.typed_json import elements, members, strict_parse
 
 SHAPE = """struct<id: bigint, name: string, ok: boolean, x: double, items: array<struct<id: bigint>>,
 m: map<string, struct<k: bigint>>>"""
@@ -104,9 +104,26 @@ def test_nested_values_typed(spark):
 
 def test_root_containers(spark):
     df = spark.createDataFrame([('[1,"a",{"b":1}]',), ('{"a":[1]}',), ('[1',), ('{}',), ('[1]],"q":[[1]',)], "body string")
-    rows = df.select(text_elements(F.col("body")).alias("e"), text_members(F.col("body")).alias("m")).collect()
-    assert rows[0].e == ["1", "a", '{"b":1}'] and rows[0].m is None
-    assert rows[1].e is None and rows[1].m == {"a": "[1]"}
+    rows = df.select(F.to_json(elements(F.col("body"))).alias("e"), F.to_json(members(F.col("body"))).alias("m")).collect()
+    assert rows[0].e == '[1,"a",{"b":1}]' and rows[0].m is None
+    assert rows[1].e is None and rows[1].m == '{"a":[1]}'
     assert rows[2].e is None and rows[2].m is None
-    assert rows[3].e is None and rows[3].m == {}
+    assert rows[3].e is None and rows[3].m == '{}'
     assert rows[4].e is None and rows[4].m is None
+
+
+def test_text_takes_no_object_or_list(spark):
+    shape = "struct<name: string, tags: array<string>, rows: array<struct<kind: string, more: array<struct<t: string>>>>>"
+    cases = [
+        ('{"name":"[plain]","tags":["{a}"],"rows":[{"kind":"x","more":[{"t":"{b}"}]}]}', True),
+        ('{"name":7,"tags":[true],"rows":[{"kind":"x"},{"kind":"y","more":[null]}]}', True),
+        ('{"name":{"a":1}}', False),
+        ('{"name":[1]}', False),
+        ('{"tags":["a",["b"]]}', False),
+        ('{"rows":[{"kind":"x"},{"kind":{}}]}', False),
+        ('{"rows":[{"more":[{"t":"a"},{"t":[]}]}]}', False),
+        ('{"rows":[{},{"more":[{"t":"a"},{"t":[]}]}]}', False),
+    ]
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, body string")
+    got = {r.i: r.valid for r in df.select("i", strict_parse(F.col("body"), shape)["valid"].alias("valid")).collect()}
+    assert got == {i: c[1] for i, c in enumerate(cases)}
