@@ -29,6 +29,7 @@ from arenastat.llm.texts import Block, compute, free_name, mix
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
+BLOCK = 256  # texts of a band that one task compares with others at a time
 _DARTS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])  # Poisson distribution of mean 1
 
 
@@ -112,6 +113,48 @@ def _overlaps(batches):
         yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
 
 
+def _near(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs ``a`` and ``b`` that are near copies."""
+    sides = [shingles.select(F.col("node").alias(s), F.col("shingles").alias(f"of_{s}")) for s in ("a", "b")]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b").mapInArrow(
+        _overlaps, "a long, b long")
+
+
+def _rest_joined(met: DataFrame, compared: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after all texts that share a band are compared or joined.
+
+    Texts with much in common, such as a long notice, meet in many bands though
+    few of them are near copies.  Every text has its turn there, a number below
+    the count of texts in the band.  A round compares those whose turn has come
+    with all later ones that are not in their group yet, in blocks, and takes
+    eight times as many turns as the one before, so groups grow together before
+    most pairs come up.
+    """
+    keys, done, turns = ["band", "value"], 0, 8
+    waiting = met.withColumn("turn", F.expr("pmod(xxhash64(node), 1073741824) / 1073741824D * n"))
+    while True:
+        placed = waiting.where(F.col("turn") >= done).join(roots, "node", "left").withColumn(
+            "root", F.coalesce("root", "node"))
+        mixed = placed.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        waiting = stored(placed.join(mixed, keys, "left_semi"), "waiting")
+        if waiting.isEmpty():
+            return roots
+        blocks = F.ceil(F.col("n") / BLOCK)
+        now = waiting.where(F.col("turn") < turns).select(
+            *keys, F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
+            F.struct("turn", "node").alias("x"), F.col("root").alias("x_root"))
+        later = waiting.select(*keys, F.pmod(F.xxhash64("node", "band"), blocks).alias("block"),
+                               F.struct("turn", "node").alias("y"), F.col("root").alias("y_root"))
+        pairs = now.join(later, [*keys, "block"]).where("x < y AND x_root <> y_root").select(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        links = stored(_near(pairs, shingles), "near")
+        if not links.isEmpty():
+            roots = stored(components(roots.toDF("a", "b").union(links)), "roots")
+        compared, waiting = compared.union(pairs), waiting.drop("root")
+        done, turns = turns, 8 * turns
+
+
 def groups(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id`` of every row: rows with one ``group_id`` are
     copies or near copies of each other, directly or through others.
@@ -119,9 +162,10 @@ def groups(documents: DataFrame) -> DataFrame:
     Near copies share at least 0.8 of their five-word shingles, repeats
     counted.  ``group_id`` is the lowest ``doc_id`` of the group.  Equal texts
     go by one representative from the start, so a text that fills much of the
-    corpus is one node.  Within a band, each text is compared with the one that
-    meets most others there, not with all.  Texts without words are nobody's
-    copies, and rows without an id stay alone with a null ``group_id``.
+    corpus is one node.  Texts that share a band are first compared with the one
+    that meets most others there, then with each other until all of them are
+    compared or in one group.  Texts without words are nobody's copies, and rows
+    without an id stay alone with a null ``group_id``.
     """
     keyed = documents.select("doc_id", "text", F.md5("text").alias("print"))
     rows = stored(compute(keyed, ["doc_id", "print"], [StructField("bands", ArrayType(LongType()))], _bands), "signatures")
@@ -142,10 +186,8 @@ def groups(documents: DataFrame) -> DataFrame:
     compared = keyed.join(prints, (F.col("doc_id") == F.col("node")) & (keyed["print"] == prints["print"])).select("node", "text")
     shingles = stored(compute(compared, ["node"], [StructField("shingles", BinaryType())], _shingle_bytes)
                       .dropDuplicates(["node"]), "shingles")
-    sides = [shingles.select(F.col("node").alias(s), F.col("shingles").alias(f"of_{s}")) for s in ("a", "b")]
-    links = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b").mapInArrow(
-        _overlaps, "a long, b long")
-    roots = components(links)
+    links = stored(_near(pairs, shingles), "near")
+    roots = _rest_joined(met, pairs, shingles, stored(components(links), "roots"))
     classes = texts.select("print", "node").join(roots, "node", "left").select(
         "print", F.coalesce("root", "node").alias("group_id"))
     found = rows.select("doc_id", "print", (F.size("bands") > 0).alias("some")).join(classes, "print", "left")
