@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenastat.llm.texts import Block, mix, parts
 
 WINDOW = 8
+#: So many words in a row are a leak, however long the item is.
+PASSAGE = 25
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces pound "
     "pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days "
@@ -82,10 +84,17 @@ def _filter_bytes(batches):
     yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["bits"])
 
 
+def _has_run(places: Column, length: int) -> Column:
+    """Whether sorted distinct places hold ``length`` that follow each other."""
+    follows = F.transform(places, lambda x, k: F.get(places, k + (length - 1)) == x + (length - 1))
+    return F.array_contains(F.filter(follows, lambda x: x.isNotNull()), True)
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """``doc_id``, ``item_id``, ``found`` (share of the item's windows that the
     document has) and ``same_values`` (whether its values are the item's own)
-    of every leak, where ``found`` is at least ``share``.
+    of every leak: ``found`` is at least ``share``, or the document has
+    ``PASSAGE`` words of the item in a row.
 
     An item under eight words is too short to tell and matches nothing, as do
     null texts.  A filter of fixed size drops nearly all windows of documents
@@ -111,14 +120,16 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     fits = values.select(*alignment, "pair.item", "pair.own").distinct().groupBy(*alignment).agg(
         (F.greatest(F.count("*") - F.count_distinct("item"), F.count("*") - F.count_distinct("own")) == 0).alias("fits"),
         F.min(F.col("item") == F.col("own")).alias("same"))
-    aligned = met.groupBy(*alignment).agg(F.count_distinct("item_place").alias("n"))
+    aligned = met.groupBy(*alignment).agg(F.array_sort(F.collect_set("item_place")).alias("places"))
     keys = [F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}")) for k in alignment]
     fitting = aligned.alias("a").join(fits.alias("f"), keys, "left").where(F.coalesce("f.fits", F.lit(True)))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     return (fitting.groupBy("a.doc_id", "a.print", "a.item_id")
-            .agg(F.sum("a.n").alias("n"), F.min(F.coalesce("f.same", F.lit(True))).alias("same_values"))
+            .agg(F.sum(F.size("a.places")).alias("n"),
+                 F.max(_has_run(F.col("a.places"), PASSAGE - WINDOW + 1)).alias("passage"),
+                 F.min(F.coalesce("f.same", F.lit(True))).alias("same_values"))
             .join(sizes, "item_id").withColumn("found", F.least(F.col("n") / F.col("windows"), F.lit(1.0)))
-            .where(F.col("found") >= share)
+            .where((F.col("found") >= share) | F.col("passage"))
             .groupBy("doc_id", "item_id").agg(F.max("found").alias("found"), F.max("same_values").alias("same_values")))
 
 
