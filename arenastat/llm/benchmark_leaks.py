@@ -124,11 +124,13 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     keys = [F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}")) for k in alignment]
     fitting = aligned.alias("a").join(fits.alias("f"), keys, "left").where(F.coalesce("f.fits", F.lit(True)))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
-    return (fitting.groupBy("a.doc_id", "a.print", "a.item_id")
-            .agg(F.sum(F.size("a.places")).alias("n"),
-                 F.max(_has_run(F.col("a.places"), PASSAGE - WINDOW + 1)).alias("passage"),
-                 F.min(F.coalesce("f.same", F.lit(True))).alias("same_values"))
-            .join(sizes, "item_id").withColumn("found", F.least(F.col("n") / F.col("windows"), F.lit(1.0)))
+    # A place that several alignments share counts once.
+    places = fitting.select("a.doc_id", "a.print", "a.item_id", F.explode("a.places").alias("place"),
+                            _has_run(F.col("a.places"), PASSAGE - WINDOW + 1).alias("passage"),
+                            F.coalesce("f.same", F.lit(True)).alias("same"))
+    return (places.groupBy("doc_id", "print", "item_id")
+            .agg(F.count_distinct("place").alias("n"), F.max("passage").alias("passage"), F.min("same").alias("same_values"))
+            .join(sizes, "item_id").withColumn("found", F.col("n") / F.col("windows"))
             .where((F.col("found") >= share) | F.col("passage"))
             .groupBy("doc_id", "item_id").agg(F.max("found").alias("found"), F.max("same_values").alias("same_values")))
 
