@@ -2,9 +2,10 @@
 
 Words become a template: numbers, units and names are replaced by their type.
 Runs of eight template words are joined by hash, which finds passages whose
-values were changed.  Within one alignment of a document with an item, each
-value of the item must then stand for the same value of the document wherever
-it occurs, and the other way round, as it does in a question that was set anew.
+values were changed.  Runs that have the item's own values always count.  In
+the others of one alignment of a document with an item, each value of the item
+must stand for the same value of the document wherever it occurs, and the other
+way round, as it does in a question that was set anew.
 """
 
 from __future__ import annotations
@@ -114,20 +115,22 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     alignment = ["doc_id", "print", "item_id", "shift"]
     met = found.join(items, "hash").select(
         "doc_id", "print", "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "item_place",
-        F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own")).alias("pairs"))
-    # One row for each place of the item under an alignment, then one for each pair of values.
-    values = met.select(*alignment, "item_place", F.explode(F.filter("pairs", lambda p: p["item"] != 0)).alias("pair"))
+        F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("own")).alias("pairs")) \
+        .withColumn("changed", F.exists("pairs", lambda p: p["item"] != p["own"]))
+    # One row for each pair of values in the windows with a changed value.
+    values = met.where("changed").select(*alignment, F.explode(F.filter("pairs", lambda p: p["item"] != 0)).alias("pair"))
     fits = values.select(*alignment, "pair.item", "pair.own").distinct().groupBy(*alignment).agg(
-        (F.greatest(F.count("*") - F.count_distinct("item"), F.count("*") - F.count_distinct("own")) == 0).alias("fits"),
-        F.min(F.col("item") == F.col("own")).alias("same"))
-    aligned = met.groupBy(*alignment).agg(F.array_sort(F.collect_set("item_place")).alias("places"))
+        (F.greatest(F.count("*") - F.count_distinct("item"), F.count("*") - F.count_distinct("own")) == 0).alias("fits"))
+    aligned = met.groupBy(*alignment).agg(
+        F.collect_set("item_place").alias("all"), F.collect_set(F.when(~F.col("changed"), F.col("item_place"))).alias("equal"))
     keys = [F.col(f"a.{k}").eqNullSafe(F.col(f"f.{k}")) for k in alignment]
-    fitting = aligned.alias("a").join(fits.alias("f"), keys, "left").where(F.coalesce("f.fits", F.lit(True)))
+    fitting = aligned.alias("a").join(fits.alias("f"), keys, "left").select(
+        "a.doc_id", "a.print", "a.item_id", F.col("f.fits").isNull().alias("same"),
+        F.array_sort(F.when(F.coalesce("f.fits", F.lit(True)), F.col("a.all")).otherwise(F.col("a.equal"))).alias("places"))
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_place").alias("windows"))
     # A place that several alignments share counts once.
-    places = fitting.select("a.doc_id", "a.print", "a.item_id", F.explode("a.places").alias("place"),
-                            _has_run(F.col("a.places"), PASSAGE - WINDOW + 1).alias("passage"),
-                            F.coalesce("f.same", F.lit(True)).alias("same"))
+    places = fitting.select("doc_id", "print", "item_id", "same", F.explode("places").alias("place"),
+                            _has_run(F.col("places"), PASSAGE - WINDOW + 1).alias("passage"))
     return (places.groupBy("doc_id", "print", "item_id")
             .agg(F.count_distinct("place").alias("n"), F.max("passage").alias("passage"), F.min("same").alias("same_values"))
             .join(sizes, "item_id").withColumn("found", F.col("n") / F.col("windows"))
