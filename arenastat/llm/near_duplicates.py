@@ -197,7 +197,10 @@ def groups(documents: DataFrame) -> DataFrame:
 
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without copies and near copies of others: of each group
-    the row with the lowest id stays, and rows without an id all do."""
-    spare = groups(documents).where("doc_id <> group_id").select("doc_id").distinct()
-    rest = documents.join(spare, "doc_id", "left_anti")
-    return rest.select(*documents.columns)
+    one row with the lowest id stays, or one without an id if none has any."""
+    row = free_name(documents, "row")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "rows")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.col(row).alias("row"))
+    found = groups(rows.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    first = rows.select(row, order.alias("order")).join(found, row).groupBy("group_id").agg(F.min("order").alias("order"))
+    return rows.join(first.select(F.col("order.row").alias(row)), row, "left_semi").select(*documents.columns)
