@@ -15,6 +15,7 @@ from arenastat.llm import (
     source_mix,
     token_counts,
     toxicity,
+    whitening,
 )
 from arenastat.llm import token_files as token_file_format
 from arenastat.llm.encoding import tokenizer_path
@@ -98,3 +99,9 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     edited = token_counts.personal_data(read_table(spark, folder, "documents"))
     return token_counts.recount(edited, tokenizer_path("word_bpe_49k.json"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along its four strongest components, at variance 1."""
+    ship_package(spark)
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
