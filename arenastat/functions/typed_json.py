@@ -23,7 +23,8 @@ Everything is row-local: no UDF and no shuffle.
 
 Leaf rules.  Integers take JSON integers, numbers (rounded half to even),
 ``true``/``false`` (1/0) and text holding an integer; values beyond signed
-64 bits fail.  Booleans take ``true``/``false``.  Doubles take numbers.
+64 bits fail.  Booleans take ``true``/``false``, numbers (0 is false) and the
+texts ``true`` and ``false`` in any case.  Doubles take numbers.
 Strings take any scalar but no object or list.  Text leaves cannot tell a
 quoted value from a bare one, so documents on this path are also read as
 VARIANT, which keeps the JSON kind of every value.
@@ -105,7 +106,9 @@ def to_long(s: Column) -> Column:
 
 
 def to_bool(s: Column) -> Column:
-    return F.when(s == "true", F.lit(True)).when(s == "false", F.lit(False))
+    """``true`` and ``false`` in any case; of numbers, 0 is false."""
+    word = F.lower(s)
+    return F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False)).otherwise(to_double(s) != 0)
 
 
 def to_double(s: Column) -> Column:
@@ -192,13 +195,13 @@ def may_nest(c: Column, shape) -> Column:
     return F.lit(_holds_text(kind))
 
 
-_INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_TEXTS = {T.LongType: r"^\s*[+-]?[0-9]+\s*$", T.BooleanType: "(?i)^(true|false)$"}
 
 
 def kind_misfit(v: Column, shape) -> Column:
     """TRUE when a leaf has a JSON kind that its type does not accept:
-    integer fields take only integer text, boolean and double fields take no
-    text at all, text fields take no object or list.  ``v`` is the body as
+    integer fields take only integer text, boolean fields only ``true`` and
+    ``false``, double fields no text at all, and text fields no object or list.  ``v`` is the body as
     VARIANT, which keeps the JSON kind of every value (text-leaf parsing
     cannot tell ``"7"`` from ``7``)."""
     if isinstance(shape, T.StructType):
@@ -217,8 +220,8 @@ def kind_misfit(v: Column, shape) -> Column:
     if isinstance(shape, T.StringType):
         return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
     is_text = kind == "STRING"
-    if isinstance(shape, T.LongType):
-        return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").rlike(_INTEGER_TEXT), F.lit(False))
+    if type(shape) in _TEXTS:
+        return F.coalesce(is_text & ~F.try_variant_get(v, "$", "string").rlike(_TEXTS[type(shape)]), F.lit(False))
     return F.coalesce(is_text, F.lit(False))
 
 

@@ -37,7 +37,7 @@ CASES = [
     ('{"id":"1.7"}', False, None),
     ('{"id":"true"}', False, None),
     ('{"id":"+7"}', True, 7),
-    ('{"ok":"true"}', False, None),
+    ('{"ok":"true"}', True, None),
     ('{"x":"1.5"}', False, None),
     ('{"items":[{"id":"2"},{"id":"2.5"}]}', False, None),
     ('{"m":{"a":{"k":"5"}}}', True, None),
@@ -49,7 +49,7 @@ CASES = [
     ('{"m":{"a":{"k":1}}}', True, None),
     ('{"m":{"a":{"k":"x"}}}', False, None),
     ('{"m":[1]}', False, None),
-    ('{"ok":1}', False, None),
+    ('{"ok":1}', True, None),
     ('{"ok":true}', True, None),
     ('{"x":NaN}', False, None),
     ('{"x":1}', True, None),
@@ -127,3 +127,11 @@ def test_text_takes_no_object_or_list(spark):
     df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "i int, body string")
     got = {r.i: r.valid for r in df.select("i", strict_parse(F.col("body"), shape)["valid"].alias("valid")).collect()}
     assert got == {i: c[1] for i, c in enumerate(cases)}
+
+
+def test_boolean_fields_take_numbers_and_words(spark):
+    cases = {"true": True, "false": False, "1": True, "0": False, "0.0": False, "-2.5": True, '"TRUE"': True, '"False"': False,
+             '"yes"': "no", "[true]": "no", '""': "no", "null": None}
+    df = spark.createDataFrame([(v, f'{{"rows":[{{"won":{v}}}]}}') for v in cases], "v string, body string")
+    parsed = df.select("v", strict_parse(F.col("body"), "struct<rows: array<struct<won: boolean>>>").alias("p")).collect()
+    assert {r.v: r.p.doc.rows[0].won if r.p.valid else "no" for r in parsed} == cases
