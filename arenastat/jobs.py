@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.plans import gold, ingest, publish, rebuild, serve, staging, validate
+from arenastat.plans import draft, form, gold, ingest, play, publish, rebuild, serve, staging, validate
 from arenastat.plans.lake import open_lake
 from arenastat.session import ensure_checkpoint_dir, materialize
 from arenastat.sources import landing, ledger
@@ -493,6 +493,50 @@ def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None)
     return ledger.run_reports(rebuild.recorded_runs(spark, folder, out_dir))
 
 
+# --- players and drafts ------------------------------------------------------------------
+
+def purchase_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """What each participant bought, in order, without purchases taken back."""
+    lake = open_lake(spark, folder)
+    return play.purchase_paths(lake.eligible_matches, lake.valid_timeline_documents)
+
+
+def skill_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Results per champion, role and order of raised abilities."""
+    lake = open_lake(spark, folder)
+    return play.skill_orders(lake.eligible_matches, lake.valid_timeline_documents)
+
+
+def lane_leads(spark: SparkSession, folder: str, minutes: tuple[int, ...] = (10, 15)) -> DataFrame:
+    """Mean leads over the lane opponent at some minutes of the game."""
+    lake = open_lake(spark, folder)
+    return play.lane_leads(lake.eligible_matches, lake.valid_timeline_documents, minutes)
+
+
+def champion_rank_stats(spark: SparkSession, folder: str, max_age_days: int = 30) -> DataFrame:
+    """Results per champion, role and the players' tier when the match began."""
+    lake = open_lake(spark, folder)
+    return form.champion_rank_stats(lake.eligible_matches, lake.snapshots("rank_snapshots"), max_age_days)
+
+
+def player_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Players' figures per role and patch beside benchmarks and their last patch."""
+    return form.player_progress(open_lake(spark, folder).eligible_matches)
+
+
+def draft_win_chance(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted results of the latest patch's matches.  The model and its errors
+    on these matches are kept in ``model_dir``, a new folder, as ``weights`` and ``errors``."""
+    lake = open_lake(spark, folder)
+    matches = materialize(draft.drafts(lake.eligible_matches, lake.served("gold_patch_totals")), "drafts")
+    model = draft.trained(matches)
+    chances = draft.held_out_chances(matches, model)
+    target = model_dir or f"{ensure_checkpoint_dir(spark)}/draft-models/{rebuild.new_run_id()}"
+    model.write.parquet(f"{target}/weights")
+    draft.errors(chances).write.parquet(f"{target}/errors")
+    return chances.select("source", "match_id", "patch", "win_chance")
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

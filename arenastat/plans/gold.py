@@ -58,10 +58,12 @@ def eligible_matches(valid: DataFrame) -> DataFrame:
     )
 
 
-def eligible_players(em: DataFrame) -> DataFrame:
-    """One row per eligible participant with its typed player struct."""
-    return em.select("source", "match_id", "patch", F.explode("players").alias("p")).select(
-        "source", "match_id", "patch",
+def eligible_players(em: DataFrame, **more: Column) -> DataFrame:
+    """One row per eligible participant with its typed player struct, and
+    ``more`` columns worked out from the match."""
+    more = {name: value.alias(name) for name, value in more.items()}
+    return em.select("source", "match_id", "patch", *more.values(), F.explode("players").alias("p")).select(
+        "source", "match_id", "patch", *more,
         F.col("p.participant_id").alias("participant_id"),
         F.col("p.team_id").alias("team_id"),
         F.col("p.champion_id").alias("champion_id"),
@@ -116,14 +118,13 @@ def gold_champion_bans(em: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("bans"))
 
 
-def _opponent_champion(players: Column, p: Column) -> Column:
-    """Champion of p's lane opponent: same role, opposite team (200 for team
-    100, else 100), highest participant id."""
+def lane_opponent(players: Column, p: Column) -> Column:
+    """``participant_id`` and ``champion_id`` of p's lane opponent: same role,
+    opposite team (200 for team 100, else 100), highest participant id."""
     opp_team = F.when(p["team_id"] == 100, F.lit(200)).otherwise(F.lit(100))
     rivals = F.filter(players, lambda q: (q["role"] == p["role"]) & (q["team_id"] == opp_team))
-    best = F.array_max(F.transform(rivals, lambda q: F.struct(q["participant_id"].alias("pid"),
-                                                              q["champion_id"].alias("cid"))))
-    return best["cid"]
+    return F.array_max(F.transform(rivals, lambda q: F.struct(q["participant_id"].alias("participant_id"),
+                                                              q["champion_id"].alias("champion_id"))))
 
 
 def gold_matchups(em: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def gold_matchups(em: DataFrame) -> DataFrame:
         "source", "patch",
         F.explode(F.transform("players", lambda p: F.struct(
             p["champion_id"].alias("champion_id"), p["role"].alias("role"), p["won"].alias("won"),
-            _opponent_champion(F.col("players"), p).alias("opponent_id"),
+            lane_opponent(F.col("players"), p)["champion_id"].alias("opponent_id"),
         ))).alias("m"),
     ).select("source", "patch", "m.*")
     rows = rows.filter(F.col("opponent_id").isNotNull() & (F.col("opponent_id") != F.col("champion_id")))
