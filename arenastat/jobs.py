@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.plans import draft, form, gold, ingest, play, publish, rebuild, serve, staging, validate
+from arenastat.plans import draft, form, gold, ingest, play, publish, rebuild, refresh, serve, staging, validate
 from arenastat.plans.lake import open_lake
 from arenastat.session import ensure_checkpoint_dir, materialize
 from arenastat.sources import landing, ledger
@@ -487,6 +487,12 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return rebuild.full_rebuild(spark, folder, out_dir)
 
 
+def incremental_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Land the incoming batch, update all tables in ``out_dir`` where it changes
+    them, and list the matches and timelines that changed."""
+    return refresh.refresh(spark, folder, out_dir or f"{ensure_checkpoint_dir(spark)}/analytics-{rebuild.new_run_id()}")
+
+
 def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recorded reports of the rebuilds: row counts per model, issues by
     severity, input counts and stage times of each run."""
