@@ -29,6 +29,7 @@ from arenastat.llm.texts import Block, compute, free_name, mix
 
 SHINGLE = 5
 BANDS, ROWS = 30, 5
+COUNTER_BITS = 20  # of a shingle's hash, to tell how common it is
 BLOCK = 256  # texts of a band that one task compares with others at a time
 _DARTS = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])  # Poisson distribution of mean 1
 
@@ -120,23 +121,87 @@ def _near(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
         _overlaps, "a long, b long")
 
 
+def _mixed(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows of ``met`` whose band holds texts of more than one group, with ``root``."""
+    keys = ["band", "value"]
+    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = placed.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return placed.join(mixed, keys, "left_semi")
+
+
+def _frequencies(shingles: DataFrame) -> np.ndarray:
+    """How often shingles occur, by the first ``COUNTER_BITS`` bits of their hashes.
+
+    The table has one size for any corpus.  Tasks count their own texts, and
+    slices of the counts are added up apart.
+    """
+    slices, schema = 64, "slice int, counts binary"
+
+    def counted(batches):
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for column in batch.column(0):
+                total += np.bincount(np.frombuffer(column.as_buffer(), np.uint32) >> np.uint32(32 - COUNTER_BITS), minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices, dtype=np.int32)),
+                                          pa.array([c.tobytes() for c in np.split(total, slices)])], names=["slice", "counts"])
+
+    def added(batches):
+        found = {}
+        for batch in batches:
+            for k, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                found[k] = found.get(k, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array(
+                [np.minimum(c, 2**31 - 1).astype(np.int32).tobytes() for c in found.values()])], names=["slice", "counts"])
+
+    made = shingles.select("shingles").mapInArrow(counted, schema).repartition("slice").mapInArrow(added, schema)
+    return np.concatenate([np.frombuffer(r.counts, np.int32) for r in sorted(made.collect())])
+
+
+def _by_rare_shingles(met: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts of bands with several groups, by the shingles that near copies share.
+
+    Texts with a long notice in common meet in many bands though few of them are
+    near copies.  Put all shingles in one order, rare ones first: two texts that
+    share 0.8 of theirs have one in common among the first fifth of each.  So
+    only texts that meet there need to be compared, and common shingles, which
+    come last, bring no texts together.  The result is like ``met``.
+    """
+    waiting = shingles.join(_mixed(met, roots).select("node").distinct(), "node", "left_semi")
+    waiting = stored(waiting.select("node", "shingles"), "waiting-shingles")
+    if waiting.isEmpty():
+        return met.limit(0)
+    counts = waiting.sparkSession.sparkContext.broadcast(_frequencies(waiting))
+
+    def first(batches):
+        for batch in batches:
+            nodes, found = [], []
+            for node, own in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own = np.frombuffer(own.as_buffer(), np.uint32)
+                repeat = np.arange(len(own)) - np.searchsorted(own, own)
+                element = mix(own.astype(np.uint64) + (repeat.astype(np.uint64) << np.uint64(32)))
+                order = np.lexsort((element, counts.value[own >> np.uint32(32 - COUNTER_BITS)]))
+                found.append(element[order[:len(own) - -(-4 * len(own) // 5) + 1]].view(np.int64))
+                nodes.append(np.full(len(found[-1]), node))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (nodes, found)], names=["node", "value"])
+
+    rare = stored(waiting.mapInArrow(first, "node long, value long"), "rare-shingles")
+    shared = rare.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    return stored(rare.join(shared, "value").select("node", F.lit(0).alias("band"), "value", "n"), "rare-bands")
+
+
 def _rest_joined(met: DataFrame, compared: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
     """``roots`` after all texts that share a band are compared or joined.
 
-    Texts with much in common, such as a long notice, meet in many bands though
-    few of them are near copies.  Every text has its turn there, a number below
-    the count of texts in the band.  A round compares those whose turn has come
-    with all later ones that are not in their group yet, in blocks, and takes
-    eight times as many turns as the one before, so groups grow together before
-    most pairs come up.
+    Every text has its turn in a band, a number below the count of texts there.
+    A round compares those whose turn has come with all later ones that are not
+    in their group yet, in blocks, and takes eight times as many turns as the one
+    before, so groups grow together before most pairs come up.
     """
     keys, done, turns = ["band", "value"], 0, 8
     waiting = met.withColumn("turn", F.expr("pmod(xxhash64(node), 1073741824) / 1073741824D * n"))
     while True:
-        placed = waiting.where(F.col("turn") >= done).join(roots, "node", "left").withColumn(
-            "root", F.coalesce("root", "node"))
-        mixed = placed.groupBy(*keys).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        waiting = stored(placed.join(mixed, keys, "left_semi"), "waiting")
+        waiting = stored(_mixed(waiting.where(F.col("turn") >= done), roots), "waiting")
         if waiting.isEmpty():
             return roots
         blocks = F.ceil(F.col("n") / BLOCK)
@@ -163,7 +228,8 @@ def groups(documents: DataFrame) -> DataFrame:
     counted.  ``group_id`` is the lowest ``doc_id`` of the group.  Equal texts
     go by one representative from the start, so a text that fills much of the
     corpus is one node.  Texts that share a band are first compared with the one
-    that meets most others there, then with each other until all of them are
+    that meets most others there.  Those that stay apart are then compared with each
+    other where they share one of their rarest shingles, until all of them are
     compared or in one group.  Texts without words are nobody's copies, and rows
     without an id stay alone with a null ``group_id``.
     """
@@ -187,7 +253,8 @@ def groups(documents: DataFrame) -> DataFrame:
     shingles = stored(compute(compared, ["node"], [StructField("shingles", BinaryType())], _shingle_bytes)
                       .dropDuplicates(["node"]), "shingles")
     links = stored(_near(pairs, shingles), "near")
-    roots = _rest_joined(met, pairs, shingles, stored(components(links), "roots"))
+    roots = stored(components(links), "roots")
+    roots = _rest_joined(_by_rare_shingles(met, shingles, roots), pairs, shingles, roots)
     classes = texts.select("print", "node").join(roots, "node", "left").select(
         "print", F.coalesce("root", "node").alias("group_id"))
     found = rows.select("doc_id", "print", (F.size("bands") > 0).alias("some")).join(classes, "print", "left")

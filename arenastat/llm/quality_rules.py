@@ -9,9 +9,10 @@ against a fixed threshold, without a shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, LongType, StructField
 
@@ -88,17 +89,27 @@ def fit(documents: DataFrame, labels: DataFrame, rows: int = 3000, steps: int =
     """
     sample = labelled_sample(documents, labels, "quality", rows)
     examples = compute(sample, ["label"], [StructField("ids", BinaryType()), StructField("values", BinaryType())],
-                       _example_columns).collect()
-    examples.sort(key=lambda r: (len(r.ids), r.ids, r.label))
-    empty = Model(np.zeros(1 << BITS, np.float32))
-    if len({r.label for r in examples}) < 2:
-        return empty
-    target = np.array([r.label for r in examples], np.float64)
+                       _example_columns)
+
+    def solved(batches):
+        found = [r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns))]
+        model = _solved(sorted(found, key=lambda r: (len(r[1]), r[1], r[0])), steps)
+        yield pa.RecordBatch.from_pylist([asdict(model) | {"weights": model.weights.tobytes()}])
+
+    # The bound on the sample is one on this task, and only the weights leave it.
+    made = examples.repartition(1).mapInArrow(solved, "weights binary, bias double, slope double, offset double").first()
+    return Model(np.frombuffer(made.weights, np.float32), made.bias, made.slope, made.offset) if made else _solved([], steps)
+
+
+def _solved(examples: list[tuple[int, bytes, bytes]], steps: int) -> Model:
+    """The model for examples given as label, feature ids and values."""
+    if len({r[0] for r in examples}) < 2:
+        return Model(np.zeros(1 << BITS, np.float32))
+    target = np.array([r[0] for r in examples], np.float64)
     # Parts of a few examples keep the arrays of each step small.
     split = [(slice(at, at + PART), examples[at:at + PART]) for at in range(0, len(target), PART)]
-    split = [(at, np.array([len(r.ids) // 4 for r in rows]), np.frombuffer(b"".join(r.ids for r in rows), np.int32),
-              np.frombuffer(b"".join(r["values"] for r in rows), np.float32)) for at, rows in split]
-    del examples
+    split = [(at, np.array([len(r[1]) // 4 for r in rows]), np.frombuffer(b"".join(r[1] for r in rows), np.int32),
+              np.frombuffer(b"".join(r[2] for r in rows), np.float32)) for at, rows in split]
 
     def margins(weights: np.ndarray, bias: float) -> np.ndarray:
         return bias + np.concatenate([np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights[ids] * values, len(sizes))
