@@ -63,6 +63,12 @@ def _window_rows(batches, wanted=None):
             block = Block(part.column(2))
             words, values = _template(block)
             hashes, at = words.windows(WINDOW)
+            # Windows of values alone all look alike as templates; these go by their values.
+            bare = np.flatnonzero(np.convolve(values == 0, np.ones(WINDOW, np.int64), "valid")[at] == 0) if len(at) else at
+            own = np.zeros(len(bare), np.uint64)
+            for k in range(WINDOW):
+                own = mix(own * np.uint64(31) + values[at[bare] + k].view(np.uint64))
+            hashes[bare] = own
             if wanted is not None:
                 bits = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 found = np.flatnonzero(wanted[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
@@ -92,8 +98,14 @@ def _has_run(places: Column, length: int) -> Column:
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
-    """``doc_id``, ``item_id``, ``found`` (share of the item's windows that the
-    document has) and ``same_values`` (whether its values are the item's own)
+    """The leaks of ``leaks_by_text`` per document: rows that share an id count as one."""
+    return leaks_by_text(documents, benchmark, share).groupBy("doc_id", "item_id").agg(
+        F.max("found").alias("found"), F.max("same_values").alias("same_values"))
+
+
+def leaks_by_text(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
+    """``doc_id``, ``print`` (hash of the text), ``item_id``, ``found`` (share of the
+    item's windows that the document has) and ``same_values`` (whether its values are the item's own)
     of every leak: ``found`` is at least ``share``, or the document has
     ``PASSAGE`` words of the item in a row.
 
@@ -105,7 +117,7 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
     items = (text(benchmark, "item_id").where("doc_id IS NOT NULL").mapInArrow(_window_rows, _WINDOWS)
              .select(F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"), "hash",
                      F.col("slots").alias("item_slots")))
-    tables = items.select("hash").coalesce(4).mapInArrow(_filter_bytes, "bits binary").collect()
+    tables = items.select("hash").repartition(4).mapInArrow(_filter_bytes, "bits binary").collect()
     wanted = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for row in tables:
         wanted |= np.frombuffer(row.bits, np.uint8)
@@ -135,10 +147,12 @@ def leaks(documents: DataFrame, benchmark: DataFrame, share: float = 0.5) -> Dat
             .agg(F.count_distinct("place").alias("n"), F.max("passage").alias("passage"), F.min("same").alias("same_values"))
             .join(sizes, "item_id").withColumn("found", F.col("n") / F.col("windows"))
             .where((F.col("found") >= share) | F.col("passage"))
-            .groupBy("doc_id", "item_id").agg(F.max("found").alias("found"), F.max("same_values").alias("same_values")))
+            .select("doc_id", "print", "item_id", "found", "same_values"))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found."""
-    leaked = leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["leaked_id"]), "left_anti")
+    """The documents in which no benchmark item was found.  Rows without an id, or
+    with the id of another row, are judged by their own text."""
+    leaked = leaks_by_text(documents, benchmark).select(F.col("doc_id").alias("leaked_id"), "print").distinct()
+    same = documents["doc_id"].eqNullSafe(leaked["leaked_id"]) & (F.xxhash64(documents["text"]) == leaked["print"])
+    return documents.join(leaked, same, "left_anti")
