@@ -165,7 +165,8 @@ def _by_rare_shingles(met: DataFrame, shingles: DataFrame, roots: DataFrame) ->
     near copies.  Put all shingles in one order, rare ones first: two texts that
     share 0.8 of theirs have one in common among the first fifth of each.  So
     only texts that meet there need to be compared, and common shingles, which
-    come last, bring no texts together.  The result is like ``met``.
+    come last, bring few texts together.  The result is like ``met``, with the
+    text's ``size`` in shingles and how many are ``left`` from the one given on.
     """
     waiting = shingles.join(_mixed(met, roots).select("node").distinct(), "node", "left_semi")
     waiting = stored(waiting.select("node", "shingles"), "waiting-shingles")
@@ -175,7 +176,7 @@ def _by_rare_shingles(met: DataFrame, shingles: DataFrame, roots: DataFrame) ->
 
     def first(batches):
         for batch in batches:
-            nodes, found = [], []
+            nodes, found, sizes, left = [], [], [], []
             for node, own in zip(batch.column(0).to_pylist(), batch.column(1)):
                 own = np.frombuffer(own.as_buffer(), np.uint32)
                 repeat = np.arange(len(own)) - np.searchsorted(own, own)
@@ -183,11 +184,14 @@ def _by_rare_shingles(met: DataFrame, shingles: DataFrame, roots: DataFrame) ->
                 order = np.lexsort((element, counts.value[own >> np.uint32(32 - COUNTER_BITS)]))
                 found.append(element[order[:len(own) - -(-4 * len(own) // 5) + 1]].view(np.int64))
                 nodes.append(np.full(len(found[-1]), node))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (nodes, found)], names=["node", "value"])
+                sizes.append(np.full(len(found[-1]), len(own)))
+                left.append(len(own) - np.arange(len(found[-1])))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (nodes, found, sizes, left)],
+                                             names=["node", "value", "size", "left"])
 
-    rare = stored(waiting.mapInArrow(first, "node long, value long"), "rare-shingles")
+    rare = stored(waiting.mapInArrow(first, "node long, value long, size long, left long"), "rare-shingles")
     shared = rare.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
-    return stored(rare.join(shared, "value").select("node", F.lit(0).alias("band"), "value", "n"), "rare-bands")
+    return stored(rare.join(shared, "value").select("node", F.lit(0).alias("band"), "value", "n", "size", "left"), "rare-bands")
 
 
 def _rest_joined(met: DataFrame, compared: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
@@ -196,7 +200,9 @@ def _rest_joined(met: DataFrame, compared: DataFrame, shingles: DataFrame, roots
     Every text has its turn in a band, a number below the count of texts there.
     A round compares those whose turn has come with all later ones that are not
     in their group yet, in blocks, and takes eight times as many turns as the one
-    before, so groups grow together before most pairs come up.
+    before, so groups grow together before most pairs come up.  Where the first
+    shingle that two texts share comes too late in either for 0.8 to be left, they
+    are no near copies and don't become a pair.
     """
     keys, done, turns = ["band", "value"], 0, 8
     waiting = met.withColumn("turn", F.expr("pmod(xxhash64(node), 1073741824) / 1073741824D * n"))
@@ -207,10 +213,11 @@ def _rest_joined(met: DataFrame, compared: DataFrame, shingles: DataFrame, roots
         blocks = F.ceil(F.col("n") / BLOCK)
         now = waiting.where(F.col("turn") < turns).select(
             *keys, F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"),
-            F.struct("turn", "node").alias("x"), F.col("root").alias("x_root"))
+            F.struct("turn", "node", "size", "left").alias("x"), F.col("root").alias("x_root"))
         later = waiting.select(*keys, F.pmod(F.xxhash64("node", "band"), blocks).alias("block"),
-                               F.struct("turn", "node").alias("y"), F.col("root").alias("y_root"))
-        pairs = now.join(later, [*keys, "block"]).where("x < y AND x_root <> y_root").select(
+                               F.struct("turn", "node", "size", "left").alias("y"), F.col("root").alias("y_root"))
+        enough = "9 * least(x.left, y.left) >= 4 * (x.size + y.size)"
+        pairs = now.join(later, [*keys, "block"]).where(f"x < y AND x_root <> y_root AND {enough}").select(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         links = stored(_near(pairs, shingles), "near")
