@@ -487,6 +487,29 @@ def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -
     return rebuild.full_rebuild(spark, folder, out_dir)
 
 
+def rebuild_ledger(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Run one more rebuild and return the run table with it.  The table lies in
+    ``out_dir``, where the next rebuild goes on with it."""
+    out_dir = out_dir or f"{ensure_checkpoint_dir(spark)}/ledger-{rebuild.new_run_id()}"
+    rebuild.full_rebuild(spark, folder, out_dir, run_id)
+    return rebuild.recorded_runs(spark, folder, out_dir)
+
+
+def close_ingest_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Land the incoming batch and its failed requests; what each run brought."""
+    names = ("fetched_responses", "failed_requests", "payloads", "payload_observations", "fetch_runs", "fetch_errors")
+    return landing.close_runs(*(read_table(spark, folder, n) for n in names),
+                              out_dir or f"{ensure_checkpoint_dir(spark)}/landed-{rebuild.new_run_id()}")
+
+
+def served_champion_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Champion statistics of all cohorts from the last good snapshot under
+    ``root`` alone, with its ``run_id``."""
+    snapshot = publish.last_good_snapshot(spark, root)
+    detail = serve.champion_detail(*(snapshot.tables[n] for n in ("champion_stats", "patch_totals", "champion_bans")))
+    return detail.select(F.lit(snapshot.run_id).alias("run_id"), *detail.columns)
+
+
 def incremental_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Land the incoming batch, update all tables in ``out_dir`` where it changes
     them, and list the matches and timelines that changed."""

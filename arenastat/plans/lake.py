@@ -343,3 +343,16 @@ class Lake:
             else:
                 cache[name] = materialize(self.model(name), name.replace("_", "-"))
         return cache[name]
+
+
+class ChangedLake(Lake):
+    """The lake of a folder with some landed tables, and some stages such as
+    ``match_documents``, taken from elsewhere."""
+
+    def __init__(self, spark: SparkSession, folder: str, tables: dict[str, DataFrame], stages: dict[str, DataFrame]):
+        super().__init__(spark, folder)
+        self.changed = tables
+        self.__dict__.update(stages)
+
+    def table(self, name: str) -> DataFrame:
+        return self.changed[name] if name in self.changed else super().table(name)

@@ -13,8 +13,12 @@ from __future__ import annotations
 
 import json
 import re
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,25 +120,51 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(read_text(spark, f"{root.rstrip('/')}/manifests/{name}")) if name else None
 
 
-def read_snapshot(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
-    """The current snapshot's tables, after checking the manifest's table
-    set, column lists, run id and schema version; None when absent or
-    inconsistent (callers keep serving the last good snapshot)."""
-    manifest = current_manifest(spark, root)
-    if manifest is None:
-        return None
-    if manifest.get("schema_version") != SCHEMA_VERSION or set(manifest.get("tables", {})) != set(SERVING_TABLES):
-        return None
+@dataclass(frozen=True)
+class Snapshot:
+    """A published snapshot that passed all checks, and why newer ones did not."""
+
+    run_id: str
+    tables: dict[str, DataFrame]
+    refused: dict[str, str]
+
+
+def _checked_tables(spark: SparkSession, manifest: dict) -> dict[str, DataFrame]:
+    """The tables of a manifest; a ``PublicationError`` says what is wrong with them."""
+    def need(holds: bool, problem: str) -> None:
+        if not holds:
+            raise PublicationError(problem)
+
     run_id = manifest.get("run_id", "")
-    if not RUN_ID.fullmatch(run_id) or not manifest.get("path", "").endswith(f"/snapshots/{run_id}"):
-        return None
-    out = {}
+    need(manifest.get("schema_version") == SCHEMA_VERSION, f"schema version is {manifest.get('schema_version')}")
+    need(set(manifest.get("tables", {})) == set(SERVING_TABLES), "another set of tables")
+    need(bool(RUN_ID.fullmatch(run_id)) and manifest.get("path", "").endswith(f"/snapshots/{run_id}"), f"run id is {run_id!r}")
+    tables = {name: spark.read.parquet(f"{manifest['path']}/{name}") for name in SERVING_TABLES}
     for name, (_, columns, _) in SERVING_TABLES.items():
-        df = spark.read.parquet(f"{manifest['path']}/{name}")
-        if tuple(df.columns) != columns or manifest["tables"][name]["columns"] != list(columns):
-            return None
-        out[name] = df
-    meta = {r["key"]: r["value"] for r in out["meta"].filter(F.col("key").isin("run_id", "schema_version")).collect()}
-    if meta.get("run_id") != run_id or meta.get("schema_version") != str(SCHEMA_VERSION):
-        return None
-    return out
+        need(tuple(tables[name].columns) == columns == tuple(manifest["tables"][name]["columns"]),
+             f"{name} has the columns {', '.join(tables[name].columns)}")
+    counts = reduce(DataFrame.union, [t.groupBy().agg(F.lit(n).alias("name"), F.count("*").alias("n")) for n, t in tables.items()])
+    for name, n in counts.collect():
+        need(n == manifest["tables"][name]["rows"], f"{name} has {n} rows")
+    meta = dict(tables["meta"].where(F.col("key").isin("run_id", "schema_version")).collect())
+    need(meta == {"run_id": run_id, "schema_version": str(SCHEMA_VERSION)}, "its settings name another run or schema")
+    return tables
+
+
+def last_good_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """The newest published snapshot that can be read and is as it was published.
+
+    Damaged ones are passed over.  Without any good one this is a
+    ``PublicationError``, never an empty result.
+    """
+    refused = {}
+    names = [n for n in list_names(spark, f"{root.rstrip('/')}/manifests") if n.endswith(".json") and n[:-5].isdigit()]
+    for name in sorted(names, reverse=True):
+        run_id = name
+        try:
+            manifest = json.loads(read_text(spark, f"{root.rstrip('/')}/manifests/{name}"))
+            run_id = str(manifest.get("run_id", name))
+            return Snapshot(run_id, _checked_tables(spark, manifest), refused)
+        except (PublicationError, PySparkException, Py4JJavaError, ValueError, KeyError, AttributeError) as error:
+            refused[run_id] = str(error).partition("\n")[0]
+    raise PublicationError(f"no good snapshot under {root}: {refused or 'none was published'}")

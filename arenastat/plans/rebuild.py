@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from arenastat.plans import validate
 from arenastat.plans.lake import open_lake
-from arenastat.plans.publish import PublicationError, publish_snapshot
+from arenastat.plans.publish import RUN_ID, PublicationError, publish_snapshot
 from arenastat.session import ensure_checkpoint_dir
 from arenastat.sources import ledger
 
@@ -76,9 +76,16 @@ def recorded_runs(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 def full_rebuild(spark: SparkSession, folder: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
     """Rebuild everything from ``folder`` into ``out_dir``; publish when
-    the gate says validated.  Returns the report as (section, name, value)."""
+    the gate says validated.  Returns the report as (section, name, value).
+
+    A ``run_id`` that is not valid or was used before is refused, and nothing is
+    written then."""
     out_dir = _root(spark, out_dir)
-    run_id = run_id or new_run_id()
+    run_id = new_run_id() if run_id is None else run_id
+    if not RUN_ID.fullmatch(run_id):
+        raise ValueError(f"invalid run id: {run_id!r}")
+    if not recorded_runs(spark, folder, out_dir).where(F.col("run_id") == run_id).isEmpty():
+        raise ValueError(f"run id was used before: {run_id}")
     started = datetime.now(timezone.utc).isoformat()
     table = f"{out_dir}/rebuild_runs"
     earlier = ledger.store_runs(ledger.recover_runs(recorded_runs(spark, folder, out_dir)), table)

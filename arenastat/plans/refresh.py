@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenastat.plans import gold, silver, staging, validate
-from arenastat.plans.lake import Lake, open_lake
+from arenastat.plans.lake import ChangedLake, Lake, open_lake
 from arenastat.session import materialize
 from arenastat.sources import landing
 from arenastat.sources.files import create_text_atomic, list_names, read_text
@@ -79,18 +79,6 @@ class Tables:
         self.updates.append(update)
 
 
-class _Updated(Lake):
-    """The lake after an update, on stored documents instead of parsed bodies."""
-
-    def __init__(self, spark: SparkSession, folder: str, landed: dict[str, DataFrame], staged: dict[str, DataFrame]):
-        super().__init__(spark, folder)
-        self.landed_tables = landed
-        self.__dict__.update(staged)
-
-    def table(self, name: str) -> DataFrame:
-        return self.landed_tables[name] if name in self.landed_tables else super().table(name)
-
-
 def _candidates(lake: Lake, kind: str, ids: DataFrame) -> DataFrame:
     """The current documents of some matches, with bodies."""
     keyed, dataset = Lake.KINDS[kind]
@@ -150,7 +138,7 @@ def refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     landed = {n: landing.with_committed(lake.table(n), n, out_dir) for n in ("payloads", "payload_observations")}
     fresh = {n: spark.read.parquet(*(f"{out_dir}/{n}/batch={b}" for b in batches)) for n in landed}
 
-    after = _Updated(spark, folder, landed, {})
+    after = ChangedLake(spark, folder, landed, {})
     seen = landed["payloads"].join(fresh["payload_observations"].select("payload_id").distinct(), "payload_id", "left_semi")
     ids = materialize(seen.where(F.col("dataset").isin(*(d for _, d in Lake.KINDS.values())) & (F.col("source") == "riot-api"))
                       .select(F.lit("riot").alias("source"), F.col("natural_key").alias("match_id")).distinct(), "seen-ids")
@@ -179,13 +167,13 @@ def refresh(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     update |= {n: _counted(n, tables.read(n), gone, added) for n in COUNTERS}
 
     # Payloads that are new bring records; every new observation brings a snapshot of its payload's records.
-    records = materialize(_Updated(spark, folder, {"payloads": fresh["payloads"].select(*lake.table("payloads").columns)}, {})
+    records = materialize(ChangedLake(spark, folder, {"payloads": fresh["payloads"].select(*lake.table("payloads").columns)}, {})
                           .player_records, "new-player-records")
     staged = {name: _with_update(tables.read(name), new[kind]) for kind, name in DOCUMENTS.items()}
     staged["player_records"] = tables.read("player_records").unionByName(records)
-    late = _Updated(spark, folder, {**landed, "payload_observations": fresh["payload_observations"]}, staged)
+    late = ChangedLake(spark, folder, {**landed, "payload_observations": fresh["payload_observations"]}, staged)
     update |= {"player_records": records, **{n: late.snapshots(n) for n in Lake.SNAPSHOTS}}
-    whole = _Updated(spark, folder, landed, staged)
+    whole = ChangedLake(spark, folder, landed, staged)
     update |= {n: whole.model(n) for n in WHOLE}
     tables.commit(update, batches)
     return changes

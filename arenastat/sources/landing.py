@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
+from operator import and_
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,6 +127,52 @@ def write_landing(responses: DataFrame, payloads: DataFrame, observations: DataF
     return summary
 
 
+ERROR_KEY = ["fetch_run_id", "dataset", "natural_key", "error", "occurred_at"]
+
+
+def unlogged_errors(failed: DataFrame, errors: DataFrame) -> DataFrame:
+    """Failed requests that the error log lacks, each once, with fresh ids."""
+    rows = failed.withColumnRenamed("failed_at", "occurred_at").select(*ERROR_KEY).distinct()
+    same = reduce(and_, (rows[c].eqNullSafe(errors[c]) for c in ERROR_KEY))
+    new = rows.join(errors, same, "left_anti")
+    return _next_ids(new, errors.select(F.col("error_id").alias("m")), "error_id").select("error_id", *ERROR_KEY)
+
+
+def close_runs(responses: DataFrame, failed: DataFrame, payloads: DataFrame, observations: DataFrame, runs: DataFrame,
+               errors: DataFrame, out_dir: str) -> DataFrame:
+    """Land a batch with its failed requests into ``out_dir`` and close its runs.
+
+    Returns per run of the batch: ``run_id``, its ``responses``, the
+    ``new_versions`` among them, its ``errors`` in the log, and its ``status``.
+    Landed again, the batch adds no version and no error.
+    """
+    spark = responses.sparkSession
+    versions = land_responses(responses, with_committed(payloads, "payloads", out_dir)).where("is_new").select(*VERSION_KEY)
+    own = with_content_hash(responses).select("fetch_run_id", *VERSION_KEY).groupBy("fetch_run_id", *VERSION_KEY).agg(
+        F.count("*").alias("n"))
+    brought = own.join(versions.withColumn("new", F.lit(1)), VERSION_KEY, "left").groupBy("fetch_run_id").agg(
+        F.sum("n").alias("responses"), F.count("new").alias("new_versions"))
+    brought = materialize(brought, "brought")  # before landing makes them known
+
+    write_landing(responses, payloads, observations, out_dir)
+    log = with_committed(errors, "fetch_errors", out_dir)
+    batch = uuid4().hex
+    unlogged_errors(failed, log).write.parquet(os.path.join(out_dir, "fetch_errors", f"batch={batch}"))
+    _commit(spark, out_dir, batch, {"batch": batch})
+
+    logged = with_committed(errors, "fetch_errors", out_dir).groupBy("fetch_run_id").agg(F.count("*").alias("errors"))
+    ids = responses.select("fetch_run_id").union(failed.select("fetch_run_id")).where("fetch_run_id IS NOT NULL").distinct()
+    known = runs.select(F.col("run_id").alias("fetch_run_id"), F.col("status").alias("known"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    closed = ids.join(brought, "fetch_run_id", "left").join(logged, "fetch_run_id", "left").join(known, "fetch_run_id", "left").select(
+        F.col("fetch_run_id").alias("run_id"), count("responses"), count("new_versions"), count("errors"),
+        F.when(F.col("known") == "failed", "failed").when(F.coalesce("errors", F.lit(0)) == 0, "complete")
+        .otherwise("partial").alias("status"))
+    path = os.path.join(out_dir, "closed_runs", f"batch={batch}")
+    closed.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def backfill_observations(payloads: DataFrame, observations: DataFrame) -> DataFrame:
     """A legacy observation for every payload that has none."""
     missing = payloads.join(observations.select("payload_id"), "payload_id", "left_anti")

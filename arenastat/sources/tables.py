@@ -1,9 +1,10 @@
 """Raw landing tables, read as Parquet from one folder.
 
-The landing store holds ten tables: versioned response bodies
+The landing store holds eleven tables: versioned response bodies
 (``payloads``), the observation ledger (``payload_observations``), match and
 timeline bodies keyed by match id (``match_docs``, ``timeline_docs``), ingest
-runs and their errors, an incoming response batch (``fetched_responses``),
+runs and their errors, an incoming batch (``fetched_responses`` and
+``failed_requests``),
 the champion identity cache, key/value settings and the rebuild history.
 """
 
@@ -21,6 +22,7 @@ LANDING_TABLES = (
     "fetch_runs",
     "fetch_errors",
     "fetched_responses",
+    "failed_requests",
     "champion_cache",
     "meta_entries",
     "rebuild_runs",

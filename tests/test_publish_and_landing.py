@@ -24,8 +24,8 @@ def test_publish_and_read_back(spark, gold_tables):
     counts = {r.table_name: r.row_count for r in publish.publish_snapshot(gold_tables, "run_1", root).collect()}
     assert set(counts) == set(publish.SERVING_TABLES)
     assert counts["meta"] == gold_tables["gold_meta"].count() + 3
-    snap = publish.read_snapshot(spark, root)
-    assert snap is not None and list(snap["champions"].columns) == ["champion_id", "key", "name", "title", "tags"]
+    snap = publish.last_good_snapshot(spark, root).tables
+    assert list(snap["champions"].columns) == ["champion_id", "key", "name", "title", "tags"]
     manifest = publish.current_manifest(spark, root)
     assert manifest["run_id"] == "run_1"
     with pytest.raises(publish.PublicationError):

@@ -12,7 +12,7 @@ import pytest
 
 from arenastat import jobs
 from arenastat.plans import rebuild
-from arenastat.plans.publish import read_snapshot
+from arenastat.plans.publish import PublicationError, last_good_snapshot
 from arenastat.sources import ledger
 from tests.landing_builder import match, timeline, write_folder
 
@@ -40,7 +40,7 @@ def test_clean_inputs_publish(spark, small):
     out = tempfile.mkdtemp(prefix="arenastat-rebuild-")
     report = _report(jobs.full_rebuild(spark, folder, out))
     assert report[("run", "status")] == "complete", report
-    snap = read_snapshot(spark, os.path.join(out, "published"))
+    snap = last_good_snapshot(spark, os.path.join(out, "published")).tables
     assert snap is not None
     assert snap["champion_stats"].groupBy().sum("games").first()[0] == 10
     run_id = report[("run", "run_id")]
@@ -56,7 +56,8 @@ def test_bad_input_is_partial_and_publishes_nothing(spark, small):
     report = _report(jobs.full_rebuild(spark, folder, out))
     assert report[("run", "status")] == "partial"
     assert int(report[("issues", "error")]) >= 1
-    assert read_snapshot(spark, os.path.join(out, "published")) is None
+    with pytest.raises(PublicationError):
+        last_good_snapshot(spark, os.path.join(out, "published"))
 
 
 def test_run_table_lasts_across_rebuilds(spark, small, monkeypatch):
