@@ -26,6 +26,7 @@ UNITS = (
     "week weeks month months year years cent cents dollar dollars euro euros percent degree degrees kmh mph"
 ).split()
 #: Bits of the filter of benchmark windows; the filter has this size for any benchmark.
+SLICES, _SLICE = 16, "slice int, bits binary"
 FILTER_BITS = 26
 _NUMBER, _UNIT, _NAME = (np.uint64(k) for k in (1, 2, 3))
 _DIGIT, _UPPER, _LOWER, _STOP = (np.isin(np.arange(256), list(x)) for x in (
@@ -82,13 +83,25 @@ def _window_rows(batches, wanted=None):
                 names=["doc_id", "print", "place", "hash", "slots"])
 
 
-def _filter_bytes(batches):
-    """One filter a partition: the bits of all its windows' hashes."""
+def _filter_slices(batches):
+    """A partition's filter, in slices: the bits of all its windows' hashes."""
     table = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for batch in batches:
         bits = (batch.column("hash").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
         np.bitwise_or.at(table, bits >> 3, np.left_shift(1, bits & 7).astype(np.uint8))
-    yield pa.RecordBatch.from_arrays([pa.array([table.tobytes()], pa.binary())], names=["bits"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLICES, dtype=np.int32)),
+                                      pa.array([x.tobytes() for x in np.split(table, SLICES)])], names=["slice", "bits"])
+
+
+def _either(batches):
+    """One row a slice: the bits that any partition set."""
+    found = {}
+    for batch in batches:
+        for k, bits in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found[k] = found.get(k, 0) | np.frombuffer(bits.as_buffer(), np.uint8)
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array([x.tobytes() for x in found.values()])],
+                                         names=["slice", "bits"])
 
 
 def _has_run(places: Column, length: int) -> Column:
@@ -117,10 +130,12 @@ def leaks_by_text(documents: DataFrame, benchmark: DataFrame, share: float = 0.5
     items = (text(benchmark, "item_id").where("doc_id IS NOT NULL").mapInArrow(_window_rows, _WINDOWS)
              .select(F.col("doc_id").alias("item_id"), F.col("place").alias("item_place"), "hash",
                      F.col("slots").alias("item_slots")))
-    tables = items.select("hash").repartition(4).mapInArrow(_filter_bytes, "bits binary").collect()
-    wanted = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for row in tables:
-        wanted |= np.frombuffer(row.bits, np.uint8)
+    # Filters are joined before the driver sees them, so it holds one of fixed size.
+    tables = items.select("hash").repartition(4).mapInArrow(_filter_slices, _SLICE).repartition("slice").mapInArrow(_either, _SLICE)
+    wanted = np.zeros((SLICES, (1 << FILTER_BITS - 3) // SLICES), np.uint8)
+    for row in tables.collect():
+        wanted[row.slice] = np.frombuffer(row.bits, np.uint8)
+    wanted = wanted.ravel()
     shared = documents.sparkSession.sparkContext.broadcast(wanted)
     found = text(documents, "doc_id").mapInArrow(lambda batches: _window_rows(batches, shared.value), _WINDOWS)
 
