@@ -1,85 +1,62 @@
 """Incremental cohort champion counters over a stream of match documents.
 
-``applyInPandasWithState`` keeps, per (source, match_id), the winning
-candidate and its cohort contributions.  When a newer candidate wins, the
-operator emits the old contributions with sign -1 and the new ones with
-sign +1, so a superseded match version is retracted.  Each micro-batch
-folds its signed contributions into per-cohort deltas committed once per
-batch (``streaming.sinks``; a replayed batch is skipped); the counters are
-the sum of all deltas, groups summing to zero games being dropped.
-State and progress live in the stream checkpoint.
+``applyInPandasWithState`` keeps, per (source, match_id), the candidates that
+can still win and their cohort contributions.  When another candidate wins, the
+operator emits the old contributions with sign -1 and the new ones with sign
++1, so a superseded match version is retracted.  These slim rows are appended to
+a table through Spark's own file sink, which adds each micro-batch once.  The
+counters are their signed sums; no document is read again.
 """
 
 from __future__ import annotations
 
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arenastat.streaming import sinks
-from arenastat.streaming.documents import CONTRIBUTION, candidate_stream, typed_match_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
-from arenastat.streaming.state import best_of, whole
+from arenastat.streaming.documents import CONTRIBUTION, candidate_stream, with_contributions
+from arenastat.streaming.sources import appended
+from arenastat.streaming.state import Candidate, Candidates, whole
 
-STATE = "observed_us long, priority int, payload_id long, input_id string, contrib string"
-OUTPUT = "source string, match_id string, sign int, contrib string"
+STATE = "matches string"
+OUTPUT = "source string, sign int, contributions string"
 COHORT = ["source", "patch", "champion_id", "role"]
 MEASURES = ["kills", "deaths", "assists", "gold", "damage", "cs"]
+SIGNED = ("source string, sign int, patch string, champion_id bigint, role string, won boolean, "
+          + ", ".join(f"{m} bigint" for m in MEASURES))
 
 
 def _update(key, frames, state):
-    current = tuple(state.get) if state.exists else None
-    rows = []
+    held = Candidates(state.get[0] if state.exists else None)
+    before = held.winner
     for pdf in frames:
         for r in pdf.itertuples(index=False):
-            rows.append((whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id, r.contrib))
-    best = best_of(current, rows)
-    if best is None or best == current:
-        return
-    state.update(best)
-    out = []
-    if current is not None:
-        out.append((key[0], key[1], -1, current[4]))
-    out.append((key[0], key[1], 1, best[4]))
-    yield pd.DataFrame(out, columns=["source", "match_id", "sign", "contrib"])
-
-
-DELTA_SCHEMA = ("source string, patch string, champion_id bigint, role string, games bigint, wins bigint, "
-                + ", ".join(f"{m} bigint" for m in ["kills", "deaths", "assists", "gold", "damage", "cs"]))
-
-
-def _fold(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    spark = batch.sparkSession
-    if sinks.is_committed(spark, out_dir, batch_id):
-        return
-    rows = batch.select("source", "sign", F.explode(F.from_json("contrib", CONTRIBUTION)).alias("c"))
-    deltas = rows.groupBy("source", F.col("c.patch").alias("patch"), F.col("c.champion_id").alias("champion_id"),
-                          F.col("c.role").alias("role")).agg(
-        F.sum("sign").cast("bigint").alias("games"),
-        F.sum(F.col("sign") * F.col("c.won").cast("int")).cast("bigint").alias("wins"),
-        *[F.try_sum(F.try_multiply(F.col("sign").cast("bigint"), F.col(f"c.{m}"))).alias(m) for m in MEASURES])
-    attempt = sinks.new_attempt()
-    sinks.write(deltas, out_dir, "deltas", batch_id, attempt)
-    sinks.commit(spark, out_dir, batch_id, attempt)
+            held.add(Candidate(whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id, r.content),
+                     bool(r.settled))
+    state.update((held.text,))
+    old, new = before.content if before else "[]", held.winner.content
+    if old != new:
+        yield pd.DataFrame([(key[0], -1, old), (key[0], 1, new)], columns=["source", "sign", "contributions"])
 
 
 def start_cohort_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None):
     ship_package(spark)
     prefer_rocksdb_state(spark)
-    arrivals = typed_match_arrivals(candidate_stream(spark, folder, "match", max_files_per_trigger))
+    arrivals = candidate_stream(spark, folder, {"match": with_contributions}, max_files_per_trigger)
     changes = arrivals.groupBy("source", "match_id").applyInPandasWithState(
         _update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream.foreachBatch(lambda df, bid: _fold(df, bid, out_dir))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    rows = changes.select("source", "sign", F.inline(F.from_json("contributions", CONTRIBUTION)))
+    return (rows.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def cohort_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current counters: the sum of every micro-batch's deltas."""
-    deltas = sinks.read_committed(spark, out_dir, "deltas", DELTA_SCHEMA)
-    totals = deltas.groupBy(*COHORT).agg(
-        F.sum("games").cast("bigint").alias("games"), F.sum("wins").cast("bigint").alias("wins"),
-        *[F.try_sum(m).alias(m) for m in MEASURES])
+    """Current counters: the signed sums of all contributions."""
+    sign = F.col("sign").cast("bigint")
+    totals = appended(spark, out_dir, SIGNED).groupBy(*COHORT).agg(
+        F.sum(sign).alias("games"), F.sum(sign * F.col("won").cast("int")).alias("wins"),
+        *[F.try_sum(F.try_multiply(sign, F.col(m))).alias(m) for m in MEASURES])
     return totals.filter(F.col("games") != 0)

@@ -1,85 +1,65 @@
 """Release timelines as their matches arrive.
 
 Match and timeline candidates of one (source, match_id) meet in one
-``applyInPandasWithState`` group whose state is the current match winner
-(with its validity) and the current timeline winner.  Whenever either
-changes, the operator emits the key's current release row; a timeline
-waits in state until a valid winning match exists, and a replaced match or
-timeline updates the row.  Rows go to an append-only change log committed
-once per micro-batch (``streaming.sinks``); the result is the latest row per
-key.
+``applyInPandasWithState`` group.  A timeline waits in its state until the
+current match document is valid; a replaced match or timeline, or a late
+observation that makes another document current, updates the result.  Every
+change is appended to a table with its number within the key, through Spark's
+own file sink, which adds each micro-batch once.  The last change counts.
 """
 
 from __future__ import annotations
 
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from arenastat.streaming import sinks
-from arenastat.streaming.documents import candidate_stream, typed_match_arrivals, typed_timeline_arrivals
 from arenastat.session import prefer_rocksdb_state, ship_package
-from arenastat.streaming.state import best_of, whole
+from arenastat.streaming.documents import candidate_stream, with_validity, without_content
+from arenastat.streaming.sources import appended
+from arenastat.streaming.state import Candidate, Candidates, whole
+
+STATE = "matches string, timelines string, changes long"
+CHANGE = ("source string, match_id string, change long, timeline_input_id string, match_input_id string, "
+          "released boolean")
 
-STATE = ("m_observed_us long, m_priority int, m_payload_id long, m_input_id string, m_ok boolean, "
-         "t_observed_us long, t_priority int, t_payload_id long, t_input_id string")
-OUTPUT = "source string, match_id string, timeline_input_id string, match_input_id string, released boolean"
+
+def _outcome(held: dict[str, Candidates]) -> tuple:
+    match, timeline = held["match"].winner, held["timeline"].winner
+    released = bool(match and timeline and match.content)
+    return (timeline.input_id, match.input_id, True) if released else (None, None, False)
 
 
 def _update(key, frames, state):
-    s = tuple(state.get) if state.exists else (None,) * 9
-    match = None if s[3] is None else (s[0], s[1], s[2], s[3], s[4])
-    timeline = None if s[8] is None else (s[5], s[6], s[7], s[8])
-    m_rows, t_rows = [], []
+    matches, timelines, changes = tuple(state.get) if state.exists else (None, None, 0)
+    held = {"match": Candidates(matches), "timeline": Candidates(timelines)}
+    before = _outcome(held)
     for pdf in frames:
         for r in pdf.itertuples(index=False):
-            cand = (whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id)
-            if r.kind == "match":
-                m_rows.append(cand + (bool(r.match_ok),))
-            else:
-                t_rows.append(cand)
-    new_match, new_timeline = best_of(match, m_rows), best_of(timeline, t_rows)
-    if new_match == match and new_timeline == timeline:
-        return
-    m = new_match or (None,) * 5
-    t = new_timeline or (None,) * 4
-    state.update(tuple(m) + tuple(t))
-    released = bool(new_timeline is not None and new_match is not None and new_match[4])
-    yield pd.DataFrame([(key[0], key[1], t[3], m[3] if released else None, released)],
-                       columns=["source", "match_id", "timeline_input_id", "match_input_id", "released"])
-
-
-CHANGE_SCHEMA = "source string, match_id string, timeline_input_id string, match_input_id string, released boolean"
-
-
-def _log(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    spark = batch.sparkSession
-    if sinks.is_committed(spark, out_dir, batch_id):
-        return
-    attempt = sinks.new_attempt()
-    sinks.write(batch, out_dir, "changes", batch_id, attempt)
-    sinks.commit(spark, out_dir, batch_id, attempt)
+            held[r.kind].add(Candidate(whole(r.observed_us), int(r.priority), int(r.payload_id), r.input_id, r.content),
+                             bool(r.settled))
+    after = _outcome(held)
+    changes += after != before
+    state.update((held["match"].text, held["timeline"].text, changes))
+    if after != before:
+        yield pd.DataFrame([(*key, changes, *after)], columns=[c.split()[0] for c in CHANGE.split(", ")])
 
 
 def start_pending_stream(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None):
     ship_package(spark)
     prefer_rocksdb_state(spark)
-    matches = typed_match_arrivals(candidate_stream(spark, folder, "match", max_files_per_trigger)) \
-        .drop("contrib").withColumn("kind", F.lit("match"))
-    timelines = typed_timeline_arrivals(candidate_stream(spark, folder, "timeline", max_files_per_trigger)) \
-        .withColumn("match_ok", F.lit(None).cast("boolean")).withColumn("kind", F.lit("timeline"))
-    changes = matches.unionByName(timelines).groupBy("source", "match_id").applyInPandasWithState(
-        _update, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream.foreachBatch(lambda df, bid: _log(df, bid, out_dir))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    arrivals = candidate_stream(spark, folder, {"match": with_validity, "timeline": without_content},
+                                max_files_per_trigger)
+    changes = arrivals.groupBy("source", "match_id").applyInPandasWithState(
+        _update, CHANGE, STATE, "append", GroupStateTimeout.NoTimeout)
+    return (changes.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def released_timelines(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest change per key, keeping released timelines."""
-    log = sinks.read_committed(spark, out_dir, "changes", CHANGE_SCHEMA)
-    w = Window.partitionBy("source", "match_id").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1 AND released")
-    return latest.select("source", "match_id", "timeline_input_id", "match_input_id")
+    """Released timelines with their matches, by the last change of each key."""
+    last = appended(spark, out_dir, CHANGE).groupBy("source", "match_id").agg(
+        F.max_by(F.struct("timeline_input_id", "match_input_id", "released"), "change").alias("last"))
+    return last.where("last.released").select("source", "match_id", "last.timeline_input_id", "last.match_input_id")

@@ -17,20 +17,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.sources.files import create_text_atomic, list_names, read_text
-
-
-def committed_attempts(spark: SparkSession, out_dir: str) -> dict[int, str]:
-    """batch id -> committed attempt id."""
-    out = {}
-    for name in list_names(spark, os.path.join(out_dir, "_batches")):
-        if name.endswith(".json") and name[:-5].isdigit():
-            out[int(name[:-5])] = json.loads(read_text(spark, os.path.join(out_dir, "_batches", name)))["attempt"]
-    return out
+from arenastat.sources.files import create_text_atomic, exists
 
 
 def is_committed(spark: SparkSession, out_dir: str, batch_id: int) -> bool:
-    return batch_id in committed_attempts(spark, out_dir)
+    return exists(spark, os.path.join(out_dir, "_batches", f"{batch_id}.json"))
 
 
 def new_attempt() -> str:
@@ -61,12 +52,11 @@ def read_committed(spark: SparkSession, out_dir: str, table: str, schema: str,
                    before: int | None = None) -> DataFrame:
     """Rows of ``table`` from committed attempts (optionally of batches
     before ``before``), with their ``batch_id``."""
-    chosen = [(b, a) for b, a in sorted(committed_attempts(spark, out_dir).items()) if before is None or b < before]
-    if not chosen:
+    folder, markers = os.path.join(out_dir, table), os.path.join(out_dir, "_batches")
+    if not exists(spark, folder) or not exists(spark, markers):
         return spark.createDataFrame([], schema + ", batch_id int")
-    frames = [spark.read.parquet(attempt_path(out_dir, table, b, a)).withColumn("batch_id", F.lit(b).cast("int"))
-              for b, a in chosen]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    committed = spark.read.schema("batch_id int, attempt string").option("pathGlobFilter", "*.json").json(markers)
+    if before is not None:
+        committed = committed.where(F.col("batch_id") < before)
+    rows = spark.read.schema(schema + ", batch_id int, attempt string").parquet(folder)
+    return rows.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -28,3 +28,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def static_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has appended to the table at ``path``; no rows if it
+    hasn't written yet."""
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)

@@ -14,8 +14,8 @@ from arenastat import jobs
 from arenastat.streaming import cohort, landing, pending
 from tests.helpers import rows_of_spark
 
-STREAMED = ("match_docs", "timeline_docs", "payloads", "fetched_responses")
-STATIC = ("payload_observations", "champion_cache", "meta_entries", "fetch_runs", "fetch_errors", "rebuild_runs")
+STREAMED = ("match_docs", "timeline_docs", "payloads", "fetched_responses", "payload_observations")
+STATIC = ("champion_cache", "meta_entries", "fetch_runs", "fetch_errors", "rebuild_runs")
 PARTS = 3
 
 
@@ -77,7 +77,7 @@ def test_stream_pending_join_matches_batch(spark, medium, staged):
 def test_stream_landing_matches_batch(spark, medium):
     """Responses arrive in parts; the landed payload table is complete."""
     staged = tempfile.mkdtemp(prefix="arenastat-stream-land-")
-    for name in STATIC + ("payloads", "match_docs", "timeline_docs"):
+    for name in STATIC + ("payloads", "match_docs", "timeline_docs", "payload_observations"):
         shutil.copy(os.path.join(medium, f"{name}.parquet"), os.path.join(staged, f"{name}.parquet"))
     _split(medium, staged, "fetched_responses", 1)
     out = _run_in_two_steps(landing.start_landing_stream, spark, medium, staged, "landing",
@@ -121,3 +121,44 @@ def test_stream_retracts_superseded_match_version(spark, small):
     cohort.start_cohort_stream(spark, root, out, ckpt, max_files_per_trigger=1).awaitTermination()
     after = {r.champion_id: r.games for r in cohort.cohort_counts(spark, out).collect()}
     assert set(after) == {11} | set(range(2, 11)) and sum(after.values()) == 10
+
+
+def test_late_observations_change_the_winner(spark, small):
+    """Two payloads hold versions of one match.  Until it is observed, a payload
+    counts from its response; observations then put it back or forward.
+    Documents are made up for the test."""
+    import pyarrow as pa
+
+    from tests.landing_builder import match, write_folder
+
+    def body(champion):
+        return match("EUW1_1", [champion] + list(range(2, 11)))
+
+    def payload(payload_id, champion, fetched_at):
+        return {"payload_id": payload_id, "fetch_run_id": None, "source": "riot-api", "dataset": "match-v5.match",
+                "routing_value": "europe", "natural_key": "EUW1_1", "request_url": "u", "request_params": "{}",
+                "response_json": body(champion), "content_sha256": str(payload_id), "fetched_at": fetched_at}
+
+    def observe(root, part, payload_id, observed_at):
+        schema = pq.read_schema(os.path.join(small, "payload_observations.parquet"))
+        row = {"observation_id": part, "payload_id": payload_id, "fetch_run_id": None, "observed_at": observed_at,
+               "origin": "fetch"}
+        pq.write_table(pa.Table.from_pylist([row], schema=schema),
+                       os.path.join(root, "payload_observations.parquet", f"late-{part}.parquet"))
+
+    root = write_folder(tempfile.mkdtemp(prefix="arenastat-late-"), small, {
+        "payloads": [payload(1, 21, "2026-03-09T00:00:00Z"), payload(2, 22, "2026-03-05T00:00:00Z")]},
+        as_folders=("match_docs", "payloads", "timeline_docs", "payload_observations"))
+    out, ckpt = os.path.join(root, "_out"), os.path.join(root, "_ckpt")
+
+    def first_champion():
+        cohort.start_cohort_stream(spark, root, out, ckpt).awaitTermination()
+        champions = {r.champion_id for r in cohort.cohort_counts(spark, out).collect()}
+        assert champions == {r.champion_id for r in jobs.gold_champion_stats(spark, root).collect()}
+        return champions - set(range(2, 11))
+
+    assert first_champion() == {21}
+    observe(root, 1, 1, "2026-03-01T00:00:00Z")
+    assert first_champion() == {22}
+    observe(root, 2, 1, "2026-03-07T00:00:00Z")
+    assert first_champion() == {21}
