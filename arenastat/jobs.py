@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenastat.plans import draft, form, gold, ingest, play, publish, rebuild, refresh, serve, staging, validate
+from arenastat.plans import catalog, draft, form, gold, ingest, play, publish, rebuild, refresh, serve, staging, synergy, validate
 from arenastat.plans.lake import open_lake
 from arenastat.session import ensure_checkpoint_dir, materialize
 from arenastat.sources import landing, ledger
@@ -380,6 +380,13 @@ def retention_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.retention_candidates(open_lake(spark, folder).table("rebuild_runs"))
 
 
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each static version adds, removes and changes."""
+    lake = open_lake(spark, folder)
+    return catalog.catalog_changes(*(lake.served(n) for n in (
+        "champion_versions", "item_versions", "spell_versions", "rune_versions")), lake.static_records)
+
+
 # --- ingest planning ------------------------------------------------------------------------
 
 def incremental_new_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,6 +394,13 @@ def incremental_new_ids(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.incremental_new_ids(lake.table("payloads"), lake.table("match_docs"), lake.table("timeline_docs"))
 
 
+def retry_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed requests that nothing has answered since."""
+    return ingest.retry_worklist(*(read_table(spark, folder, n) for n in (
+        "fetch_errors", "failed_requests", "fetched_responses", "payloads", "payload_observations", "match_docs",
+        "timeline_docs")))
+
+
 def dedupe_last_wins(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.dedupe_last_wins(open_lake(spark, folder).table("payloads"))
 
@@ -516,6 +530,11 @@ def incremental_rebuild(spark: SparkSession, folder: str, out_dir: str | None =
     return refresh.refresh(spark, folder, out_dir or f"{ensure_checkpoint_dir(spark)}/analytics-{rebuild.new_run_id()}")
 
 
+def rebuild_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Status, issue counts and stage times of every recorded rebuild."""
+    return ledger.rebuild_history(read_table(spark, folder, "rebuild_runs"))
+
+
 def rebuild_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Recorded reports of the rebuilds: row counts per model, issues by
     severity, input counts and stage times of each run."""
@@ -553,6 +572,18 @@ def player_progress(spark: SparkSession, folder: str) -> DataFrame:
     return form.player_progress(open_lake(spark, folder).eligible_matches)
 
 
+def champion_duos(spark: SparkSession, folder: str) -> DataFrame:
+    """Results of every pair of teammates beside each champion's own."""
+    lake = open_lake(spark, folder)
+    return synergy.champion_duos(lake.eligible_matches, lake.served("gold_champion_stats"))
+
+
+def item_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Win rates with and without each item among alike players."""
+    lake = open_lake(spark, folder)
+    return synergy.item_win_rates(lake.eligible_matches, lake.snapshots("rank_snapshots"))
+
+
 def draft_win_chance(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Predicted results of the latest patch's matches.  The model and its errors
     on these matches are kept in ``model_dir``, a new folder, as ``weights`` and ``errors``."""
@@ -566,6 +597,20 @@ def draft_win_chance(spark: SparkSession, folder: str, model_dir: str | None = N
     return chances.select("source", "match_id", "patch", "win_chance")
 
 
+def pick_advice(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """The best champions for each open slot of the latest patch's drafts.  The
+    model, and how players fared who picked as advised, are kept in ``model_dir``,
+    a new folder, as ``weights`` and ``followed``."""
+    lake = open_lake(spark, folder)
+    matches = materialize(draft.drafts(lake.eligible_matches, lake.served("gold_patch_totals")), "drafts")
+    model = draft.trained(matches)
+    advised = materialize(draft.advice(lake.eligible_matches, matches, model), "advice")
+    target = model_dir or f"{ensure_checkpoint_dir(spark)}/draft-models/{rebuild.new_run_id()}"
+    model.write.parquet(f"{target}/weights")
+    draft.followed(advised).write.parquet(f"{target}/followed")
+    return advised.drop("picked", "won")
+
+
 # --- streaming ------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:

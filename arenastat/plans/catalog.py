@@ -11,7 +11,10 @@ broadcasts them once their measured size is below the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -193,6 +196,51 @@ def recipe_components(records: DataFrame) -> DataFrame:
              F.col("c").try_cast("bigint").alias("component_id")).distinct()
 
 
+def catalog_changes(champions: DataFrame, items: DataFrame, spells: DataFrame, runes: DataFrame,
+                    records: DataFrame) -> DataFrame:
+    """What each static version adds, removes and changes against the one before.
+
+    Every entry is counted as the new one of its own version and as the old one
+    of the next, so one grouping brings both together.
+    """
+    stats = _preferred(item_records(records), ["static_version", "id"]).select(
+        "static_version", F.col("id").alias("item_id"), F.col("item.stats").cast("map<string,double>").alias("stats"))
+    entries = reduce(DataFrame.unionByName, [
+        _attributes("champion", champions, "champion_id", shapes.CHAMPION_STATS),
+        _attributes("item", items.join(stats, ["static_version", "item_id"], "left"), "item_id",
+                    ["gold_total", "gold_base", "gold_sell", "purchasable"], F.col("stats")),
+        _attributes("spell", spells, "spell_id", ["summoner_level", "max_rank"]),
+        _attributes("rune", runes.where("entity = 'rune'"), "id", ["style_id", "tree_slot"])])
+    order = Window.partitionBy("kind").orderBy(*(k.asc_nulls_first() for k in version_key(F.col("static_version"))), "static_version")
+    versions = entries.select("kind", "static_version").distinct().select(
+        "*", F.lag("static_version").over(order).alias("previous_version"), F.lead("static_version").over(order).alias("next_version"))
+    placed = entries.join(versions, ["kind", "static_version"])
+    new = placed.select("kind", "static_version", "id", F.col("attributes").alias("new"))
+    old = placed.where("next_version IS NOT NULL").select(
+        "kind", F.col("next_version").alias("static_version"), "id", F.col("attributes").alias("old"))
+    both = new.unionByName(old, allowMissingColumns=True).groupBy("kind", "static_version", "id").agg(
+        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    names = F.array_union(F.map_keys("old"), F.map_keys("new"))
+    values = F.transform(names, lambda n: F.struct(n.alias("attribute"), F.lit("changed").alias("change"),
+                                                   F.col("old")[n].alias("old_value"), F.col("new")[n].alias("new_value")))
+    whole = F.array(F.struct(F.lit("").alias("attribute"), F.when(F.col("old").isNull(), "added").otherwise("removed").alias("change"),
+                             F.lit(None).cast("double").alias("old_value"), F.lit(None).cast("double").alias("new_value")))
+    changes = F.when(F.col("old").isNull() | F.col("new").isNull(), whole).otherwise(
+        F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"])))
+    return both.join(versions.where("previous_version IS NOT NULL").drop("next_version"), ["kind", "static_version"]).select(
+        "kind", "static_version", "id", "previous_version", F.inline(changes)).select(
+        "kind", "static_version", "id", "attribute", "previous_version", "change", "old_value", "new_value")
+
+
+def _attributes(kind: str, versions: DataFrame, key: str, names: Sequence[str], more: Column | None = None) -> DataFrame:
+    """Entries of a catalog with their numbers as a map."""
+    own = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*(F.col(n).cast("double") for n in names)))
+    if more is not None:
+        own = F.map_concat(own, F.coalesce(more, F.create_map().cast("map<string,double>")))
+    return versions.where(F.col(key).isNotNull() & F.col("static_version").isNotNull()).select(
+        F.lit(kind).alias("kind"), "static_version", F.col(key).cast("bigint").alias("id"), own.alias("attributes"))
+
+
 def item_stats(records: DataFrame) -> DataFrame:
     return item_records(records).select(
         "static_version", F.col("id").alias("item_id"), F.explode("item.stats").alias("stat_name", "value")).distinct()

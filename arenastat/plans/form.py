@@ -12,8 +12,9 @@ from arenastat.plans.silver import epoch_ms
 SOLO_QUEUE = "RANKED_SOLO_5x5"
 
 
-def tiers_at_start(eligible: DataFrame, ranks: DataFrame, max_age_days: int = 30) -> DataFrame:
-    """Eligible participants with the ``tier`` that each held when the match began.
+def tiers_at_start(eligible: DataFrame, ranks: DataFrame, max_age_days: int = 30, **more: Column) -> DataFrame:
+    """Eligible participants with the ``tier`` that each held when the match began,
+    and ``more`` columns worked out from the match.
 
     Standings and matches of a player are put in one order of time, so each match
     finds the last standing before it without a join over time ranges.  A player's
@@ -22,8 +23,8 @@ def tiers_at_start(eligible: DataFrame, ranks: DataFrame, max_age_days: int = 30
     than ``max_age_days``, and ``UNKNOWN`` without any.
     """
     started = epoch_ms(F.col("doc.info.gameStartTimestamp"))
-    players = eligible_players(eligible, started_at=started).select(
-        "source", "match_id", "participant_id", "patch", "champion_id", "role", "won", "player", "started_at").withColumn(
+    players = eligible_players(eligible, started_at=started, **more).select(
+        "source", "match_id", "participant_id", "patch", "champion_id", "role", "won", "player", "started_at", *more).withColumn(
         "puuid", F.col("player.puuid"))
     known = (F.col("puuid") != "") & F.col("started_at").isNotNull()
     standings = ranks.where((F.col("queue_type") == SOLO_QUEUE) & (F.col("tier") != "") & F.col("observed_at").isNotNull())
@@ -37,7 +38,7 @@ def tiers_at_start(eligible: DataFrame, ranks: DataFrame, max_age_days: int = 30
     found = moments.select("*", last.alias("last")).where("match_id IS NOT NULL")
     age = F.unix_micros("started_at") - F.unix_micros("last.observed_at")
     tier = F.when(F.col("last").isNull(), "UNKNOWN").when(age > max_age_days * 86_400_000_000, "STALE").otherwise(F.col("last.tier"))
-    kept = ["source", "match_id", "participant_id", "patch", "champion_id", "role", "won", "player"]
+    kept = ["source", "match_id", "participant_id", "patch", "champion_id", "role", "won", "player", *more]
     rest = players.where(~F.coalesce(known, F.lit(False)))
     return found.select(*kept, tier.alias("tier")).unionByName(rest.select(*kept, F.lit("UNKNOWN").alias("tier")))
 

@@ -41,6 +41,38 @@ def incremental_new_ids(payloads: DataFrame, match_docs: DataFrame, timeline_doc
     return out
 
 
+def retry_worklist(errors: DataFrame, requests: DataFrame, responses: DataFrame, payloads: DataFrame,
+                   observations: DataFrame, match_docs: DataFrame, timeline_docs: DataFrame) -> DataFrame:
+    """Failed requests that nothing has answered since.
+
+    A match or timeline is settled once it is landed or fetched, at any time;
+    anything else needs a response later than its last failure.  ``errors`` and
+    ``requests`` may record the same failure, which then counts once.
+    """
+    key = ["dataset", "natural_key"]
+
+    def failures(table: DataFrame, time: str) -> DataFrame:
+        return table.where("natural_key <> ''").select("fetch_run_id", *key, "error", F.col(time).alias("time"))
+
+    last = F.struct(parse_utc("time").alias("at"), "error")
+    failed = failures(errors, "occurred_at").union(failures(requests, "failed_at")).distinct().groupBy(*key).agg(
+        F.count("*").alias("failures"), F.max(last).alias("last"))
+    # Only responses to failed requests go on, so that the rest of the work follows the failures.
+    answers = payloads.select("payload_id", *key, "fetched_at").join(failed.select(*key), key, "left_semi")
+    seen = observations.join(answers.select("payload_id", *key), "payload_id").select(*key, F.col("observed_at").alias("time"))
+    landed = answers.select(*key, F.col("fetched_at").alias("time")).union(seen).union(
+        responses.select(*key, F.col("fetched_at").alias("time"))).withColumn("at", parse_utc("time"))
+    for docs, dataset in ((match_docs, "match-v5.match"), (timeline_docs, "match-v5.timeline")):
+        landed = landed.unionByName(docs.select(F.lit(dataset).alias("dataset"), F.col("match_id").alias("natural_key")),
+                                    allowMissingColumns=True)
+    answered = landed.groupBy(*key).agg(F.max("at").alias("answered_at"), F.lit(True).alias("answered"))
+    later = F.col("answered_at").isNotNull() & (F.col("last.at").isNull() | (F.col("answered_at") > F.col("last.at")))
+    documents = F.col("dataset").isin("match-v5.match", "match-v5.timeline")
+    closed = F.coalesce(F.when(documents, F.col("answered")).otherwise(later), F.lit(False))
+    return failed.join(answered, key, "left").where(~closed).select(
+        *key, "failures", F.col("last.at").alias("last_failed_at"), F.col("last.error").alias("last_error"))
+
+
 def distinct_first_seen_cap(payloads: DataFrame, max_matches: int = 500) -> DataFrame:
     """Distinct listed ids in first-seen order (listings by fetched_at,
     unknown times last, then payload id; ids in array order), capped."""
