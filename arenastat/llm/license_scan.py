@@ -25,12 +25,24 @@ _GNU_HEADER = (
     "version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
     "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0}General Public License for "
     "more details.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
 #: Customary notices, headers and opening sentences of licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", _GNU_HEADER.format("Affero ", "3")),
+    # The opening alone doesn't tell which of the family's licences follows.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("BSD-2-Clause", _BSD_CONDITIONS),
+    ("BSD-3-Clause", _BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+     "to endorse or promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
@@ -43,6 +55,8 @@ TEMPLATES = (
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
     ("GPL-3.0", _GNU_HEADER.format("", "3")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("LGPL-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-2.1", _GNU_HEADER.format("Lesser ", "2.1")),
     ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
@@ -53,7 +67,7 @@ TEMPLATES = (
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 #: Words that name a licence; a text without those of a template is not under its licence.
-NAMES = {"apache", "mit", "gnu", "lesser", "mozilla", "creative", "cc", "sa", "nc", "sharealike", "noncommercial"}
+NAMES = {"apache", "mit", "gnu", "lesser", "affero", "endorse", "mozilla", "creative", "cc", "sa", "nc", "sharealike", "noncommercial"}
 ANCHOR = r"^(licen[sc]e[sd]?|permission|redistribution)$"
 SPDX = r"SPDX-License-Identifier:[ \t]*\(?([A-Za-z0-9.+-]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[A-Za-z0-9.+-]+)*)"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
@@ -124,16 +138,18 @@ def scan(files: DataFrame, least: float = 0.6) -> DataFrame:
 
     ``files`` has ``doc_id``, ``path`` (folders divided by ``/``) and ``text``.
     ``origin`` is ``notice`` for a file's own notice (an SPDX identifier, else a
-    whole licence text, else the first notice near a template), ``folder`` for an inherited licence and
+    whole licence text, else the first notice near a template,
+    the longest likeness first), ``folder`` for an inherited licence and
     null without one.  Of several licence files in a folder the one whose path
     sorts first counts.  Null texts have no notice, and files with a null path
     inherit nothing.
     """
     found = _notices(files)
     named = F.regexp_replace(F.regexp_extract("text", SPDX, 1), r"-(only|or-later)\b", "")
-    own = (found.join(_matched(found, least), "print").select("doc_id", "path", "license", "at", "cosine")
+    own = (found.join(_matched(found, least), "print").select(
+        "doc_id", "path", "license", "at", (F.col("cosine") * F.size("notice")).alias("likeness"))
            .union(files.select("doc_id", "path", named.alias("license"), F.lit(-2), F.lit(1.0)).where("license <> ''"))
-           .groupBy("doc_id", "path").agg(F.min_by("license", F.struct("at", -F.col("cosine"))).alias("license")))
+           .groupBy("doc_id", "path").agg(F.min_by("license", F.struct("at", -F.col("likeness"))).alias("license")))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     licences = own.where(F.col("path").rlike(LICENSE_FILE)).groupBy(folder.alias("folder")).agg(
         F.min_by("license", F.struct("path", "doc_id")).alias("license"))

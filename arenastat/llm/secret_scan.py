@@ -19,46 +19,75 @@ ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 #: last three patterns, whose matches can't begin anew inside a shorter run.
 PATTERNS = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}", "random": "[A-Za-z0-9+/_=-]{20,}"}
 KINDS = tuple(PATTERNS)
-_SPAN = "array<struct<start:int,kind:int,end:int>>"
+_SPAN = "array<struct<start:int,kind:int,end:int,string:string>>"
+BLOCK = 256
 #: How many pairs a character's own frequency weighs as much as.
 BACK_OFF = 10
 _CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
+def _blocks(values: Column) -> Column:
+    """An array in blocks, so that thousands of matches aren't copied for each one."""
+    def cut(array: Column) -> Column:
+        last = F.greatest(F.floor((F.size(array) - 1) / BLOCK), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(array, k * BLOCK + 1, BLOCK))
+
+    # As a lambda's argument the array is worked out once, not once a block.
+    return F.transform(F.array(values), cut)[0]
+
+
 def _spans(text: Column, kind: str) -> Column:
     """The matches of one kind with their places in code points.
 
     The pieces between the matches give the places: match ``k`` begins where
-    ``k + 1`` pieces and ``k`` matches end.
+    ``k + 1`` pieces and ``k`` matches end.  They are added up within blocks
+    of matches, then over the blocks.
     """
     pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
 
     def step(state, match):
         begin = state["at"] + F.length(match["between"])
         end = begin + F.length(match["found"])
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"))
+        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), match["found"].alias("string"))
         long = F.length(F.regexp_extract(match["found"], pattern, 2)) >= 8 if kind == "assign" else F.lit(True)
         return F.struct(end.alias("at"), F.when(long, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).cast(_SPAN).alias("spans"))
 
+    def place(state, block):
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), s["kind"].alias("kind"), (s["end"] + state["at"]).alias("end"),
+            s["string"].alias("string")))
+        return F.struct((state["at"] + block["at"]).alias("at"),
+                        F.array_append(state["spans"], moved).cast(f"array<{_SPAN}>").alias("spans"))
+
+    def start(kind: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+
     pairs = F.arrays_zip(found.alias("found"), F.slice(between, F.lit(1), F.size(found)).alias("between"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step)["spans"]).otherwise(F.array().cast(_SPAN))
+    blocks = F.transform(_blocks(pairs), lambda block: F.aggregate(block, start(_SPAN), step))
+    return F.when(text.rlike(pattern), F.flatten(F.aggregate(blocks, start(f"array<{_SPAN}>"), place)["spans"])).otherwise(
+        F.array().cast(_SPAN))
 
 
 def _with_spans(documents: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text"), F.lit(""))
     base = F.array_sort(F.concat(*(_spans(F.col("text"), k) for k in KINDS[:3])))
-    return (documents.select("doc_id", text.alias("text")).withColumn("base", base)
-            .withColumn("long", _spans(F.col("text"), "random"))
-            .withColumn("long", F.filter("long", lambda s: ~F.exists(
-                "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))))
+    # Runs look for a span that they touch only in blocks whose reach they touch.
+    reach = F.transform(_blocks(F.col("base")), lambda block: F.struct(
+        F.array_min(F.transform(block, lambda b: b["start"])).alias("start"),
+        F.array_max(F.transform(block, lambda b: b["end"])).alias("end"), block.alias("spans")))
+
+    def touches(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
+    def apart(blocks: Column) -> Column:
+        return F.filter("long", lambda s: ~F.exists(blocks, lambda block: F.when(
+            touches(block, s), F.exists(block["spans"], lambda b: touches(b, s))).otherwise(False)))
 
-def _strings(spans: str) -> Column:
-    return F.transform(spans, lambda s: F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))
+    return (documents.select("doc_id", "text").withColumn("base", base).withColumn("long", _spans(F.col("text"), "random"))
+            .withColumn("long", F.when((F.size("long") > 0) & (F.size("base") > 0), F.transform(F.array(reach), apart)[0])
+                        .otherwise(F.col("long"))))
 
 
 def train(documents: DataFrame) -> list[float]:
@@ -70,9 +99,9 @@ def train(documents: DataFrame) -> list[float]:
     """
     found = _with_spans(documents)
     strings = found.select(F.explode(F.concat(
-        F.transform(_strings("base"), lambda s: F.struct(
-            F.coalesce(F.nullif(F.regexp_extract(s, ASSIGNED, 2), F.lit("")), s).alias("string"), F.lit(1).alias("secret"))),
-        F.transform(_strings("long"), lambda s: F.struct(s.alias("string"), F.lit(0).alias("secret")))))
+        F.transform("base", lambda s: F.struct(
+            F.coalesce(F.nullif(F.regexp_extract(s["string"], ASSIGNED, 2), F.lit("")), s["string"]).alias("string"), F.lit(1).alias("secret"))),
+        F.transform("long", lambda s: F.struct(s["string"].alias("string"), F.lit(0).alias("secret")))))
         .alias("s")).select("s.*").distinct()
     pairs = strings.where(F.length("string") > 1).select("secret", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring(F.col("string"), i, F.lit(2)))).alias("pair"))
@@ -111,8 +140,13 @@ def scan(documents: DataFrame, ratios: list[float], least: float = 12.0) -> Data
         return F.aggregate(F.sequence(F.lit(1), F.length(string) - 1), F.lit(0.0), lambda total, i: total + F.get(
             table, n * place(string, i) + place(string, i + 1)))
 
-    random = F.filter("long", lambda s: ratio(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])) >= least)
-    return _with_spans(documents).select("doc_id", "base", F.array_sort(F.concat("base", random)).alias("spans"))
+    random = F.filter("long", lambda s: ratio(s["string"]) >= least)
+
+    def places(spans: str | Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+
+    return _with_spans(documents).select("doc_id", places("base").alias("base"),
+                                         F.array_sort(places(F.concat("base", random))).alias("spans"))
 
 
 def listed(spans: str) -> Column:

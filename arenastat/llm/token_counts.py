@@ -9,6 +9,7 @@ neighbour where the edit touches the border, and corrects the sums above them.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,11 +22,36 @@ _CUT = re.compile(r"(?<=\S)[ \t-\r]")
 EDITS = "array<struct<start:int,end:int,text:string>>"
 #: Personal data that is masked: e-mail addresses, international phone numbers and network addresses.
 PERSONAL = {
-    "[email]": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "[email]": r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "[phone]": r"\+\d{1,3}[ (.-]*\d{2,4}[ ).-]+\d{3}[ .-]?\d{4}",
     "[address]": r"\b\d{1,3}(?:\.\d{1,3}){3}\b",
 }
 
+_PERSONAL = re.compile("|".join(f"({p})" for p in PERSONAL.values()))
+_NAME, _HOST = re.compile(r"[\w.+-]*"), re.compile(r"@[\w-]+(?:\.[\w-]+)+")
+
+
+def _masks(text: str) -> Iterator[dict]:
+    """The edits that mask personal data, from left to right.
+
+    An e-mail address is tried once per run of the characters that its name may
+    have, and where another match ends inside the run, so long texts without
+    spaces take no longer than others.
+    """
+    masks, place, run, host = tuple(PERSONAL), 0, 0, None
+    while True:
+        if place >= run:
+            run = _NAME.match(text, place).end()
+            host = _HOST.match(text, run)
+        if host and run > place:
+            start, end, mask = place, host.end(), "[email]"
+        elif found := _PERSONAL.search(text, place):
+            start, end, mask = found.start(), found.end(), masks[found.lastindex - 1]
+        else:
+            return
+        yield {"start": start, "end": end, "text": mask}
+        place = end
+
 
 class CountedText:
     """A text with the segment tree of its token counts.
@@ -114,14 +140,11 @@ class CountedText:
 
 def personal_data(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the ``edits`` that mask personal data in it."""
-    pattern = re.compile("|".join(f"({p})" for p in PERSONAL.values()))
-    masks = tuple(PERSONAL)
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
 
     def run(batches):
         for batch in batches:
-            edits = [[{"start": m.start(), "end": m.end(), "text": masks[m.lastindex - 1]}
-                      for m in pattern.finditer(t.as_py() or "")] for t in batch.column(1)]
+            edits = [list(_masks(t.as_py() or "")) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(edits, kind)], names=["doc_id", "text", "edits"])
 
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, text string, edits {EDITS}")
