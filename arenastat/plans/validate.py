@@ -128,12 +128,24 @@ def validate_duplicate_keys(models: Callable[[str], DataFrame], checks: DataFram
     return _issue(checks.filter(F.col("dup_keys") > 0).withColumn("n", F.col("dup_keys")), "duplicate_key")
 
 
+def key_issues(checks: DataFrame) -> DataFrame:
+    """Null keys and duplicate keys together.  Both counts of a model come from
+    one row of ``checks``, so every model is grouped by its key only once."""
+    found = F.array(*(F.struct(F.lit(rule).alias("rule"), F.col(n).cast("bigint").alias("n"))
+                      for rule, n in (("null_key", "null_rows"), ("duplicate_key", "dup_keys"))))
+    return checks.select(F.lit("error").alias("severity"), "model", F.inline(found)).filter(F.col("n") > 0)
+
+
 def _orphans(child: DataFrame, ccols, parent: DataFrame, pcols) -> DataFrame:
+    """The number of child rows without a parent.  Rows with one reference lie
+    together, so they are counted before the join: it moves references, not rows."""
     c = child.select(*[F.col(a).alias(f"_r{i}") for i, a in enumerate(ccols)])
     for i in range(len(ccols)):
         c = c.filter(F.col(f"_r{i}").isNotNull())
     p = parent.select(*[F.col(b).alias(f"_r{i}") for i, b in enumerate(pcols)]).distinct()
-    return c.join(p, [f"_r{i}" for i in range(len(ccols))], "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    refs = [f"_r{i}" for i in range(len(ccols))]
+    c = c.groupBy(*refs).agg(F.count(F.lit(1)).alias("_rows"))
+    return c.join(p, refs, "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n"))
 
 
 def validate_orphans(models: Callable[[str], DataFrame]) -> DataFrame:
@@ -169,10 +181,11 @@ def reconcile_counts(valid_matches: DataFrame, valid_timelines: DataFrame, model
     def rows(df):
         return df.agg(F.count(F.lit(1)).alias("v"))
 
+    # Lengths are taken of one field, so that the rest of the documents is not read.
     return _union([
-        check("participants", total(valid_matches, F.size("doc.info.participants")), rows(models("silver_participants"))),
-        check("teams", total(valid_matches, F.size("doc.info.teams")), rows(models("silver_teams"))),
-        check("frames", total(valid_timelines, F.size("doc.info.frames")), rows(models("timeline_frames"))),
+        check("participants", total(valid_matches, F.size("doc.info.participants.participantId")), rows(models("silver_participants"))),
+        check("teams", total(valid_matches, F.size("doc.info.teams.teamId")), rows(models("silver_teams"))),
+        check("frames", total(valid_timelines, F.size("doc.info.frames.timestamp")), rows(models("timeline_frames"))),
         check("gold_matches", rows(eligible_matches), total(models("gold_patch_totals"), F.col("matches"))),
         check("gold_games", rows(models("eligible_participants")), total(models("gold_champion_stats"), F.col("games"))),
     ])
