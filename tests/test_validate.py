@@ -24,3 +24,11 @@ def test_display_catalog_does_not_read_documents_again(spark, small):
     lake = Lake(spark, small)
     lake.identity_union  # written by an earlier step of the rebuild
     assert not [f for f in lake.gold_display_catalog.inputFiles() if "-documents-" in f]
+
+
+def test_catalogs_do_not_read_match_bodies(spark, small):
+    lake = Lake(spark, small)
+    read = lake.gold_latest_catalog.inputFiles() + lake.payload_bodies.inputFiles()
+    assert not [f for f in read if f"{small}/payloads.parquet" in f]
+    assert lake.record_payloads.count() == lake.table("payloads").where(
+        "dataset IS NULL OR dataset NOT IN ('match-v5.match', 'match-v5.timeline')").count()
